@@ -67,7 +67,7 @@ def approximate_quantiles(
 def _interpolated(position: str) -> str:
     """The value at a position is the least one with more than that many values up to and including it."""
     below, above = (f"min(IF(through > {rounded}({position}), value, NULL))" for rounded in ("floor", "ceil"))
-    return f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * ({position} - floor({position})))"
+    return f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} % 1))"
 
 
 def _validate(quantiles: Mapping[str, float]) -> None:
