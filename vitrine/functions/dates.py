@@ -114,14 +114,34 @@ def next_week(day: Expr | None = None) -> Column:
 
 
 def last_month(day: Expr | None = None) -> Column:
-    """The first day of the month before. Wrap it in `month_name` or ``month`` for its name or number."""
+    """The first day of the month before."""
     return months_ago(1, day)
 
 
 def next_month(day: Expr | None = None) -> Column:
-    """The first day of the month after. Wrap it in `month_name` or ``month`` for its name or number."""
+    """The first day of the month after."""
     return months_away(1, day)
 
 
+def last_month_name(day: Expr | None = None, short: bool = True) -> Column:
+    """The `month_name` of the month before."""
+    return month_name(last_month(day), short)
+
+
+def next_month_name(day: Expr | None = None, short: bool = True) -> Column:
+    """The `month_name` of the month after."""
+    return month_name(next_month(day), short)
+
+
+def last_month_number(day: Expr | None = None) -> Column:
+    """The number, from 1 to 12, of the month before."""
+    return F.month(last_month(day))
+
+
+def next_month_number(day: Expr | None = None) -> Column:
+    """The number, from 1 to 12, of the month after."""
+    return F.month(next_month(day))
+
+
 def _date(day: Expr | None) -> Column:
     return today() if day is None else F.to_date(to_column(day))

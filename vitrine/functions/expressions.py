@@ -6,12 +6,12 @@ import datetime as dt
 import operator
 from collections.abc import Iterable
 from functools import reduce
-from typing import Any, Union
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Expr = Union[Column, str]
+Expr = Column | str
 
 
 def to_column(expression: Expr) -> Column:

@@ -1,7 +1,8 @@
 """Strict reading of JSON text, as SQL snippets that fit both ``selectExpr`` and view definitions.
 
-Spark's JSON readers stop after the first value and ignore whatever follows it. So the text is put
-into an array, ahead of an end marker: it is one complete value only if the marker comes out second.
+Spark's JSON readers stop after the first value and ignore whatever follows it, so ``{} junk`` would pass.
+Here the text is embedded in a document that ends with a marker: it is one complete value only if the
+marker comes out where it was put.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from collections.abc import Mapping
 from vitrine.functions.expressions import quote_name
 
 _END = "_end_of_json_text"
-_END_MARKER = f'{{"{_END}":true}}'
 _UNREADABLE = "_unreadable_json_text"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -20,10 +20,15 @@ _STRICT_OPTIONS = (
 
 
 def value(text: str, as_type: str = "VARIANT") -> str:
-    """The JSON value in ``text`` as ``as_type``; null if the text isn't JSON or the value doesn't fit."""
-    marked = f"try_parse_json(concat('[', {text}, ',{_END_MARKER}]'))"
-    complete = f"get(filter(array({marked}), parsed -> try_variant_get(parsed, '$[1].{_END}', 'BOOLEAN')), 0)"
-    return f"try_variant_get({complete}, '$[0]', '{as_type}')"
+    """The JSON value in ``text`` as ``as_type``. Invalid JSON gives null, and so does each part that doesn't fit."""
+    parsed = f"""try_parse_json(concat('[', {text}, ',{{"{_END}":true}}]'))"""
+    complete = _only_if(parsed, f"try_variant_get(parsed, '$[1].{_END}', 'BOOLEAN')")
+    return f"try_variant_get(get({complete}, 0), '$[0]', '{as_type}')"
+
+
+def well_typed_value(text: str, as_type: str) -> str:
+    """`value` for text in which every part has its declared type, else null. It takes a third of the time."""
+    return f"get({_well_typed_values(text, as_type)}, 0)"
 
 
 def elements(text: str, element_type: str = "VARIANT") -> str:
@@ -31,7 +36,8 @@ def elements(text: str, element_type: str = "VARIANT") -> str:
 
     An element that doesn't fit ``element_type`` becomes null and keeps its place.
     """
-    return value(text, f"ARRAY<{element_type}>")
+    array_type = f"ARRAY<{element_type}>"
+    return f"coalesce({well_typed_value(text, array_type)}, {value(text, array_type)})"
 
 
 def elements_of(variant: str, element_type: str = "VARIANT") -> str:
@@ -39,9 +45,15 @@ def elements_of(variant: str, element_type: str = "VARIANT") -> str:
     return f"try_variant_get({variant}, '$', 'ARRAY<{element_type}>')"
 
 
+def entries(text: str) -> str:
+    """The JSON object in ``text`` as a map from its keys to variants, or null if it holds anything else."""
+    return value(text, "MAP<STRING, VARIANT>")
+
+
 def canonical(text: str) -> str:
     """One spelling for all texts of the same JSON value. JSON null and invalid JSON give null."""
-    return f"nullif(to_json({value(text)}), 'null')"
+    spelt = _only_if(f"to_json({value(text)})", "parsed <> 'null'")
+    return f"get({spelt}, 0)"
 
 
 def objects(text: str, fields: Mapping[str, str]) -> str:
@@ -50,11 +62,8 @@ def objects(text: str, fields: Mapping[str, str]) -> str:
     Exploding it filters and parses in a single pass over the text, and skips undeclared keys cheaply.
     Declare each field as STRING or VARIANT, the two types that accept every JSON value.
     """
-    declared = ", ".join(f"{quote_name(key)}: {kind}" for key, kind in {**fields, _END: "BOOLEAN"}.items())
-    schema = f"items ARRAY<STRUCT<{declared}>>, {_UNREADABLE} STRING"
-    marked = f"""from_json(concat('{{"items":[', {text}, ',{_END_MARKER}]}}'), '{schema}', {_STRICT_OPTIONS})"""
-    is_object = f"parsed.{_UNREADABLE} IS NULL AND get(parsed.items, 1).{_END} AND get(parsed.items, 0) IS NOT NULL"
-    return f"transform(filter(array({marked}), parsed -> {is_object}), parsed -> parsed.items[0])"
+    declared = ", ".join(f"{quote_name(key)}: {kind}" for key, kind in fields.items())
+    return _well_typed_values(text, f"STRUCT< {declared} >")
 
 
 def is_object(text: str) -> str:
@@ -76,3 +85,23 @@ def exactly(variant: str, sql_type: str) -> str:
 def number(variant: str) -> str:
     """A variant as DOUBLE if it is a JSON number. Digits in quotes are text and give null."""
     return f"IF(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({variant} AS DOUBLE))"
+
+
+def _well_typed_values(text: str, as_type: str) -> str:
+    """An array that holds the `well_typed_value` if there is one."""
+    document = f"""concat('{{"items":[', {text}, ',null],"{_END}":true}}')"""
+    schema = f"items ARRAY<{as_type}>, {_END} BOOLEAN, {_UNREADABLE} STRING"
+    is_sound = (
+        f"parsed.{_UNREADABLE} IS NULL AND parsed.{_END} AND size(parsed.items) = 2 "
+        "AND get(parsed.items, 0) IS NOT NULL AND get(parsed.items, 1) IS NULL"
+    )
+    sound = _only_if(f"from_json({document}, '{schema}', {_STRICT_OPTIONS})", is_sound)
+    return f"transform({sound}, parsed -> parsed.items[0])"
+
+
+def _only_if(parsed: str, condition: str) -> str:
+    """An array that holds a result if ``condition``, which calls it ``parsed``, is true of it.
+
+    Written with IF, the text would be parsed again for each mention of the result.
+    """
+    return f"filter(array({parsed}), parsed -> {condition})"

@@ -15,7 +15,11 @@ DEFAULT_ZONE = "America/Los_Angeles"
 
 _SECONDS_IN = {"second": 1, "minute": 60, "hour": 3600}
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
-_EPOCH_UNITS = {"seconds": "SECOND", "milliseconds": "MILLISECOND", "microseconds": "MICROSECOND"}
+_EPOCH_UNITS = {
+    "seconds": "INTERVAL '1' SECOND",
+    "milliseconds": "INTERVAL '0.001' SECOND",
+    "microseconds": "INTERVAL '0.000001' SECOND",
+}
 _ISO_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9](?:\.[0-9]+)?)Z\z"
 
 UNITS = (*_SECONDS_IN, "day", "week", *_MONTHS_IN)
@@ -33,7 +37,10 @@ def parse_utc_time(text: Expr) -> Column:
 
 def convert_timezone(time: Expr, target: str = DEFAULT_ZONE, source: str = "UTC") -> Column:
     """The wall-clock time in ``target`` when it is ``time`` in ``source``."""
-    return F.convert_timezone(F.lit(source), F.lit(target), to_time(time))
+    # Spark's own convert_timezone looks both zones up again for every row.
+    clock = F.timestamp_micros(_epoch_microseconds(time))
+    in_utc = clock if source == "UTC" else F.to_utc_timestamp(clock, source)
+    return from_epoch(F.unix_micros(F.from_utc_timestamp(in_utc, target)), "microseconds")
 
 
 def now(zone: str = DEFAULT_ZONE) -> Column:
@@ -46,13 +53,12 @@ def from_epoch(count: Expr, unit: str = "seconds") -> Column:
     require_choice("unit", unit, [*_EPOCH_UNITS, "nanoseconds"])
     if unit == "nanoseconds":
         return from_epoch(_floor_divide(to_column(count), 1000), "microseconds")
-    return F.timestamp_add(_EPOCH_UNITS[unit], to_column(count), _origin("second"))
+    return _origin("second") + to_column(count) * F.expr(_EPOCH_UNITS[unit])
 
 
 def to_epoch_seconds(time: Expr) -> Column:
     """The whole seconds from the start of 1970 to a UTC time, rounded down."""
-    clock = to_time(time)
-    return period_number(clock, "day") * 86400 + F.hour(clock) * 3600 + F.minute(clock) * 60 + F.second(clock)
+    return _floor_divide(_epoch_microseconds(time), 1_000_000)
 
 
 def period_number(value: Expr, unit: str) -> Column:
@@ -104,6 +110,10 @@ def _origin(unit: str) -> Column:
     return F.expr("TIMESTAMP_NTZ '1969-12-29'" if unit == "week" else "TIMESTAMP_NTZ '1970-01-01'")
 
 
+def _epoch_microseconds(time: Expr) -> Column:
+    return F.call_function("div", to_time(time) - _origin("second"), F.expr(_EPOCH_UNITS["microseconds"]))
+
+
 def _floor_divide(count: Column, divisor: int) -> Column:
     """Divide and round down without passing through a double, which would lose the last digits."""
     return F.call_function("div", count - F.pmod(count, divisor), F.lit(divisor))

@@ -5,6 +5,8 @@ The functions work on the text alone. They keep its case, decode nothing and nev
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ WEB_SCHEMES = ("http://", "https://")
 
 def url_host(url: Expr) -> Column:
     """What stands between the scheme and the first ``/`` or ``?``, port included."""
-    return F.regexp_extract(_without(url, APP_SCHEMES + WEB_SCHEMES), r"\A[^/?]*", 0)
+    before_query = F.substring_index(_without(url, APP_SCHEMES + WEB_SCHEMES), "?", 1)
+    return F.substring_index(before_query, "/", 1)
 
 
 def url_path(url: Expr) -> Column:
@@ -30,8 +33,8 @@ def url_path(url: Expr) -> Column:
 
 def url_parameter(url: Expr, name: str) -> Column:
     """The text after the first ``name=``, even inside a longer name, up to ``&``. Null if absent or empty."""
-    rest = F.split_part(to_column(url), F.lit(f"{name}="), F.lit(2))
-    return F.nullif(F.substring_index(rest, "&", 1), F.lit(""))
+    label = re.escape(f"{name}=")
+    return F.nullif(F.regexp_extract(to_column(url), rf"{label}([^&]*?)(?:&|{label}|\z)", 1), F.lit(""))
 
 
 def _without(url: Expr, schemes: tuple[str, ...]) -> Column:

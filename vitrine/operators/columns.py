@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
 
-from vitrine.functions.expressions import quote_name
+from vitrine.functions.expressions import quote_name, require_choice
+
+_NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 
 
 def columns_except(df: DataFrame, names: Iterable[str] = ()) -> list[str]:
@@ -31,3 +34,17 @@ def empty_to_null(df: DataFrame, names: Iterable[str] | None = None) -> DataFram
         return f"IF({column} = '', NULL, {column}) AS {column}" if is_text and name not in untouched else column
 
     return df.selectExpr(*(cleaned(field.name, isinstance(field.dataType, StringType)) for field in df.schema))
+
+
+def nested_to_json(df: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """Turn every nested column, or those listed in ``names``, into JSON text, for stores that take only flat values."""
+    untouched = set() if names is None else set(columns_except(df, names))
+    nested = [field.name for field in df.schema if isinstance(field.dataType, _NESTED_TYPES)]
+    keep_nulls = {"ignoreNullFields": "false"}
+    return df.withColumns({name: F.to_json(quote_name(name), keep_nulls) for name in nested if name not in untouched})
+
+
+def group_by_first(df: DataFrame, count: int) -> GroupedData:
+    """Group by the first ``count`` columns, as ``GROUP BY 1, 2, ...`` does in SQL."""
+    require_choice("count", count, range(len(df.columns) + 1))
+    return df.groupBy(*map(quote_name, df.columns[:count]))

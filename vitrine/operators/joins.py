@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from vitrine.functions.expressions import require_choice
 from vitrine.session import shuffle_partitions
 
-HOT_KEY_ROWS = 250_000
+HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
-
-_SAMPLE_FRACTION = 0.001
+SAMPLE_FRACTION = 0.001
 
 
 def lookup_join(
@@ -38,7 +37,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int]
     if not hot:
         return rows.join(lookup, key, how)
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = _fingerprint(F.col(key).try_cast(rows.schema[key].dataType)).isin(list(hot))
+    # A hash depends on the type, so the lookup's keys are hashed as those of the rows are.
+    is_hot = _fingerprint(F.col(key).try_cast(rows.select(key).dtypes[0][1])).isin(list(hot))
     # The input partition is a salt that also separates exact copies, and that a retried task reproduces.
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
@@ -48,8 +48,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int]
 
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
     """Fingerprints of the keys, null included, that a sample shows to have too many rows for one task."""
-    sampled = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key)
-    return heaviest_keys(sampled.agg((F.count("*") / _SAMPLE_FRACTION).alias("estimate")), key, "estimate")
+    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key)
+    return heaviest_keys(sampled.agg((F.count("*") / SAMPLE_FRACTION).alias("estimate")), key, "estimate")
 
 
 def heaviest_keys(counts: DataFrame, key: str, count: str) -> list[int]:

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.expressions import Expr, literal, quote_name, quote_text, require_choice, to_column
+from vitrine.functions.text import slugify_name
 from vitrine.operators.columns import columns_except
+from vitrine.operators.values import column_values
 from vitrine.session import materialize
 
 _COMPARISONS = {
@@ -36,9 +38,11 @@ def pivot_columns(
     distinct: bool = False,
     prefix: str = "",
     suffix: str = "",
+    slug_names: bool = False,
 ) -> list[Column]:
     """One aggregate per value, over ``then`` where ``column`` compares true with it and ``otherwise`` elsewhere.
 
+    Each is named after its value, between ``prefix`` and ``suffix``; ``slug_names`` makes that a safe identifier.
     Hand the results of several calls to one ``agg`` to get different pivots from a single pass.
     """
     require_choice("compare", compare, _COMPARISONS)
@@ -49,7 +53,8 @@ def pivot_columns(
     for value in values:
         picked = F.when(_COMPARISONS[compare](tested, literal(value)), matched).otherwise(unmatched)
         cell = _DISTINCT_AGGREGATES[aggregate](picked) if distinct else F.call_function(aggregate, picked)
-        cells.append(cell.alias(f"{prefix}{value}{suffix}"))
+        name = f"{prefix}{value}{suffix}"
+        cells.append(cell.alias(slugify_name(name) if slug_names else name))
     return cells
 
 
@@ -59,11 +64,7 @@ def crosstab(df: DataFrame, rows: Sequence[str], heading: Expr) -> DataFrame:
     Columns come by falling total, then by name. More than ``spark.sql.pivotMaxValues`` of them is an error.
     """
     counts = materialize(df.groupBy(*rows, to_column(heading).cast("string").alias("_heading")).count())
-    most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    totals = counts.where("_heading IS NOT NULL").groupBy("_heading").agg(F.sum("count").alias("total"))
-    headings = [name for name, _ in totals.orderBy(F.desc("total"), "_heading").take(most + 1)]
-    if len(headings) > most:
-        raise ValueError(f"the pivot would have more than {most} columns; see spark.sql.pivotMaxValues")
+    headings = column_values(counts.where("_heading IS NOT NULL"), "_heading", order_by="sum(count)")
     if not headings:
         return counts.select(*rows).distinct()
     wide = counts.groupBy(*rows).pivot("_heading", headings).sum("count")

@@ -16,7 +16,7 @@ SORT_KEY = "_sort_key"
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 _MAX_SEARCH_STEPS = 16
 
 
@@ -28,15 +28,12 @@ def with_slice(df: DataFrame, sample_from: DataFrame | None = None) -> DataFrame
     """
     depth = min((shuffle_partitions(df.sparkSession) * _SLICES_PER_PARTITION).bit_length(), _MAX_SEARCH_STEPS)
     cuts = _cut_points(df if sample_from is None else sample_from, most=2**depth - 1)
-    steps = ", ".join(str(2**power) for power in reversed(range(depth)))
-    cuts_below = f"aggregate(array({steps}), 0, (n, step) -> IF(get(cuts, n + step - 1) < {SORT_KEY}, n + step, n))"
-    # `_cuts` must be mentioned only once: then Spark inlines the array instead of copying it into every row.
-    place = f"transform(array(_cuts), cuts -> transform(array({cuts_below}), n -> (n, get(cuts, n) <=> {SORT_KEY} AS cut)))"
-    return (
-        df.withColumn("_cuts", cuts)
-        .selectExpr("* EXCEPT (_cuts)", f"{place}[0][0] AS _place")
-        .selectExpr("* EXCEPT (_place)", f"coalesce(_place.n, 0) AS {SLICE}", f"_place.cut AS {IS_CUT}")
-    )
+    # A binary search for the number of cuts below the key. Written out step by step, it runs as generated code.
+    below, key = F.col(SLICE), F.col(SORT_KEY)
+    sliced = df.withColumn(SLICE, F.lit(0))
+    for step in (2**power for power in reversed(range(depth))):
+        sliced = sliced.withColumn(SLICE, F.when(F.get(cuts, below + (step - 1)) < key, below + step).otherwise(below))
+    return sliced.withColumn(IS_CUT, F.get(cuts, below).eqNullSafe(key))
 
 
 def _cut_points(df: DataFrame, most: int) -> Column:

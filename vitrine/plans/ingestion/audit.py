@@ -40,11 +40,10 @@ def response_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     A key ``is_known`` if the objects table has a column for it.
     """
     known = [name.lower() for name in read_table_as_stored(spark, data_dir, "raw_objects").columns]
-    entries = json_sql.value("body", "MAP<STRING, VARIANT>")
     return (
         read_table(spark, data_dir, "object_responses")
         .where("status_code = 200")
-        .selectExpr("requested_at", f"explode({entries}) AS (json_key, value)")
+        .selectExpr("requested_at", f"explode({json_sql.entries('body')}) AS (json_key, value)")
         .selectExpr("requested_at", "json_key", f"{json_sql.type_of('value')} AS json_type")
         .groupBy("json_key", "json_type")
         .agg(

@@ -67,11 +67,14 @@ def fetch_bodies(listing: DataFrame, source: AnswerSource, warehouse: Warehouse)
     return fetch_missing(listing, source, warehouse).where("outcome = 'fetched'").select("object_id", "body")
 
 
-def load_from_service(service: LiveService, warehouse: Warehouse, sample_size: int | None = None) -> DataFrame:
+def load_from_service(
+    service: LiveService, warehouse: Warehouse, crawl: str, sample_size: int | None = None
+) -> DataFrame:
     """Load the objects and departments tables straight from the web service, and report what each holds.
 
-    With ``sample_size``, only that many listed objects are loaded. Objects that already have an outcome
-    in the warehouse aren't requested again. If the service gives no lists, the tables stay as they are.
+    The answers are kept under the name ``crawl``: the same name resumes a crawl, and a new one asks afresh.
+    With ``sample_size``, only that many listed objects are loaded. If the service gives no lists or no
+    object at all, the tables stay as they are.
     """
     spark = warehouse.spark
     listing = materialize(listing_rows(service.document(spark, "objects")))
@@ -79,6 +82,9 @@ def load_from_service(service: LiveService, warehouse: Warehouse, sample_size: i
     if listing.isEmpty() or departments.isEmpty():
         raise RuntimeError(f"{service.base_url} gave no list of objects or none of departments")
     listed = listing if sample_size is None else first_listed(listing, sample_size)
-    warehouse.replace(OBJECTS, listed_objects(listed, fetch_bodies(listed, service, warehouse)))
+    bodies = fetch_bodies(listed, service, Warehouse(spark, f"{warehouse.root}/_crawls/{crawl}"))
+    if bodies.isEmpty():
+        raise RuntimeError(f"{service.base_url} gave none of the listed objects")
+    warehouse.replace(OBJECTS, listed_objects(listed, bodies))
     warehouse.replace(DEPARTMENTS, departments)
     return describe_load(warehouse)

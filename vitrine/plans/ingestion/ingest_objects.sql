@@ -7,59 +7,59 @@ WITH newest AS (
 SELECT
     TRY_CAST(regexp_extract(body -> 'objectID', '^-?[0-9]+$') AS BIGINT) AS objectid,
     CASE json_type(body, 'isHighlight') WHEN 'BOOLEAN' THEN (body ->> 'isHighlight') = 'true' END AS ishighlight,
-    CASE json_type(body, 'accessionNumber') WHEN 'VARCHAR' THEN body ->> 'accessionNumber' END AS accessionnumber,
-    CASE json_type(body, 'accessionYear') WHEN 'VARCHAR' THEN body ->> 'accessionYear' END AS accessionyear,
+    json_value(body, 'accessionNumber') ->> '$' AS accessionnumber,
+    json_value(body, 'accessionYear') ->> '$' AS accessionyear,
     CASE json_type(body, 'isPublicDomain') WHEN 'BOOLEAN' THEN (body ->> 'isPublicDomain') = 'true' END AS ispublicdomain,
-    CASE json_type(body, 'primaryImage') WHEN 'VARCHAR' THEN body ->> 'primaryImage' END AS primaryimage,
-    CASE json_type(body, 'primaryImageSmall') WHEN 'VARCHAR' THEN body ->> 'primaryImageSmall' END AS primaryimagesmall,
+    json_value(body, 'primaryImage') ->> '$' AS primaryimage,
+    json_value(body, 'primaryImageSmall') ->> '$' AS primaryimagesmall,
     body ->> 'additionalImages' AS additionalimages,
     body ->> 'constituents' AS constituents,
-    CASE json_type(body, 'department') WHEN 'VARCHAR' THEN body ->> 'department' END AS department,
-    CASE json_type(body, 'objectName') WHEN 'VARCHAR' THEN body ->> 'objectName' END AS objectname,
-    CASE json_type(body, 'title') WHEN 'VARCHAR' THEN body ->> 'title' END AS title,
-    CASE json_type(body, 'culture') WHEN 'VARCHAR' THEN body ->> 'culture' END AS culture,
-    CASE json_type(body, 'period') WHEN 'VARCHAR' THEN body ->> 'period' END AS period,
-    CASE json_type(body, 'dynasty') WHEN 'VARCHAR' THEN body ->> 'dynasty' END AS dynasty,
-    CASE json_type(body, 'reign') WHEN 'VARCHAR' THEN body ->> 'reign' END AS reign,
-    CASE json_type(body, 'portfolio') WHEN 'VARCHAR' THEN body ->> 'portfolio' END AS portfolio,
-    CASE json_type(body, 'artistRole') WHEN 'VARCHAR' THEN body ->> 'artistRole' END AS artistrole,
-    CASE json_type(body, 'artistPrefix') WHEN 'VARCHAR' THEN body ->> 'artistPrefix' END AS artistprefix,
-    CASE json_type(body, 'artistDisplayName') WHEN 'VARCHAR' THEN body ->> 'artistDisplayName' END AS artistdisplayname,
-    CASE json_type(body, 'artistDisplayBio') WHEN 'VARCHAR' THEN body ->> 'artistDisplayBio' END AS artistdisplaybio,
-    CASE json_type(body, 'artistSuffix') WHEN 'VARCHAR' THEN body ->> 'artistSuffix' END AS artistsuffix,
-    CASE json_type(body, 'artistAlphaSort') WHEN 'VARCHAR' THEN body ->> 'artistAlphaSort' END AS artistalphasort,
-    CASE json_type(body, 'artistNationality') WHEN 'VARCHAR' THEN body ->> 'artistNationality' END AS artistnationality,
-    CASE json_type(body, 'artistBeginDate') WHEN 'VARCHAR' THEN body ->> 'artistBeginDate' END AS artistbegindate,
-    CASE json_type(body, 'artistEndDate') WHEN 'VARCHAR' THEN body ->> 'artistEndDate' END AS artistenddate,
-    CASE json_type(body, 'artistGender') WHEN 'VARCHAR' THEN body ->> 'artistGender' END AS artistgender,
-    CASE json_type(body, 'artistWikidata_URL') WHEN 'VARCHAR' THEN body ->> 'artistWikidata_URL' END AS artistwikidata_url,
-    CASE json_type(body, 'artistULAN_URL') WHEN 'VARCHAR' THEN body ->> 'artistULAN_URL' END AS artistulan_url,
-    CASE json_type(body, 'objectDate') WHEN 'VARCHAR' THEN body ->> 'objectDate' END AS objectdate,
+    json_value(body, 'department') ->> '$' AS department,
+    json_value(body, 'objectName') ->> '$' AS objectname,
+    json_value(body, 'title') ->> '$' AS title,
+    json_value(body, 'culture') ->> '$' AS culture,
+    json_value(body, 'period') ->> '$' AS period,
+    json_value(body, 'dynasty') ->> '$' AS dynasty,
+    json_value(body, 'reign') ->> '$' AS reign,
+    json_value(body, 'portfolio') ->> '$' AS portfolio,
+    json_value(body, 'artistRole') ->> '$' AS artistrole,
+    json_value(body, 'artistPrefix') ->> '$' AS artistprefix,
+    json_value(body, 'artistDisplayName') ->> '$' AS artistdisplayname,
+    json_value(body, 'artistDisplayBio') ->> '$' AS artistdisplaybio,
+    json_value(body, 'artistSuffix') ->> '$' AS artistsuffix,
+    json_value(body, 'artistAlphaSort') ->> '$' AS artistalphasort,
+    json_value(body, 'artistNationality') ->> '$' AS artistnationality,
+    json_value(body, 'artistBeginDate') ->> '$' AS artistbegindate,
+    json_value(body, 'artistEndDate') ->> '$' AS artistenddate,
+    json_value(body, 'artistGender') ->> '$' AS artistgender,
+    json_value(body, 'artistWikidata_URL') ->> '$' AS artistwikidata_url,
+    json_value(body, 'artistULAN_URL') ->> '$' AS artistulan_url,
+    json_value(body, 'objectDate') ->> '$' AS objectdate,
     TRY_CAST(regexp_extract(body -> 'objectBeginDate', '^-?[0-9]+$') AS BIGINT) AS objectbegindate,
     TRY_CAST(regexp_extract(body -> 'objectEndDate', '^-?[0-9]+$') AS BIGINT) AS objectenddate,
-    CASE json_type(body, 'medium') WHEN 'VARCHAR' THEN body ->> 'medium' END AS medium,
-    CASE json_type(body, 'dimensions') WHEN 'VARCHAR' THEN body ->> 'dimensions' END AS dimensions,
+    json_value(body, 'medium') ->> '$' AS medium,
+    json_value(body, 'dimensions') ->> '$' AS dimensions,
     body ->> 'measurements' AS measurements,
-    CASE json_type(body, 'creditLine') WHEN 'VARCHAR' THEN body ->> 'creditLine' END AS creditline,
-    CASE json_type(body, 'geographyType') WHEN 'VARCHAR' THEN body ->> 'geographyType' END AS geographytype,
-    CASE json_type(body, 'city') WHEN 'VARCHAR' THEN body ->> 'city' END AS city,
-    CASE json_type(body, 'state') WHEN 'VARCHAR' THEN body ->> 'state' END AS state,
-    CASE json_type(body, 'county') WHEN 'VARCHAR' THEN body ->> 'county' END AS county,
-    CASE json_type(body, 'country') WHEN 'VARCHAR' THEN body ->> 'country' END AS country,
-    CASE json_type(body, 'region') WHEN 'VARCHAR' THEN body ->> 'region' END AS region,
-    CASE json_type(body, 'subregion') WHEN 'VARCHAR' THEN body ->> 'subregion' END AS subregion,
-    CASE json_type(body, 'locale') WHEN 'VARCHAR' THEN body ->> 'locale' END AS locale,
-    CASE json_type(body, 'locus') WHEN 'VARCHAR' THEN body ->> 'locus' END AS locus,
-    CASE json_type(body, 'excavation') WHEN 'VARCHAR' THEN body ->> 'excavation' END AS excavation,
-    CASE json_type(body, 'river') WHEN 'VARCHAR' THEN body ->> 'river' END AS river,
-    CASE json_type(body, 'classification') WHEN 'VARCHAR' THEN body ->> 'classification' END AS classification,
-    CASE json_type(body, 'rightsAndReproduction') WHEN 'VARCHAR' THEN body ->> 'rightsAndReproduction' END AS rightsandreproduction,
-    CASE json_type(body, 'linkResource') WHEN 'VARCHAR' THEN body ->> 'linkResource' END AS linkresource,
-    CASE json_type(body, 'metadataDate') WHEN 'VARCHAR' THEN body ->> 'metadataDate' END AS metadatadate,
-    CASE json_type(body, 'repository') WHEN 'VARCHAR' THEN body ->> 'repository' END AS repository,
-    CASE json_type(body, 'objectURL') WHEN 'VARCHAR' THEN body ->> 'objectURL' END AS objecturl,
+    json_value(body, 'creditLine') ->> '$' AS creditline,
+    json_value(body, 'geographyType') ->> '$' AS geographytype,
+    json_value(body, 'city') ->> '$' AS city,
+    json_value(body, 'state') ->> '$' AS state,
+    json_value(body, 'county') ->> '$' AS county,
+    json_value(body, 'country') ->> '$' AS country,
+    json_value(body, 'region') ->> '$' AS region,
+    json_value(body, 'subregion') ->> '$' AS subregion,
+    json_value(body, 'locale') ->> '$' AS locale,
+    json_value(body, 'locus') ->> '$' AS locus,
+    json_value(body, 'excavation') ->> '$' AS excavation,
+    json_value(body, 'river') ->> '$' AS river,
+    json_value(body, 'classification') ->> '$' AS classification,
+    json_value(body, 'rightsAndReproduction') ->> '$' AS rightsandreproduction,
+    json_value(body, 'linkResource') ->> '$' AS linkresource,
+    json_value(body, 'metadataDate') ->> '$' AS metadatadate,
+    json_value(body, 'repository') ->> '$' AS repository,
+    json_value(body, 'objectURL') ->> '$' AS objecturl,
     body ->> 'tags' AS tags,
-    CASE json_type(body, 'objectWikidata_URL') WHEN 'VARCHAR' THEN body ->> 'objectWikidata_URL' END AS objectwikidata_url,
+    json_value(body, 'objectWikidata_URL') ->> '$' AS objectwikidata_url,
     CASE json_type(body, 'isTimelineWork') WHEN 'BOOLEAN' THEN (body ->> 'isTimelineWork') = 'true' END AS istimelinework,
-    CASE json_type(body, 'GalleryNumber') WHEN 'VARCHAR' THEN body ->> 'GalleryNumber' END AS gallerynumber
+    json_value(body, 'GalleryNumber') ->> '$' AS gallerynumber
 FROM object_listing JOIN newest USING (object_id)

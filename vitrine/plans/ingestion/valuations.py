@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.columns import columns_except
 from vitrine.session import scratch_folder
-from vitrine.sources.csv_files import RECORD, REJECTION, read_csv, unpack_files
+from vitrine.sources.csv_files import RECORD, REJECTION, bundle_files, read_bundle
 from vitrine.sources.tables import read_table
 from vitrine.sources.warehouse import Warehouse
 
@@ -19,18 +19,14 @@ VALUATION_COLUMNS = """
 
 
 def load_csv_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Unpack the archived valuation files into a folder, and load that into the valuations table."""
-    folder = scratch_folder(spark)
-    unpack_files(read_table(spark, data_dir, "valuation_files"), folder, "file_id", "content")
-    return load_valuations(folder, warehouse or Warehouse.scratch(spark))
-
-
-def load_valuations(folder: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the valuations table from the CSV files in ``folder/file_id=<n>/``.
+    """Put the archived valuation files into a folder as CSV, and replace the valuations table from it.
 
     A record with any flaw is rejected whole, and kept with its text and the reason in a table of its own.
     """
-    records = read_csv(warehouse.spark, folder, VALUATION_COLUMNS, folder_columns="file_id BIGINT")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    folder = scratch_folder(spark)
+    bundle_files(read_table(spark, data_dir, "valuation_files"), folder, "file_id", "content")
+    records = read_bundle(spark, folder, "file_id", VALUATION_COLUMNS)
     accepted, _ = warehouse.replace_routed(
         records.selectExpr("*", f"IF({REJECTION} IS NULL, '{VALUATIONS}', '{REJECTED}') AS destination"),
         "destination",

@@ -8,17 +8,29 @@ CONSTITUENT = (
     "STRUCT<constituentID: STRING, role: STRING, name: STRING, "
     "constituentULAN_URL: STRING, constituentWikidata_URL: STRING, gender: STRING>"
 )
-MEASURED_ELEMENT = "STRUCT<elementName: STRING, elementDescription: STRING, elementMeasurements: MAP<STRING, VARIANT>>"
+MEASURED_ELEMENT = "STRUCT<elementName: STRING, elementDescription: STRING, elementMeasurements: MAP<STRING, DOUBLE>>"
+# A measured element as it is sent, where a size can be any JSON value.
+SENT_ELEMENT = MEASURED_ELEMENT.replace("DOUBLE", "VARIANT")
+
+
+def with_numeric_sizes(sent_elements: str) -> str:
+    """Turn an array of `SENT_ELEMENT` into one of `MEASURED_ELEMENT`. A size that is no JSON number becomes null."""
+    sizes = f"transform_values(sent.elementMeasurements, (name, size) -> {json_sql.number('size')})"
+    return f"transform({sent_elements}, sent -> (sent.elementName, sent.elementDescription, {sizes} AS elementMeasurements))"
+
 
 CONSTITUENTS = json_sql.elements("constituents", CONSTITUENT)
 CONSTITUENT_IDS = json_sql.elements("constituents", "STRUCT<constituentID: STRING>") + ".constituentID"
-MEASURED_ELEMENTS = json_sql.elements("measurements", MEASURED_ELEMENT)
 TAG_TERMS = json_sql.elements("tags", "STRUCT<term: STRING>") + ".term"
+MEASURED_ELEMENTS = f"""coalesce(
+    {json_sql.well_typed_value("measurements", f"ARRAY<{MEASURED_ELEMENT}>")},
+    {with_numeric_sizes(json_sql.value("measurements", f"ARRAY<{SENT_ELEMENT}>"))}
+)"""
 
 
 def size(element: str, dimension: str) -> str:
-    """A measured element's Depth, Height or Width in cm; null unless it is given as a number."""
-    return json_sql.number(f"{element}.elementMeasurements['{dimension}']")
+    """A measured element's Depth, Height or Width in cm."""
+    return f"{element}.elementMeasurements['{dimension}']"
 
 
 def greatest_size(elements: str, dimension: str) -> str:

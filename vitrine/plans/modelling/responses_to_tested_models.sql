@@ -15,7 +15,7 @@ WITH newest AS (
             FOR item IN json_extract(body, ['isHighlight', 'isPublicDomain', 'isTimelineWork'])
         ] AS flags,
         [
-            CASE json_type(item) WHEN 'VARCHAR' THEN item END
+            CASE WHEN json_type(item) NOT IN ('ARRAY', 'OBJECT') THEN item ->> '$' END
             FOR item IN json_extract(body, [
                 'accessionNumber', 'accessionYear', 'primaryImage', 'primaryImageSmall', 'department', 'objectName',
                 'title', 'culture', 'period', 'dynasty', 'reign', 'portfolio', 'artistRole', 'artistPrefix',

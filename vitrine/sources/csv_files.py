@@ -15,7 +15,15 @@ _MALFORMED = "_malformed"
 
 # Spark's line-end detection would rewrite line breaks inside quoted fields, and goes by the first line
 # of a file alone. So records end at LF, and the CR of a CRLF is taken off the last field afterwards.
-_DIALECT = {"header": True, "multiLine": True, "lineSep": "\n", "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"multiLine": True, "lineSep": "\n", "escape": '"', "encoding": "UTF-8"}
+_VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# A record ends at the first line break outside quotes. It is sound if every quoted field ends with its quote.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_ANY_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_SOUND_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
+_NEXT_RECORD = rf"({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 
 # How a value must be written. Spark's casts also accept padding, "yes", "2024-1" and the like.
 _FORMATS = {
@@ -26,39 +34,51 @@ _FORMATS = {
 }
 
 
-def read_csv(spark: SparkSession, folder: str, columns: str, folder_columns: str = "") -> DataFrame:
-    """Read every record of the CSV files in ``folder``, whose fields are ``columns`` (DDL) by position.
+def read_csv(spark: SparkSession, path: str, columns: str, header: bool = True, crlf: bool = True) -> DataFrame:
+    """Read every record of the CSV files at ``path``, whose fields are ``columns`` (DDL) by position.
 
-    Headers and empty lines are skipped, nothing is trimmed and an empty field is null. For a record with
-    the wrong number of fields, or a field that doesn't fit its type, ``rejection`` says what is wrong and
-    ``record`` holds its text; both are null otherwise. ``folder_columns`` declares ``name=value`` subfolders.
+    Empty lines are skipped, nothing is trimmed and an empty field is null. For a record with the wrong
+    number of fields, or a field that doesn't fit its type, ``rejection`` says what is wrong and ``record``
+    holds its text; both are null otherwise. Records end in LF or, with ``crlf``, also in CRLF, at the price
+    that a last field can't itself end in CR.
     """
     declared = T.StructType.fromDDL(columns)
-    from_folders = T.StructType.fromDDL(folder_columns).fields if folder_columns else []
-    as_text = [T.StructField(name, T.StringType()) for name in (*declared.names, _MALFORMED)]
-    records = spark.read.csv(
-        folder, schema=T.StructType(as_text + from_folders), columnNameOfCorruptRecord=_MALFORMED, **_DIALECT
-    )
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in (*declared.names, _MALFORMED)])
+    records = spark.read.csv(path, as_text, header=header, columnNameOfCorruptRecord=_MALFORMED, **_DIALECT)
     texts = [F.col(quote_name(name)) for name in declared.names]
-    texts[-1] = F.regexp_replace(texts[-1], r"\r\z", "")
+    if crlf:
+        texts[-1] = F.regexp_replace(texts[-1], r"\r\z", "")
     fields = [(field, F.nullif(text, F.lit(""))) for field, text in zip(declared, texts)]
     malformed = F.regexp_replace(_MALFORMED, r"\A\n+|\r?\n?\z", "")
     rejection = F.coalesce(
         F.when(malformed.isNotNull(), "wrong number of fields"),
         *(F.when(~_fits(text, field.dataType), f"bad {field.name}") for field, text in fields),
     )
-    rewritten = F.to_csv(F.struct(*(text.alias(field.name) for field, text in fields)), _rewrite_options())
+    rewritten = F.to_csv(F.struct(*(text.alias(field.name) for field, text in fields)), _VERBATIM)
     return records.where(~malformed.eqNullSafe("")).select(
-        *(field.name for field in from_folders),
         *(text.try_cast(field.dataType).alias(field.name) for field, text in fields),
         rejection.alias(REJECTION),
         F.when(rejection.isNotNull(), F.coalesce(malformed, rewritten)).alias(RECORD),
     )
 
 
-def unpack_files(files: DataFrame, folder: str, file_id: str, content: str) -> None:
-    """Write each row's ``content`` as a file of its own, under ``folder/<file_id>=<value>/``."""
-    files.select(file_id, content).write.partitionBy(file_id).text(folder)
+def bundle_files(files: DataFrame, folder: str, file_id: str, content: str) -> None:
+    """Write the ``content`` of many small CSV files into ``folder`` as a few large ones, without headers.
+
+    A file apiece would take far longer to create, list and open than to read. Every record gets its numeric
+    ``file_id`` as a new first field. One with broken quoting is wrapped into a single field, so that
+    `read_bundle` rejects it alone instead of running on into the records of another file.
+    """
+    lines = F.array_remove(F.regexp_extract_all(content, F.lit(_NEXT_RECORD)), "")
+    records = files.select(file_id, F.posexplode(lines).alias("_position", RECORD)).where("_position > 0")
+    record = F.col(RECORD)
+    contained = F.when(record.rlike(_SOUND_RECORD), record).otherwise(F.to_csv(F.struct(record), _VERBATIM))
+    records.select(F.concat_ws(",", file_id, contained)).hint("rebalance").write.text(folder)
+
+
+def read_bundle(spark: SparkSession, folder: str, file_id: str, columns: str) -> DataFrame:
+    """`read_csv` for a folder that `bundle_files` wrote."""
+    return read_csv(spark, folder, f"{file_id} BIGINT, {columns}", header=False, crlf=False)
 
 
 def _fits(text: Column, data_type: T.DataType) -> Column:
@@ -70,7 +90,3 @@ def _fits(text: Column, data_type: T.DataType) -> Column:
         written = next((form for kind, form in _FORMATS.items() if isinstance(data_type, kind)), None)
     converts = text.isNull() | text.try_cast(data_type).isNotNull()
     return converts if written is None else text.rlike(rf"\A{written}\z") & converts
-
-
-def _rewrite_options() -> dict[str, str]:
-    return {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

@@ -55,15 +55,23 @@ def latest_bodies(responses: DataFrame) -> DataFrame:
 def object_rows(bodies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn usable bodies into the columns of the objects table, after the columns named in ``keep``.
 
-    A value of the wrong JSON type becomes null and harms no other column. Nested values become JSON text.
+    A value that doesn't fit its column becomes null and harms no other. A text column takes any single
+    value; only the nested columns also take an array or object, which they keep as JSON text.
     """
-    declared = ", ".join(f"{key} {'STRING' if key in NESTED_KEYS else 'VARIANT'}" for key in OBJECT_TYPES)
-    values = {
-        key: f"record.{key}" if key in NESTED_KEYS else json_sql.exactly(f"record.{key}", sql_type)
-        for key, sql_type in OBJECT_TYPES.items()
-    }
-    records = bodies.selectExpr(*keep, f"from_json(body, '{declared}') AS record")
-    return records.selectExpr(*keep, *(f"{value} AS {key.lower()}" for key, value in values.items()))
+    declared = ", ".join(f"{key} {sql_type}" for key, sql_type in OBJECT_TYPES.items())
+    plain = [key for key, sql_type in OBJECT_TYPES.items() if sql_type == "STRING" and key not in NESTED_KEYS]
+    # Read as text, an array or object looks like a string that starts with a bracket.
+    # Only the rare bodies with such a value are parsed a second time, to tell the two apart.
+    texts = ", ".join(f"record.{key}" for key in plain)
+    in_doubt = f"exists(array({texts}), text -> startswith(text, '[') OR startswith(text, '{{'))"
+    nested = f"map_filter({json_sql.entries('body')}, (key, item) -> {json_sql.type_of('item')} IN ('array', 'object'))"
+    values = {key: f"record.{key}" for key in OBJECT_TYPES}
+    values.update({key: f"IF(array_contains(nested_keys, '{key}'), NULL, record.{key})" for key in plain})
+    return (
+        bodies.selectExpr("*", f"from_json(body, '{declared}') AS record")
+        .selectExpr("*", f"IF({in_doubt}, map_keys({nested}), NULL) AS nested_keys")
+        .selectExpr(*keep, *(f"{value} AS {key.lower()}" for key, value in values.items()))
+    )
 
 
 def department_rows(responses: DataFrame) -> DataFrame:

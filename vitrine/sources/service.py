@@ -7,12 +7,13 @@ status where nothing answered, so one can stand in for the other.
 from __future__ import annotations
 
 import http.client
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Optional, Protocol
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,10 @@ from vitrine.sources.responses import REQUEST_ORDER
 
 TIMEOUT_SECONDS = 30
 
-Answer = tuple[Optional[int], Optional[str]]
+# The statuses that say nothing about the object: no answer at all, too many requests, and passing faults.
+BUSY_STATUSES = frozenset({None, 429, 500, 502, 503, 504})
+
+Answer = tuple[int | None, str | None]
 
 
 class AnswerSource(Protocol):
@@ -52,16 +56,19 @@ class LiveService:
     """The web service at ``base_url``, asked from the executors.
 
     At most ``tasks * requests_per_task`` requests are open at once: size that by what the service
-    tolerates, not by the cluster. Every evaluation of a result asks again, so store it before using it.
+    tolerates, not by the cluster. A request that finds the service busy is made up to ``attempts`` times,
+    after pauses that double. Every evaluation of a result asks again, so store it before using it.
     """
 
     base_url: str
     tasks: int = 8
     requests_per_task: int = 25
+    attempts: int = 1
+    first_pause_seconds: float = 1.0
     get: Callable[[str], Answer] = http_get
 
     def answer(self, ids: DataFrame) -> DataFrame:
-        """Request each object once."""
+        """Request each object."""
         return self._request(ids.select("object_id").repartition(self.tasks, "object_id"), "objects/{}")
 
     def document(self, spark: SparkSession, resource: str) -> DataFrame:
@@ -73,12 +80,21 @@ class LiveService:
         """Request ``path`` for each value of the only column of ``keys``, which fills its ``{}``."""
         (key,) = keys.columns
         base_url, get, threads = self.base_url.rstrip("/"), self.get, self.requests_per_task
+        pauses = [self.first_pause_seconds * 2**retry for retry in range(self.attempts - 1)]
+
+        def request(url: str) -> Answer:
+            for pause in pauses:
+                status, body = get(url)
+                if status not in BUSY_STATUSES:
+                    return status, body
+                time.sleep(pause)
+            return get(url)
 
         def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
                     urls = [f"{base_url}/{path.format(value)}" for value in batch[key].to_pylist()]
-                    answers = list(pool.map(get, urls))
+                    answers = list(pool.map(request, urls))
                     statuses = pa.array([status for status, _ in answers], pa.int32())
                     bodies = pa.array([body for _, body in answers], pa.string())
                     yield pa.record_batch([batch[key], statuses, bodies], names=[key, "status_code", "body"])

@@ -8,24 +8,26 @@ nothing is ever deleted. Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vitrine.session import scratch_folder
+from vitrine.session import scratch_folder, temporary_settings
+
+NO_BATCH = -1
 
 _DATA = "_data"
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Snapshot:
-    """One state of a table. ``batch`` is the last streaming batch that went into it, or -1."""
+    """One state of a table. ``batch`` is the last streaming batch that went into it, or `NO_BATCH`."""
 
     version: int
     folders: list[str]
@@ -74,9 +76,19 @@ class Warehouse:
         """The table's current rows. Later writes don't change the returned DataFrame."""
         return self._rows(self._existing(table))
 
+    def read_last_append(self, table: str) -> DataFrame:
+        """The rows that the latest `append` added to the table."""
+        current = self._existing(table)
+        return self._rows(dataclasses.replace(current, folders=current.folders[-1:]))
+
+    def folder_count(self, table: str) -> int:
+        """How many writes make up the table's rows; 0 if it was never written."""
+        current = self.snapshot(table)
+        return len(current.folders) if current else 0
+
     def location(self, table: str) -> str:
         """The one folder that holds all the table's rows, compacting the table first if there are several."""
-        if len(self._existing(table).folders) != 1:
+        if self.folder_count(table) != 1:
             self.replace(table, self.read(table))
         return f"{self.root}/{self._existing(table).folders[0]}"
 
@@ -99,7 +111,9 @@ class Warehouse:
         The column ``route`` names the table each row belongs in; ``tables`` lists every table's columns.
         """
         before = {table: self.snapshot(table) for table in tables}
-        folder = self._write(rows, route)
+        # With a file open for each table, a task needn't sort its rows by route first.
+        with temporary_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+            folder = self._write(rows, route)
         stored = []
         for table, columns in tables.items():
             part = f"{folder}/{route}={table}"
@@ -142,12 +156,12 @@ class Warehouse:
     def _commit(
         self, table: str, before: Snapshot | None, folders: list[str], schema: StructType, batch: int | None
     ) -> DataFrame:
-        version, last_batch = (before.version, before.batch) if before else (0, -1)
+        version, last_batch = (before.version, before.batch) if before else (0, NO_BATCH)
         snapshot = Snapshot(version + 1, folders, schema.jsonValue(), last_batch if batch is None else batch)
         draft = self._hadoop_path(f"{self._home(table)}/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(asdict(snapshot)).encode())
+            stream.write(json.dumps(dataclasses.asdict(snapshot)).encode())
         finally:
             stream.close()
         manifest = self._hadoop_path(f"{self._home(table)}/{_manifest_name(snapshot.version)}")

@@ -9,6 +9,7 @@ from vitrine.sources.tables import stream_table
 from vitrine.sources.warehouse import Warehouse
 from vitrine.streaming import sinks
 
+COUNTED_HITS = "counted_hits"
 DAILY_HITS = "daily_hits"
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -17,28 +18,28 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 def stream_daily_hits(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep daily hits and bytes per platform, counting each hit once and those over a day late also apart.
 
-    A hit received before it happened has a wrong clock and is left out. A copy can come at any later
-    time, so the ids seen are kept without a watermark: the state holds one id per hit, on disk.
+    A hit received before it happened has a wrong clock and is left out. There is no watermark: a late hit
+    still counts for its own day, and a copy is recognised however long after its original it comes.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    first_deliveries = (
+    deliveries = (
         stream_table(spark, data_dir, "page_hits")
         .withColumn("received_at", periods.from_epoch("received_ms", "milliseconds"))
         .where("received_at >= hit_at")
         .selectExpr(
             "hit_id",
+            "DATE(received_at) AS received_on",
             "DATE(hit_at) AS hit_day",
             "platform",
-            "1 AS hits",
-            f"INT(received_at > hit_at + {LATE_AFTER}) AS late_hits",
+            f"received_at > hit_at + {LATE_AFTER} AS is_late",
             "total_bytes",
         )
-        .dropDuplicates(["hit_id"])
-        .drop("hit_id")
     )
 
-    def store_batch(hits: DataFrame, batch: int) -> None:
-        sinks.add_totals_once(warehouse, DAILY_HITS, hits, ["hit_day", "platform"], batch)
+    def store_batch(arrived: DataFrame, batch: int) -> None:
+        hits = sinks.append_unseen_once(warehouse, COUNTED_HITS, arrived, "hit_id", "received_on", batch)
+        amounts = hits.selectExpr("hit_day", "platform", "1 AS hits", "INT(is_late) AS late_hits", "total_bytes")
+        sinks.add_totals_once(warehouse, DAILY_HITS, amounts, ["hit_day", "platform"], batch)
 
-    sinks.catch_up(first_deliveries, warehouse, DAILY_HITS, store_batch)
+    sinks.catch_up(deliveries, warehouse, DAILY_HITS, store_batch)
     return warehouse.read(DAILY_HITS)

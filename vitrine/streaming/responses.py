@@ -57,9 +57,10 @@ def stream_object_upserts(spark: SparkSession, data_dir: str, warehouse: Warehou
 def stream_measurements(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the depth, height and width of every measured element of each usable response to a table."""
     warehouse = warehouse or Warehouse.scratch(spark)
+    measured = f"filter({nested.with_numeric_sizes('elements')}, element -> {nested.is_measured('element')})"
     elements = (
-        usable_with_list(stream_table(spark, data_dir, "object_responses"), "measurements", nested.MEASURED_ELEMENT)
-        .selectExpr("response_id", "object_id", f"explode(filter(elements, e -> {nested.is_measured('e')})) AS element")
+        usable_with_list(stream_table(spark, data_dir, "object_responses"), "measurements", nested.SENT_ELEMENT)
+        .selectExpr("response_id", "object_id", f"explode({measured}) AS element")
         .selectExpr("*", "element.elementName AS element_name", "element.elementDescription AS element_description")
     )
 

@@ -12,37 +12,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.dedupe import latest
-from vitrine.session import temporary_settings
-from vitrine.sources.warehouse import Warehouse
+from vitrine.sources.warehouse import NO_BATCH, Warehouse
 
 MAX_UNMERGED_BATCHES = 16
 
-# State lives on the executors' disks instead of their heaps, and each batch saves only what changed in it.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_MAX_LISTED_PERIODS = 1000
 
 
-def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, store_batch: Callable[[DataFrame, int], None]) -> None:
-    """Hand every batch that the stream called ``name`` hasn't yet completed to ``store_batch``, with its number."""
-    writer = stream.writeStream.foreachBatch(store_batch).trigger(availableNow=True)
-    with temporary_settings(warehouse.spark, _STATE_ON_DISK):
-        query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+def catch_up(stream: DataFrame, warehouse: Warehouse, table: str, store: Callable[[DataFrame, int], None]) -> None:
+    """Hand every batch that the stream into ``table`` hasn't yet completed to ``store``, with its number."""
+    writer = stream.writeStream.foreachBatch(store).trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{table}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not warehouse.exists(table):
+        # No file has arrived yet. Readers should find empty tables, not missing ones.
+        store(warehouse.spark.createDataFrame([], stream.schema), NO_BATCH)
 
 
 def append_once(warehouse: Warehouse, table: str, rows: DataFrame, batch: int) -> None:
     """Add a batch's rows to a table."""
-    if not _is_replay(warehouse, table, rows, batch):
+    if not warehouse.holds_batch(table, batch):
         warehouse.append(table, rows, batch)
 
 
+def append_unseen_once(
+    warehouse: Warehouse, table: str, rows: DataFrame, key: str, period: str, batch: int
+) -> DataFrame:
+    """Add the rows whose ``key`` the table lacks, once each, and return them. Rows of one key must be equal.
+
+    ``dropDuplicates`` would have to keep every key in the executors' state forever to catch a copy that
+    comes arbitrarily late. Here the table is the memory, and only a small part of it is read: a copy has
+    its original's non-null ``period``, such as a day, so the scan skips the files of all other periods.
+    """
+    if not warehouse.holds_batch(table, batch):
+        unseen = rows.distinct()
+        if warehouse.exists(table):
+            seen = warehouse.read(table)
+            periods = [value for (value,) in rows.select(period).distinct().take(_MAX_LISTED_PERIODS + 1)]
+            if len(periods) <= _MAX_LISTED_PERIODS:
+                seen = seen.where(F.col(period).isin(periods))
+            unseen = unseen.join(seen, key, "left_anti").select(rows.columns)
+        warehouse.append(table, unseen.sortWithinPartitions(period), batch)
+    return warehouse.read_last_append(table)
+
+
 def add_totals_once(
     warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], batch: int, derived: Sequence[str] = ()
 ) -> None:
@@ -51,7 +67,7 @@ def add_totals_once(
     ``derived`` are SQL columns that are computed anew from the totals. The table is rewritten whole,
     so this suits keys whose number doesn't grow with the traffic, such as days.
     """
-    if _is_replay(warehouse, table, rows, batch):
+    if warehouse.holds_batch(table, batch):
         return
     amounts = rows.union(warehouse.read(table).select(rows.columns)) if warehouse.exists(table) else rows
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in key]
@@ -66,10 +82,9 @@ def merge_latest_once(
     Rewriting the table for every batch would cost its whole size each time. So a batch's winners are
     stored beside it, and folded in only when `MAX_UNMERGED_BATCHES` of them have gathered.
     """
-    if _is_replay(warehouse, table, rows, batch):
+    if warehouse.holds_batch(table, batch):
         return
-    stored = warehouse.snapshot(table)
-    if stored and len(stored.folders) > MAX_UNMERGED_BATCHES:
+    if warehouse.folder_count(table) > MAX_UNMERGED_BATCHES:
         warehouse.replace(table, latest(warehouse.read(table).union(rows), key, order_by), batch)
     else:
         warehouse.append(table, latest(rows, key, order_by), batch)
@@ -77,12 +92,5 @@ def merge_latest_once(
 
 def read_merged(warehouse: Warehouse, table: str, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's latest row in a table kept by `merge_latest_once`."""
-    return latest(warehouse.read(table), key, order_by)
-
-
-def _is_replay(warehouse: Warehouse, table: str, rows: DataFrame, batch: int) -> bool:
-    """Whether the table already holds the batch. A replay is still computed, so that Spark can save its state."""
-    replayed = warehouse.holds_batch(table, batch)
-    if replayed:
-        rows.write.format("noop").mode("append").save()
-    return replayed
+    stored = warehouse.read(table)
+    return stored if warehouse.folder_count(table) == 1 else latest(stored, key, order_by)
