@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from tests.support import write_tables
-from vitrine.session import CHECKPOINT_DIR, build_session
+from vitrine.operators import joins
+from vitrine.session import CHECKPOINT_DIR, build_session, temporary_settings
 from vitrine.sources.warehouse import Warehouse
 
 
@@ -37,6 +38,16 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small tables take the ways of large ones: nothing fits a broadcast, and frequent keys are hot."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

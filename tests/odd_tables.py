@@ -143,6 +143,7 @@ def _response(draw: Random, response_id: int) -> Record:
         {"objectID": "7", "objectBeginDate": "1900", "isPublicDomain": 1, "objectEndDate": 10**30},
         {"newKey": {"a": [1]}, "Title": "other case", "": 0, "a.b": False},
         {"tags": '[{"term": "as text"}]', "measurements": {"elementName": "no list"}, "constituents": "[{}]"},
+        {"culture": ["a list"], "period": {"an": "object"}, "reign": "[1]", "city": "{}", "accessionYear": 1935},
         *[{}] * 8,
     ]
     body = _spelt(draw, {**_record(draw, object_id), **draw.choice(surprises)})

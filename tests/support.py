@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vitrine.functions.expressions import to_column
 from vitrine.sources.schemas import TABLE_SCHEMAS
 from vitrine.sources.tables import table_path
+from vitrine.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -92,6 +98,26 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, json_columns:
     assert_rows(*(_with_json_respelt(rows_of(side), is_json) for side in (actual, expected)))
 
 
+def evaluate(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]], *expressions: Column | str) -> list:
+    """The values of expressions on the given rows, in order: tuples if there are several expressions."""
+    result = table(spark, columns, rows).select(*map(to_column, expressions))
+    return values_of(result) if len(expressions) == 1 else rows_of(result)
+
+
+@contextmanager
+def stopped_before_commit(table_name: str, commits_allowed: int = 0) -> Iterator[None]:
+    """Expect the job in the ``with`` block to stop after it has written a table's rows, but before they count."""
+    commit, commits = Warehouse._commit, itertools.count()
+
+    def commit_or_stop(warehouse: Warehouse, name: str, *arguments: Any) -> DataFrame:
+        if name == table_name and next(commits) >= commits_allowed:
+            raise InterruptedError("stopped by the test")
+        return commit(warehouse, name, *arguments)
+
+    with mock.patch.object(Warehouse, "_commit", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

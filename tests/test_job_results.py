@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from vitrine.jobs import all_jobs, result_sql
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if result_sql(job)}
@@ -15,12 +16,46 @@ OPEN_SPELLING = {
     "objects_base": ("tags",),
 }
 
+# Operators that pair every row with every other, or that call Python for single rows.
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def run_and_compare(spark, name, data_dir):
+    job = STATED_JOBS[name]
+    result = job(spark, data_dir)
+    assert_matches_sql(result, data_dir, result_sql(job), OPEN_SPELLING.get(name, ()))
+    return result
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_result_and_plans_on_sample_tables(spark, sample_data, written_plans, name):
+    result = run_and_compare(spark, name, sample_data)
+    plans = "\n".join([*written_plans, plan_of(result)])
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_result_on_odd_and_skewed_tables(spark, odd_data, name):
+    run_and_compare(spark, name, odd_data)
+
 
-@pytest.mark.parametrize("tables", ["sample_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_what_its_sql_states(spark, request, name, tables):
-    job, data_dir = STATED_JOBS[name], request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, result_sql(job), OPEN_SPELLING.get(name, ()))
+def test_result_on_empty_tables(spark, empty_data, name):
+    run_and_compare(spark, name, empty_data)
 
 
 def test_only_estimates_and_samples_lack_a_statement():
