@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from tests.support import write_tables
-from vitrine.operators import joins
+from vitrine.operators import joins, slices
 from vitrine.session import CHECKPOINT_DIR, build_session, temporary_settings
 from vitrine.sources.warehouse import Warehouse
 
@@ -40,9 +40,10 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the ways of large ones: nothing fits a broadcast, and frequent keys are hot."""
+    """Make small tables take the ways of large ones: no broadcasts, hot keys, and orders cut into many slices."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(slices, "MIN_ROWS_PER_SLICE", 3)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with temporary_settings(spark, settings):
         yield

@@ -42,7 +42,10 @@ _FIELDS = {
     "objectURL": [None, "", f"https://www.collection.example/art/{HOT_OBJECT}", "https://x.example/17\n", "x/3"],
 }
 _NOT_LISTS = [None, "", "[]", "[null]", "{}", "null", '"text"', "7", '[{"term":', "[] []", '[{"term":"a"}]]', "[['a']]"]
-_NOT_RECORDS = [None, "", " ", "null", "[]", '[{"title":"a"}]', "7", "<html>", '{"title":"a"', "{} {}", "{},{}", "{'a':1}"]
+_NOT_RECORDS = [
+    *(None, "", " ", "null", "[]", '[{"title":"a"}]', "7"),
+    *("<html>", '{"title":"a"', "{} {}", "{},{}", "{'a':1}"),
+]
 _URLS = [
     *(None, "", "bare", "host?x=1", "host?x=/y?z", "HTTP://Upper/Case", "android-app://app.example/path"),
     "https://host.example:8080/a/b?utm_source=news&utm_medium=mail#top",
@@ -109,15 +112,16 @@ def _nested_list(draw: Random, key: str) -> list:
             return _some_of(draw, {**described, "constituentULAN_URL": links, "constituentWikidata_URL": links})
         sizes = dict.fromkeys(("Height", "Width", "Depth", "height"), [0, -1, 2.5, 30, 1e12, "99", True, None, [5]])
         maps = [None, {}, [], "big", {"Diameter": 1}, *(_some_of(draw, sizes) for _ in range(8))]
-        return _some_of(draw, {"elementName": _TEXTS[:6], "elementDescription": _TEXTS[:2], "elementMeasurements": maps})
+        named = {"elementName": _TEXTS[:6], "elementDescription": _TEXTS[:2]}
+        return _some_of(draw, {**named, "elementMeasurements": maps})
 
     return [element() if draw.random() < 0.9 else draw.choice([None, 5, [], {}]) for _ in range(draw.randint(0, 4))]
 
 
 def _record(draw: Random, object_id: int | None) -> Record:
-    pools = {key: _FIELDS.get(key, _TEXTS if kind == "STRING" else [None, True, False]) for key, kind in OBJECT_TYPES.items()}
+    pools = {key: _TEXTS if kind == "STRING" else [None, True, False] for key, kind in OBJECT_TYPES.items()}
     nested = {key: [_nested_list(draw, key)] for key in NESTED_KEYS}
-    return _some_of(draw, {**pools, **nested, "objectID": [object_id]})
+    return _some_of(draw, {**pools, **_FIELDS, **nested, "objectID": [object_id]})
 
 
 def _spelt(draw: Random, value: Any) -> str:
@@ -181,7 +185,7 @@ def _department_responses() -> list[Record]:
 
 
 def _declared_check(draw: Random, check_id: int) -> Record:
-    kinds = ["not_null", "unique", "not_empty", "accepted_range", "length_between", "accepted_values", "match_like", "?"]
+    kinds = "not_null unique not_empty accepted_range length_between accepted_values match_like is_pretty".split()
     columns = ["objectID", "objectBeginDate", "title", "TITLE", "isHighlight", "culture", "curator", "title`; --"]
     parameters = {
         "min_value": [None, 0, 1, 1400],
@@ -207,9 +211,14 @@ def _csv(draw: Random, file_id: int) -> str:
 
 
 def _placement(draw: Random, placement_id: int) -> Record:
-    days = ["2014-12-31", "2015-01-01", "2016-02-29", "2020-03-01", "2020-03-02", "2024-02-26", "2024-06-01", "2025-01-05"]
+    days = "2014-12-31 2015-01-01 2016-02-29 2020-03-01 2020-03-02 2024-02-26 2024-06-01 2025-01-05".split()
     bounds = [None, *map(dt.date.fromisoformat, days)]
-    stay = {"sequence_no": [None, 1, 2, 3, 5, 2**31 - 1], "gallery_number": _TEXTS, "valid_from": bounds, "valid_to": bounds}
+    stay = {
+        "sequence_no": [None, 1, 2, 3, 5, 2**31 - 1],
+        "gallery_number": _TEXTS,
+        "valid_from": bounds,
+        "valid_to": bounds,
+    }
     return {"placement_id": placement_id, "object_id": _object_id(draw), **_some_of(draw, stay)}
 
 

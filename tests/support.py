@@ -92,8 +92,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence[Any]], expected: Iterable[
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, json_columns: Collection[str] = ()) -> None:
     """A result has the columns, types and rows of a DuckDB query. ``json_columns`` are compared as JSON values."""
     expected = run_sql(data_dir, sql)
-    layouts = [[(field.name, field.type) for field in side] for side in (to_arrow_schema(actual.schema), expected.schema)]
-    assert layouts[0] == layouts[1], f"the columns differ: {[pair for pair in zip(*layouts) if pair[0] != pair[1]]}"
+    schemas = to_arrow_schema(actual.schema), expected.schema
+    found, wanted = (list(zip(schema.names, schema.types)) for schema in schemas)
+    assert found == wanted, f"the columns are {found}, not {wanted}"
     is_json = [name in json_columns for name in actual.columns]
     assert_rows(*(_with_json_respelt(rows_of(side), is_json) for side in (actual, expected)))
 

@@ -17,8 +17,11 @@ EPOCH = dt.datetime(1970, 1, 1)
 DAYS = [start + n * DAY for start in (dt.date(1969, 12, 1), dt.date(2019, 12, 20)) for n in range(400)]
 # Before the epoch, and around changes to and from daylight saving time.
 TIMES = [
-    dt.datetime.fromisoformat(time)
-    for time in ("1969-12-31 23:59:59.5", "2023-10-01 02:30", "2024-03-10 09:59", "2024-03-10 10:00", "2024-11-03 09:30")
+    dt.datetime(1969, 12, 31, 23, 59, 59, 500_000),
+    dt.datetime(2023, 10, 1, 2, 30),
+    dt.datetime(2024, 3, 10, 9, 59),
+    dt.datetime(2024, 3, 10, 10, 0),
+    dt.datetime(2024, 11, 3, 9, 30),
 ]
 
 

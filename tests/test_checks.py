@@ -101,7 +101,11 @@ CASES = {
     "column_exists": ("column = 'ROOM', position = 2", "column = 'room', position = 1", 1),
     "columns_contain": ("columns = ['id', 'DAY']", "columns = ['id', 'absent']", 1),
     "columns_not_contain": ("columns = ['absent']", "columns = ['id', 'absent']", 1),
-    "columns_match_set": ("columns = ['day', 'id', 'name', 'room', 'score', 'unused']", "columns = ['id', 'absent']", 6),
+    "columns_match_set": (
+        "columns = ['day', 'id', 'name', 'room', 'score', 'unused']",
+        "columns = ['id', 'absent']",
+        6,
+    ),
     "columns_match_order": (
         "columns = ['id', 'room', 'name', 'score', 'day', 'unused']",
         "columns = ['room', 'id', 'name', 'score', 'day', 'unused']",
@@ -115,7 +119,13 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    visits = [(1, "a", "Ann", 1, 1), (2, "a", "ANN", 2, 2), (3, "a", "Bo", 2, 3), (4, "b", " ", None, 5), (5, "b", None, 50, 6)]
+    visits = [
+        (1, "a", "Ann", 1, 1),
+        (2, "a", "ANN", 2, 2),
+        (3, "a", "Bo", 2, 3),
+        (4, "b", " ", None, 5),
+        (5, "b", None, 50, 6),
+    ]
     return {
         "visits": table(
             spark,

@@ -92,6 +92,7 @@ def test_the_medium_decides_where_the_name_cannot_and_held_out_labels_are_not_le
         return [{"objectid": n, "objectname": name, "medium": medium, "classification": label} for n in ids]
 
     examples = objects([1] * 30, "Bowl", "Clay", "Ceramics") + objects([2] * 20, "Bowl", "Silver", "Metalwork")
-    asked = objects([5] * 99, "Bowl", "Silver", "Secret") + objects([6], "New", "Silver", "") + objects([7], *[None] * 3)
+    asked = objects([5] * 99, "Bowl", "Silver", "Secret")
+    asked += objects([6], "New", "Silver", "") + objects([7], *[None] * 3)
     suggestions = classification.suggest_classification(spark, write_tables(tmp_path, raw_objects=examples + asked))
     assert_rows(suggestions.select("objectid", "suggested"), [(5, "metalwork"), (6, "metalwork"), (7, "ceramics")])

@@ -43,8 +43,12 @@ def test_objects_are_read_from_lines_or_from_whole_files(spark, tmp_path):
 
 
 def test_departments_come_from_the_newest_file_with_a_list(spark, tmp_path):
-    lists = ['{"departments": [{"departmentId": 1}]}', '{"departments":\n[{"departmentId": 2, "displayName": "Glass"}]}']
-    for age, (name, text) in enumerate(zip("cba", [*lists, '{"message": "try later"}'])):
+    oldest_first = {
+        "c": '{"departments": [{"departmentId": 1}]}',
+        "b": '{"departments":\n[{"departmentId": 2, "displayName": "Glass"}]}',
+        "a": '{"message": "try later"}',
+    }
+    for second, (name, text) in enumerate(oldest_first.items()):
         (tmp_path / name).write_text(text)
-        os.utime(tmp_path / name, (1000 + age, 1000 + age))
+        os.utime(tmp_path / name, (1000 + second, 1000 + second))
     assert_rows(read_departments(spark, str(tmp_path)), [(2, "Glass")])

@@ -61,8 +61,8 @@ def test_types_are_told_apart(spark):
         "[1]": ("array", None, None),
         "{}": ("object", None, None),
     }
-    found = on_texts(spark, readings, json_sql.type_of(value), json_sql.number(value), json_sql.exactly(value, "BIGINT"))
-    assert found == list(readings.values())
+    readers = json_sql.type_of(value), json_sql.number(value), json_sql.exactly(value, "BIGINT")
+    assert on_texts(spark, readings, *readers) == list(readings.values())
 
 
 def test_a_value_that_does_not_fit_harms_no_other_column(spark):

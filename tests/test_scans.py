@@ -39,7 +39,7 @@ def test_one_narrow_scan(plan, name, columns, shuffles):
     [
         ("hits_year_over_year", "GreaterThanOrEqual(hit_at,2023-01-01"),
         ("recent_hourly_requests", "GreaterThanOrEqual(requested_at,2024-06-16"),
-        ("relative_period_hits", "GreaterThanOrEqual(hit_at,2024-02-29T08:00"),
+        ("relative_period_hits", "GreaterThanOrEqual(hit_at,2023-01-26"),
         ("campaign_traffic", "StringContains(url,utm_source=)"),
     ],
 )

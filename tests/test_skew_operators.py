@@ -38,7 +38,8 @@ def largest_task_share(df):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
-    rows = spark.range(0, 600, numPartitions=8).selectExpr("INT(IF(id % 3 = 0, id, nullif(id % 4, 3))) AS k", "id % 2 AS v")
+    mostly_hot = "INT(IF(id % 3 = 0, id, nullif(id % 4, 3))) AS k"
+    rows = spark.range(0, 600, numPartitions=8).selectExpr(mostly_hot, "id % 2 AS v")
     lookup = spark.range(1, 300).selectExpr("id AS k", "-id AS found")
     assert_rows(joins.lookup_join(rows, lookup, "k", how), rows.join(lookup, "k", how).collect())
 
@@ -57,7 +58,8 @@ def test_every_row_meets_its_neighbour(spark, side, group_by):
     for group in in_groups(rows) if group_by else [sorted(rows, key=itemgetter(1))]:
         ordered = group if side == "previous" else group[::-1]
         expected += [(*row, neighbour) for row, neighbour in zip(ordered, [None, *ordered])]
-    assert_rows(neighbours.with_neighbour(table(spark, "g INT, n INT, v STRING", rows), side, ["n"], group_by), expected)
+    paired = neighbours.with_neighbour(table(spark, "g INT, n INT, v STRING", rows), side, ["n"], group_by)
+    assert_rows(paired, expected)
 
 
 def test_copies_are_each_others_neighbours(spark):
@@ -109,7 +111,8 @@ def test_covering_counts_equal_a_walk_over_every_point(spark, distinct):
         if None not in (low, high) and low <= point <= high
     ]
     counted = {pair for pair in covered if pair[1] is not None} if distinct else covered
-    found = count_covering(table(spark, "owner INT, low BIGINT, high BIGINT", ranges), "low", "high", -20, 150, distinct)
+    owned = table(spark, "owner INT, low BIGINT, high BIGINT", ranges)
+    found = count_covering(owned, "low", "high", -20, 150, distinct)
     assert_rows(found, Counter(point for point, _ in counted).items())
 
 

@@ -53,6 +53,7 @@ def test_every_sink_skips_a_replayed_batch(spark, warehouse):
 def test_folding_batches_into_the_table_keeps_each_latest_row(spark, warehouse, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_UNMERGED_BATCHES", 1)
     for batch, rows in enumerate([[(1, 9), (2, 1)], [(1, 3), (3, 1)], [(2, 2), (2, 4)]]):
-        sinks.merge_latest_once(warehouse, "merged", table(spark, "k INT, version INT", rows), ["k"], ["version"], batch)
+        changes = table(spark, "k INT, version INT", rows)
+        sinks.merge_latest_once(warehouse, "merged", changes, ["k"], ["version"], batch)
     assert warehouse.folder_count("merged") == 1
     assert_rows(sinks.read_merged(warehouse, "merged", ["k"], ["version"]), [(1, 9), (2, 4), (3, 1)])

@@ -28,7 +28,8 @@ def test_blanks_become_null_only_in_the_columns_named(loans):
 
 
 def test_nested_columns_become_json_text(spark):
-    nested = table(spark, "tags ARRAY<STRUCT<term: STRING>>, ids ARRAY<INT>, note STRING", [([{"term": None}], [1], "x")])
+    layout = "tags ARRAY<STRUCT<term: STRING>>, ids ARRAY<INT>, note STRING"
+    nested = table(spark, layout, [([{"term": None}], [1], "x")])
     assert rows_of(columns.nested_to_json(nested, ["TAGS", "note", "absent"])) == [('[{"term":null}]', [1], "x")]
 
 
@@ -77,7 +78,8 @@ def test_a_crosstab_finds_its_columns_and_orders_them_by_total(loans):
 
 
 def test_too_wide_a_crosstab_is_refused_and_not_cut(spark, loans):
-    with temporary_settings(spark, {"spark.sql.pivotMaxValues": "1"}), pytest.raises(ValueError, match="pivotMaxValues"):
+    one_column = {"spark.sql.pivotMaxValues": "1"}
+    with temporary_settings(spark, one_column), pytest.raises(ValueError, match="pivotMaxValues"):
         reshape.crosstab(loans, ["City"], "medium")
 
 

@@ -1,4 +1,4 @@
-"""Checks that judge each row on its own. They need no shuffle and work on streams too.
+"""Checks that test each row on its own. They need no shuffle and work on streams too.
 
 Call a check on a table to get the rows that fail it::
 
@@ -157,7 +157,7 @@ def pair_in_set(column_a: Expr, column_b: Expr, pairs: Sequence[Sequence[Any]])
     if not pairs or not all(isinstance(pair, (tuple, list)) and len(pair) == 2 for pair in pairs):
         raise ValueError(f"pairs must be a list of pairs, not {pairs!r}")
     a, b = to_column(column_a), to_column(column_b)
-    allowed = any_of((a == literal(first)) & (b == literal(second)) for first, second in pairs)
+    allowed = _pair(a, b).isin([_pair(literal(first), literal(second)) for first, second in pairs])
     return RowCheck(a.isNull() | b.isNull() | allowed, (a, b))
 
 
@@ -175,6 +175,10 @@ def is_considered(columns: Sequence[Expr], ignore_row_if: str | None) -> Column:
     return IGNORE_RULES[ignore_row_if](to_column(column).isNotNull() for column in columns)
 
 
+def _pair(a: Column, b: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"))
+
+
 def _listed(patterns: str | Sequence[str]) -> Sequence[str]:
     if isinstance(patterns, str):
         return [patterns]

@@ -73,5 +73,5 @@ def unexpected_common_value(df: DataFrame, column: Expr, values: Sequence[Any],
 def inconsistent_casing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ``column_name`` and ``lower_value`` that is written in several ``spellings`` of upper and lower case."""
     values = unpivot(df.select(*columns), name_column="column_name").where("value IS NOT NULL").distinct()
-    spellings = values.groupBy("column_name", F.expr("lower(value) AS lower_value")).agg(F.expr("count(*) AS spellings"))
-    return spellings.where("spellings > 1")
+    alike = values.groupBy("column_name", F.expr("lower(value) AS lower_value"))
+    return alike.agg(F.expr("count(*) AS spellings")).where("spellings > 1")

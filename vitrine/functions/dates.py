@@ -63,32 +63,32 @@ def iso_week_of_year(day: Expr) -> Column:
     return F.weekofyear(_date(day))
 
 
-def days_away(count: int, day: Expr | None = None) -> Column:
+def days_away(count: int | Column, day: Expr | None = None) -> Column:
     """The date ``count`` days after ``day``."""
     return F.date_add(_date(day), count)
 
 
-def days_ago(count: int, day: Expr | None = None) -> Column:
+def days_ago(count: int | Column, day: Expr | None = None) -> Column:
     """The date ``count`` days before ``day``."""
     return days_away(-count, day)
 
 
-def weeks_away(count: int, day: Expr | None = None) -> Column:
+def weeks_away(count: int | Column, day: Expr | None = None) -> Column:
     """The Monday of the week ``count`` weeks after that of ``day``."""
     return iso_week_start(days_away(7 * count, day))
 
 
-def weeks_ago(count: int, day: Expr | None = None) -> Column:
+def weeks_ago(count: int | Column, day: Expr | None = None) -> Column:
     """The Monday of the week ``count`` weeks before that of ``day``."""
     return weeks_away(-count, day)
 
 
-def months_away(count: int, day: Expr | None = None) -> Column:
+def months_away(count: int | Column, day: Expr | None = None) -> Column:
     """The first day of the month ``count`` months after that of ``day``."""
     return F.add_months(F.trunc(_date(day), "month"), count)
 
 
-def months_ago(count: int, day: Expr | None = None) -> Column:
+def months_ago(count: int | Column, day: Expr | None = None) -> Column:
     """The first day of the month ``count`` months before that of ``day``."""
     return months_away(-count, day)
 

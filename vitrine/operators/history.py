@@ -21,7 +21,9 @@ def version_history(df: DataFrame, key: str, observed_at: str, tie_break: str, t
     runs = _runs_per_slice(df.select(key, observed_at, tie_break, *tracked), key, observed_at, tie_break, tracked)
     within_slice = f"PARTITION BY {key}, {SLICE} ORDER BY run"
     versions = runs.where("run > 0").selectExpr(
-        "*", f"lead(valid_from) OVER ({within_slice}) AS valid_to", f"lead(run) OVER ({within_slice}) IS NULL AS is_last"
+        "*",
+        f"lead(valid_from) OVER ({within_slice}) AS valid_to",
+        f"lead(run) OVER ({within_slice}) IS NULL AS is_last",
     )
     # There are at most two seams per cut, and the number of cuts is capped.
     return versions.join(F.broadcast(_seams(runs, key)), [key, SLICE], "left").selectExpr(

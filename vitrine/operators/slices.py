@@ -16,29 +16,35 @@ SORT_KEY = "_sort_key"
 SLICE = "_slice"
 IS_CUT = "_is_cut"
 
+MIN_ROWS_PER_SLICE = 5000
+
+# Slices vary in size, so a task gets several. The cut points go to every task, so their number is limited.
 _SLICES_PER_PARTITION = 16
-_MAX_SEARCH_STEPS = 16
+_MAX_SLICES = 30_000
 
 
 def with_slice(df: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``_slice``, which rises with ``_sort_key``, and ``_is_cut``, true for the key that ends a slice.
 
     Cut points are drawn from the ``_sort_key`` of ``sample_from``, by default of ``df``. That table is
-    read twice more, so it must give the same rows every time, and should be cheap to read.
+    counted at once and sampled later, so it must give the same rows every time, and should be cheap to read.
     """
-    depth = min((shuffle_partitions(df.sparkSession) * _SLICES_PER_PARTITION).bit_length(), _MAX_SEARCH_STEPS)
-    cuts = _cut_points(df if sample_from is None else sample_from, most=2**depth - 1)
+    keys = (df if sample_from is None else sample_from).select(SORT_KEY)
+    rows = keys.count()
+    wanted = shuffle_partitions(df.sparkSession) * _SLICES_PER_PARTITION
+    slices = min(wanted, _MAX_SLICES, rows // MIN_ROWS_PER_SLICE + 1)
+    most_cuts = 2 * slices
+    cuts = _cut_points(keys, rows // slices + 1, most_cuts)
+
     # A binary search for the number of cuts below the key. Written out step by step, it runs as generated code.
     below, key = F.col(SLICE), F.col(SORT_KEY)
     sliced = df.withColumn(SLICE, F.lit(0))
-    for step in (2**power for power in reversed(range(depth))):
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         sliced = sliced.withColumn(SLICE, F.when(F.get(cuts, below + (step - 1)) < key, below + step).otherwise(below))
     return sliced.withColumn(IS_CUT, F.get(cuts, below).eqNullSafe(key))
 
 
-def _cut_points(df: DataFrame, most: int) -> Column:
-    """A sorted array of at most ``most`` distinct keys. They are picked by hash, about half that many."""
-    keys = df.select(SORT_KEY)
-    stride = keys.selectExpr(f"2 * count(*) DIV {most} + 1").scalar()
-    picked = keys.where(F.pmod(F.xxhash64(SORT_KEY), stride) == 0)
+def _cut_points(keys: DataFrame, one_in: int, most: int) -> Column:
+    """A sorted array of at most ``most`` distinct keys, picked by hash so that a retry picks the same."""
+    picked = keys.where(F.pmod(F.xxhash64(SORT_KEY), one_in) == 0)
     return picked.selectExpr(f"slice(sort_array(collect_set({SORT_KEY})), 1, {most})").scalar()

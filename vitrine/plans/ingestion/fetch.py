@@ -81,7 +81,7 @@ def load_from_service(
     departments = materialize(department_rows(service.document(spark, "departments")))
     if listing.isEmpty() or departments.isEmpty():
         raise RuntimeError(f"{service.base_url} gave no list of objects or none of departments")
-    listed = listing if sample_size is None else first_listed(listing, sample_size)
+    listed = first_listed(listing, sample_size)
     bodies = fetch_bodies(listed, service, Warehouse(spark, f"{warehouse.root}/_crawls/{crawl}"))
     if bodies.isEmpty():
         raise RuntimeError(f"{service.base_url} gave none of the listed objects")

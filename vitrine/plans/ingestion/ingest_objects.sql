@@ -6,10 +6,12 @@ WITH newest AS (
 )
 SELECT
     TRY_CAST(regexp_extract(body -> 'objectID', '^-?[0-9]+$') AS BIGINT) AS objectid,
-    CASE json_type(body, 'isHighlight') WHEN 'BOOLEAN' THEN (body ->> 'isHighlight') = 'true' END AS ishighlight,
+    CASE json_type(body, 'isHighlight') WHEN 'BOOLEAN' THEN (body ->> 'isHighlight') = 'true' END
+        AS ishighlight,
     json_value(body, 'accessionNumber') ->> '$' AS accessionnumber,
     json_value(body, 'accessionYear') ->> '$' AS accessionyear,
-    CASE json_type(body, 'isPublicDomain') WHEN 'BOOLEAN' THEN (body ->> 'isPublicDomain') = 'true' END AS ispublicdomain,
+    CASE json_type(body, 'isPublicDomain') WHEN 'BOOLEAN' THEN (body ->> 'isPublicDomain') = 'true' END
+        AS ispublicdomain,
     json_value(body, 'primaryImage') ->> '$' AS primaryimage,
     json_value(body, 'primaryImageSmall') ->> '$' AS primaryimagesmall,
     body ->> 'additionalImages' AS additionalimages,
@@ -60,6 +62,7 @@ SELECT
     json_value(body, 'objectURL') ->> '$' AS objecturl,
     body ->> 'tags' AS tags,
     json_value(body, 'objectWikidata_URL') ->> '$' AS objectwikidata_url,
-    CASE json_type(body, 'isTimelineWork') WHEN 'BOOLEAN' THEN (body ->> 'isTimelineWork') = 'true' END AS istimelinework,
+    CASE json_type(body, 'isTimelineWork') WHEN 'BOOLEAN' THEN (body ->> 'isTimelineWork') = 'true' END
+        AS istimelinework,
     json_value(body, 'GalleryNumber') ->> '$' AS gallerynumber
 FROM object_listing JOIN newest USING (object_id)

@@ -17,19 +17,27 @@ DEPARTMENTS = "departments"
 TRIAL_SIZE = 5000
 
 
-def full_refresh_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def full_refresh_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, sample_size: int | None = None
+) -> DataFrame:
     """Replace the objects and departments tables, and report what each now holds."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    ingest_objects(spark, data_dir, warehouse)
+    ingest_objects(spark, data_dir, warehouse, sample_size)
     ingest_departments(spark, data_dir, warehouse)
     return describe_load(warehouse)
 
 
-def ingest_objects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Replace the objects table: a row per listing entry, from the newest usable response for its id."""
+def ingest_objects(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, sample_size: int | None = None
+) -> DataFrame:
+    """Replace the objects table: a row per listing entry, from the newest usable response for its id.
+
+    The whole listing is loaded, unless ``sample_size`` asks for a trial with its first entries.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
+    listing = first_listed(read_table(spark, data_dir, "object_listing"), sample_size)
     bodies = latest_bodies(read_table(spark, data_dir, "object_responses"))
-    return warehouse.replace(OBJECTS, listed_objects(read_table(spark, data_dir, "object_listing"), bodies))
+    return warehouse.replace(OBJECTS, listed_objects(listing, bodies))
 
 
 def ingest_departments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -43,9 +51,9 @@ def sample_object_ids(spark: SparkSession, data_dir: str, size: int = TRIAL_SIZE
     return first_listed(read_table(spark, data_dir, "object_listing"), size)
 
 
-def first_listed(listing: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` entries of a listing, numbered in ``sample_no``."""
-    return first_rows(listing, ["list_position"], size, "sample_no")
+def first_listed(listing: DataFrame, size: int | None) -> DataFrame:
+    """The first ``size`` entries of a listing, numbered in ``sample_no``; the listing itself if size is None."""
+    return listing if size is None else first_rows(listing, ["list_position"], size, "sample_no")
 
 
 def listed_objects(listing: DataFrame, bodies: DataFrame) -> DataFrame:

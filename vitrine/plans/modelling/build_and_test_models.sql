@@ -1,5 +1,7 @@
 WITH distinct_objects AS (
-    SELECT DISTINCT * EXCLUDE (constituents, measurements, tags), coalesce(json_normalize(TRY_CAST(tags AS JSON)), 'null')
+    SELECT DISTINCT
+        * EXCLUDE (constituents, measurements, tags),
+        coalesce(json_normalize(TRY_CAST(tags AS JSON)), 'null')
     FROM raw_objects
 ), measured AS (
     SELECT DISTINCT objectid, element ->> ['elementName', 'elementDescription'] AS texts
@@ -8,7 +10,8 @@ WITH distinct_objects AS (
 ), people AS (
     SELECT DISTINCT
         objectid,
-        person ->> ['constituentID', 'role', 'name', 'constituentULAN_URL', 'constituentWikidata_URL', 'gender'] AS texts
+        person ->> ['constituentID', 'role', 'name', 'constituentULAN_URL', 'constituentWikidata_URL', 'gender']
+            AS texts
     FROM (SELECT objectid, unnest(TRY_CAST(constituents AS JSON) -> '$[*]') AS person FROM raw_objects)
 ), model_keys (model_name, model_key) AS (
     SELECT 'departments_base', CAST(departmentid AS VARCHAR) FROM raw_departments
@@ -23,7 +26,8 @@ WITH distinct_objects AS (
     )
 ), tests AS (
     SELECT model_name, unnest(['unique', 'not_null']) AS test_name
-    FROM (VALUES ('departments_base'), ('objects_base'), ('object_measurements'), ('constituents')) AS models (model_name)
+    FROM (VALUES ('departments_base'), ('objects_base'), ('object_measurements'), ('constituents'))
+        AS models (model_name)
 )
 SELECT
     model_name,

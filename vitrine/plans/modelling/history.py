@@ -1,9 +1,11 @@
-"""How objects changed from one response to the next."""
+"""The versions of objects: how they changed from one response to the next, and which one is current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.functions.periods import parse_utc_time
+from vitrine.operators.dedupe import deduplicate
 from vitrine.operators.history import version_history
 from vitrine.session import materialize
 from vitrine.sources.responses import REQUEST_ORDER, usable
@@ -28,3 +30,14 @@ def object_change_history(spark: SparkSession, data_dir: str, warehouse: Warehou
     observations = materialize(responses.select("object_id", *REQUEST_ORDER, *TRACKED))
     versions = version_history(observations, "object_id", "requested_at", "response_id", list(TRACKED))
     return warehouse.replace(HISTORY, versions.withColumnRenamed("observations", "responses"))
+
+
+def current_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one loaded row per object, its most recently edited version, for readers that need unique ids.
+
+    A row without a valid edit time is the oldest. Between equal times the remaining columns decide,
+    so that every run keeps the same row.
+    """
+    objects = read_table(spark, data_dir, "raw_objects").where("objectid IS NOT NULL")
+    versions = objects.withColumn("edited_at", parse_utc_time("metadatadate"))
+    return deduplicate(versions, ["objectid"], [f"{name} DESC NULLS LAST" for name in ("edited_at", *objects.columns)])

@@ -16,7 +16,8 @@ SENT_ELEMENT = MEASURED_ELEMENT.replace("DOUBLE", "VARIANT")
 def with_numeric_sizes(sent_elements: str) -> str:
     """Turn an array of `SENT_ELEMENT` into one of `MEASURED_ELEMENT`. A size that is no JSON number becomes null."""
     sizes = f"transform_values(sent.elementMeasurements, (name, size) -> {json_sql.number('size')})"
-    return f"transform({sent_elements}, sent -> (sent.elementName, sent.elementDescription, {sizes} AS elementMeasurements))"
+    element = f"(sent.elementName, sent.elementDescription, {sizes} AS elementMeasurements)"
+    return f"transform({sent_elements}, sent -> {element})"
 
 
 CONSTITUENTS = json_sql.elements("constituents", CONSTITUENT)

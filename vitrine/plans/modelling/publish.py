@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.checks import rows
 from vitrine.checks.value_sets import repeated_keys
 from vitrine.operators.joins import lookup_join
+from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 from vitrine.sources.warehouse import Warehouse
 
@@ -32,7 +33,9 @@ def validated_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def with_broken_rules(objects: DataFrame, departments: DataFrame) -> DataFrame:
     """Add ``broken_rules``: the names of the publishing rules that a row breaks, joined by commas."""
     known = departments.selectExpr("departmentname AS department", "true AS is_known").distinct()
-    informed = lookup_join(objects, repeated_keys(objects, ["objectid"]), "objectid")
+    # Stored, the repeated ids have a known size. If they are few, Spark then needn't shuffle the wide rows.
+    repeated = materialize(repeated_keys(objects, ["objectid"]))
+    informed = lookup_join(objects, repeated, "objectid")
     informed = lookup_join(informed, known, "department", sample_from=objects)
     rules = {
         "id_null": rows.not_null("objectid"),

@@ -43,7 +43,9 @@ WITH newest AS (
     FROM (SELECT unnest(body -> '$.departments[*]') AS entry FROM newest_list)
     WHERE json_type(entry) <> 'NULL'
 ), distinct_objects AS (
-    SELECT DISTINCT * EXCLUDE (constituents, measurements, tags), coalesce(json_normalize(TRY_CAST(tags AS JSON)), 'null')
+    SELECT DISTINCT
+        * EXCLUDE (constituents, measurements, tags),
+        coalesce(json_normalize(TRY_CAST(tags AS JSON)), 'null')
     FROM objects
 ), measured AS (
     SELECT DISTINCT objectid, element ->> ['elementName', 'elementDescription'] AS texts
@@ -52,7 +54,8 @@ WITH newest AS (
 ), people AS (
     SELECT DISTINCT
         objectid,
-        person ->> ['constituentID', 'role', 'name', 'constituentULAN_URL', 'constituentWikidata_URL', 'gender'] AS texts
+        person ->> ['constituentID', 'role', 'name', 'constituentULAN_URL', 'constituentWikidata_URL', 'gender']
+            AS texts
     FROM (SELECT objectid, unnest(TRY_CAST(constituents AS JSON) -> '$[*]') AS person FROM objects)
 ), model_keys (model_name, model_key) AS (
     SELECT 'departments_base', CAST(departmentid AS VARCHAR) FROM departments
@@ -67,7 +70,8 @@ WITH newest AS (
     )
 ), tests AS (
     SELECT model_name, unnest(['unique', 'not_null']) AS test_name
-    FROM (VALUES ('departments_base'), ('objects_base'), ('object_measurements'), ('constituents')) AS models (model_name)
+    FROM (VALUES ('departments_base'), ('objects_base'), ('object_measurements'), ('constituents'))
+        AS models (model_name)
 )
 SELECT
     model_name,

@@ -28,4 +28,5 @@ SELECT 'match_order', name FROM together GROUP BY name HAVING count(*) = 1 OR mi
 UNION ALL
 SELECT 'of_type', name FROM production WHERE name = 'ACCESSIONYEAR' AND type <> 'VARCHAR'
 UNION ALL
-SELECT 'in_type_list', name FROM production WHERE name IN ('OBJECTID', 'ISHIGHLIGHT') AND type NOT IN ('INTEGER', 'BIGINT')
+SELECT 'in_type_list', name
+FROM production WHERE name IN ('OBJECTID', 'ISHIGHLIGHT') AND type NOT IN ('INTEGER', 'BIGINT')

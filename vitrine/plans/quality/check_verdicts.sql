@@ -1,7 +1,9 @@
-WITH differences AS (
-    SELECT
-        (SELECT count(*) FROM (SELECT objectid, title FROM raw_objects EXCEPT SELECT objectid, title FROM prod_objects)) AS x,
-        (SELECT count(*) FROM (SELECT objectid, title FROM prod_objects EXCEPT SELECT objectid, title FROM raw_objects)) AS y
+WITH a AS (
+    SELECT objectid, title FROM raw_objects
+), b AS (
+    SELECT objectid, title FROM prod_objects
+), differences AS (
+    SELECT (SELECT count(*) FROM (FROM a EXCEPT FROM b)) AS x, (SELECT count(*) FROM (FROM b EXCEPT FROM a)) AS y
 ), departments AS (
     SELECT prod_rows - raw_rows AS excess
     FROM (SELECT department, count(*) AS raw_rows FROM raw_objects GROUP BY department)

@@ -11,7 +11,10 @@ WITH days AS (
     SELECT * EXCLUDE (level), level - lag(level, 1, 0) OVER (PARTITION BY platform ORDER BY metric_day) AS test_value
     FROM days
 ), trends AS (
-    SELECT *, avg(test_value) OVER week_before AS rolling_mean, stddev_samp(test_value) OVER week_before AS rolling_stdev
+    SELECT
+        *,
+        avg(test_value) OVER week_before AS rolling_mean,
+        stddev_samp(test_value) OVER week_before AS rolling_stdev
     FROM changes
     WINDOW week_before AS (PARTITION BY platform ORDER BY metric_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )

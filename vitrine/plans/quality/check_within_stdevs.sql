@@ -5,5 +5,8 @@ WITH visitors AS (
     GROUP BY visitor_id
 )
 SELECT *, (visitor_bytes - mean_bytes) / nullif(stdev_bytes, 0) AS sigma
-FROM (SELECT *, avg(visitor_bytes) OVER () AS mean_bytes, stddev_samp(visitor_bytes) OVER () AS stdev_bytes FROM visitors)
+FROM (
+    SELECT *, avg(visitor_bytes) OVER () AS mean_bytes, stddev_samp(visitor_bytes) OVER () AS stdev_bytes
+    FROM visitors
+)
 WHERE abs(sigma) > 3

@@ -66,7 +66,8 @@ def check_empty_or_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_distinct_value_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the artist roles that occur with the expected ones, in both directions, and with forbidden ones."""
-    differences = value_sets.value_set_differences(read_table(spark, data_dir, "raw_objects"), "artistrole", EXPECTED_ROLES)
+    objects = read_table(spark, data_dir, "raw_objects")
+    differences = value_sets.value_set_differences(objects, "artistrole", EXPECTED_ROLES)
     # No forbidden role is expected, so all four checks can be read off the same differences.
     checks = {
         "in_set": rows.is_true("NOT in_data"),
@@ -94,7 +95,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = read_table(spark, data_dir, "raw_objects")
     pair = ["accessionnumber", "culture"]
     # The repeated pairs are found once. Each fails under every rule that doesn't ignore it.
-    checks = {rule or "combination": rows.is_true(~rows.is_considered(pair, rule)) for rule in (*rows.IGNORE_RULES, None)}
+    ignore_rules = (*rows.IGNORE_RULES, None)
+    checks = {rule or "combination": rows.is_true(~rows.is_considered(pair, rule)) for rule in ignore_rules}
     pairs = failing_rows(value_sets.repeated_keys(objects, pair, ignore_row_if=None), checks, [*pair, "n_records"])
     singles = value_sets.repeated_keys(objects, ["accessionnumber"]).selectExpr("'single' AS check_name", "*")
     return union_all([pairs, singles])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.checks import groups, ordering
+from vitrine.checks import cross_table, groups, ordering
 from vitrine.checks.groups import failing_groups
 from vitrine.checks.rows import failing_rows
 from vitrine.operators.neighbours import nulls_last, with_neighbour
@@ -53,3 +56,18 @@ def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
     as_text = {"value": "string", "previous_value": "string"}
     stacked = union_relations(breaks, column_types=as_text, source_column="check_name")
     return stacked.withColumnRenamed("value", "checked_value")
+
+
+def check_gallery_agreement(spark: SparkSession, data_dir: str, loaded_on: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Find where the objects table and the placements disagree on an object's gallery on the day of the load.
+
+    Each pair of object and gallery that only one of them has comes with the table it is ``only_in``.
+    """
+    day = F.lit(loaded_on)
+    on_view = read_table(spark, data_dir, "raw_objects").where("objectid IS NOT NULL AND gallerynumber <> ''")
+    stated = on_view.selectExpr("objectid AS object_id", "gallerynumber AS gallery_number")
+    is_running = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+    placed = read_table(spark, data_dir, "gallery_placements").where(is_running)
+    return cross_table.row_differences(stated, placed).selectExpr(
+        "object_id", "gallery_number", "IF(which_diff = 'a_minus_b', 'raw_objects', 'gallery_placements') AS only_in"
+    )

@@ -1,5 +1,7 @@
 WITH reduced AS (
-    SELECT DISTINCT title, regexp_replace(regexp_replace(lower(title), '[ -]+', '_', 'g'), '[^a-z0-9_]', '', 'g') AS text
+    SELECT DISTINCT
+        title,
+        regexp_replace(regexp_replace(lower(title), '[ -]+', '_', 'g'), '[^a-z0-9_]', '', 'g') AS text
     FROM raw_objects
     WHERE title IS NOT NULL
 )

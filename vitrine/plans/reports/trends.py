@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import dates, periods
-from vitrine.functions.expressions import any_of, literal
+from vitrine.functions.expressions import literal
 from vitrine.operators.calendars import with_fiscal_period
 from vitrine.operators.series import date_spine
+from vitrine.operators.union import union_all
+from vitrine.operators.values import literal_rows
 from vitrine.plans.reports.galleries import FISCAL_YEAR_END_MONTH
-from vitrine.sources.tables import read_distinct_hits
+from vitrine.sources.tables import read_distinct_hits, read_table
 
 # The reported periods: each is one day, week or month, this many away from the current one.
 RELATIVE_PERIODS = {
@@ -33,6 +35,9 @@ RELATIVE_PERIODS = {
 
 _FIRST_DAYS = {"day": dates.days_away, "week": dates.weeks_away, "month": dates.months_away}
 
+# No reported period starts earlier than this, so the scan can skip the files of older hits.
+_LONGEST_LOOK_BACK = dt.timedelta(days=400)
+
 
 def relative_period_hits(
     spark: SparkSession,
@@ -40,21 +45,19 @@ def relative_period_hits(
     as_of: dt.datetime = dt.datetime(2024, 3, 1, 5),
     zone: str = periods.DEFAULT_ZONE,
 ) -> DataFrame:
-    """Count the hits of yesterday, last week, next month and so on, by the calendar of ``zone``.
-
-    The periods are converted to UTC rather than the hits to local time, so that the scan can skip files.
-    """
-    today = dates.today(zone, literal(as_of))
-    hit_at = F.col("hit_at")
-    memberships, counts = [], []
-    for name, (unit, distance) in RELATIVE_PERIODS.items():
-        first_day = _FIRST_DAYS[unit](distance, today)
-        following_day = periods.add_periods(first_day, 1, unit)
-        start, end = (periods.convert_timezone(day, "UTC", zone) for day in (first_day, following_day))
-        memberships.append((hit_at >= start) & (hit_at < end))
-        counts.append(F.struct(F.lit(name), first_day, F.count_if(memberships[-1])))
-    hits = read_distinct_hits(spark, data_dir, "hit_at").where(any_of(memberships))
-    counted = hits.agg(F.inline(F.array(*counts))).toDF("period_name", "period_start", "hits")
+    """Count the hits of yesterday, last week, next month and so on, by the calendar of ``zone``."""
+    days = _relative_days(spark, dates.today(zone, literal(as_of)))
+    hits = (
+        read_table(spark, data_dir, "page_hits")
+        .where(F.col("hit_at") >= literal(as_of - _LONGEST_LOOK_BACK))
+        .select("hit_id", periods.convert_timezone("hit_at", zone).cast("date").alias("local_day"))
+    )
+    # The periods have fewer than 200 days. Stacking them on the hits keeps the periods in which there are none.
+    counted = (
+        union_all([days, hits.join(F.broadcast(days), "local_day")])
+        .groupBy("period_name", "period_start")
+        .agg(F.expr("count(DISTINCT hit_id) AS hits"))
+    )
     return counted.select(
         "period_name",
         "period_start",
@@ -110,3 +113,20 @@ def hits_year_over_year(
     )
     ratio = "try_divide(hits, hits_364_days_before) AS year_over_year"
     return figures.selectExpr("* EXCEPT (week_hits, iso_week_hits)", ratio, "week_hits", "iso_week_hits")
+
+
+def _relative_days(spark: SparkSession, today: Column) -> DataFrame:
+    """Each ``local_day`` of the `RELATIVE_PERIODS`, with its ``period_name`` and ``period_start``."""
+    defined = literal_rows(
+        spark,
+        [(name, unit, distance) for name, (unit, distance) in RELATIVE_PERIODS.items()],
+        "period_name STRING, unit STRING, distance INT",
+    )
+
+    def days(unit: str) -> Column:
+        first_day = _FIRST_DAYS[unit](F.col("distance"), today)
+        last_day = dates.yesterday(periods.add_periods(first_day, 1, unit))
+        return F.when(F.col("unit") == unit, F.sequence(first_day, last_day))
+
+    spans = defined.withColumn("days", F.coalesce(*map(days, _FIRST_DAYS)))
+    return spans.selectExpr("period_name", "days[0] AS period_start", "explode(days) AS local_day")

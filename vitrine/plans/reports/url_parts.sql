@@ -3,7 +3,9 @@ WITH bare AS (
         *,
         replace(replace(url, 'http://', ''), 'https://', '') AS web_url,
         [
-            string_split_regex(replace(replace(replace(link, 'android-app://', ''), 'http://', ''), 'https://', ''), '[/?]')
+            string_split_regex(
+                replace(replace(replace(link, 'android-app://', ''), 'http://', ''), 'https://', ''), '[/?]'
+            )
             FOR link IN [url, referrer]
         ] AS pieces
     FROM (SELECT DISTINCT ON (hit_id) * FROM page_hits)
