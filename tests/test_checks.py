@@ -148,6 +148,24 @@ def test_check_passes_and_fails_where_it_should(tables, kind):
     assert_rows(verdicts, [("visits", "sound", 0, "pass"), ("visits", "broken", failures, "error")])
 
 
+@pytest.mark.parametrize(
+    ("entry", "failures"),
+    [
+        ("type = 'row_count_equals', value = 3, derive = { odd = 'id % 2' }, group_by = ['odd']", 1),
+        ("type = 'is_true', expression = 'odd = 1', derive = { odd = 'id % 2' }", 2),
+        ("type = 'equal_aggregate', aggregate = 'sum(n)', other = 'tickets', derive = {n = '1'}, where = 'id = 2'", 0),
+        ("type = 'equal_aggregate', aggregate = 'count(*)', other = 'tickets', group_by = ['room']", 1),
+        ("type = 'pair_in_set', column_a = 'id / 2', column_b = 'score', pairs = [[0.5, 1], [1, 2.0]]", 2),
+        ("type = 'within_stdevs', column = 'score', sigmas = 0", 0),
+        ("type = 'unique', columns = ['id'], failures = 'INT(count(*) = 0)'", 1),
+        ("type = 'sequential', column = '2 * id', step = 2", 0),
+    ],
+)
+def test_less_common_options(tables, entry, failures):
+    verdicts = run_suites(parse_suites(f"[visits]\nonly = {{ {entry} }}", tables.get), tables.get)
+    assert verdicts.first().failures == failures
+
+
 def test_a_row_check_returns_whole_rows_and_skips_those_outside_its_condition(tables):
     failing = rows.between("id", max_value=2).where("score < 10")(tables["visits"])
     assert_rows(failing, [(3, "a", "Bo", 2, dt.date(2024, 1, 3), None)])

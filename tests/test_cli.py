@@ -44,3 +44,8 @@ def test_only_an_error_fails_a_run_of_checks(tiny_data, tmp_path, severity, stat
 def test_wrong_arguments_end_with_status_two(tiny_data, arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["run", *arguments, "--data-dir", tiny_data])
+
+
+@pytest.mark.parametrize(("condition", "status"), [("sample_no = 1", 1), ("sample_no = 0", 0)])
+def test_a_run_fails_on_the_condition_given(tiny_data, condition, status):
+    assert cli.main(["run", "sample_object_ids", "--data-dir", tiny_data, "--fail-if", condition]) == status

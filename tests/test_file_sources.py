@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
 from decimal import Decimal
+from random import Random
 
 from tests.support import assert_rows, write_tables
 from vitrine.plans.ingestion import valuations
@@ -35,6 +38,15 @@ def test_broken_quoting_costs_only_its_own_record(spark, warehouse, tmp_path):
     assert_rows(warehouse.read(valuations.REJECTED).select("file_id"), [(0,), (1,)])
 
 
+def test_any_text_survives_the_way_through_csv(spark, tmp_path):
+    draw = Random(0)
+    notes = ["".join(draw.choices(',""\r\n\\ #\0é😀', k=draw.randint(1, 6))) for _ in range(500)] + ['x"\n,' * 100_000]
+    content = io.StringIO()
+    csv.writer(content).writerows([["header"], *([number, "", "", "", "", note] for number, note in enumerate(notes))])
+    data_dir = write_tables(tmp_path, valuation_files=[{"file_id": 1, "content": content.getvalue()}])
+    assert_rows(valuations.load_csv_files(spark, data_dir).select("object_id", "note"), enumerate(notes))
+
+
 def test_objects_are_read_from_lines_or_from_whole_files(spark, tmp_path):
     (tmp_path / "lines.json").write_text('{"objectID": 1, "tags": [ ]}\nnull\n{"objectID": 2\n{"objectID": 3}\n')
     (tmp_path / "whole.json").write_text('{\n  "objectID": 4\n}')

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, stopped_before_commit, values_of
 from vitrine.jobs import result_sql
 from vitrine.plans.ingestion import audit, incremental, load
 from vitrine.plans.modelling import build, constituents, publish
+from vitrine.plans.quality.crawler import check_listing_order
+from vitrine.plans.reports import traffic
 from vitrine.sources.tables import read_table
 
 
@@ -27,6 +31,16 @@ def test_reruns_after_a_stop_give_the_stated_result(spark, odd_data, warehouse,
         assert_matches_sql(job(spark, odd_data, warehouse), odd_data, result_sql(job))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [check_listing_order, traffic.campaign_traffic, traffic.dwell_percentiles])
+def test_salts_and_slices_are_recomputed_after_an_executor_is_lost(spark, odd_data, job):
+    result = job(spark, odd_data)
+    result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(result, odd_data, result_sql(job))
+
+
 def test_an_upsert_is_all_or_nothing_and_changes_nothing_the_second_time(spark, odd_data, warehouse):
     with stopped_before_commit(load.OBJECTS, commits_allowed=1):
         incremental.upsert_objects(spark, odd_data, warehouse)
@@ -40,6 +54,11 @@ def test_an_upsert_is_all_or_nothing_and_changes_nothing_the_second_time(spark,
     assert_rows(warehouse.read(load.OBJECTS), merged)
 
 
+def test_an_upsert_without_new_responses_rewrites_nothing(spark, odd_data, warehouse):
+    incremental.upsert_objects(spark, odd_data, warehouse, since=dt.datetime(2030, 1, 1))
+    assert warehouse.snapshot(load.OBJECTS).version == 1
+
+
 @pytest.mark.parametrize(
     ("job", "source", "passed", "quarantined"),
     [

@@ -1,4 +1,4 @@
-"""Suites written in TOML, so that checks can be kept and reviewed without writing Python.
+"""Suites written in TOML, so that checks can be kept and changed without writing Python.
 
 A section ``[<table>.<check name>]`` names a ``type`` from `CHECK_TYPES` and gives the arguments of that
 type's function. It may also set the fields of `Check`, such as ``where``, ``severity`` and ``error_if``.
@@ -10,6 +10,9 @@ A check across two tables names the second as ``other``, and can filter it with
     other = "raw_objects"
     other_column = "objectid"
     severity = "warn"
+
+For "equal_aggregate", ``other_where`` defaults to ``where`` and ``derive`` applies to both tables, so that
+like is compared with like.
 """
 
 from __future__ import annotations
@@ -23,13 +26,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from vitrine.checks import cross_table, distribution, groups, layout, ordering, rows, timeliness, value_sets
-from vitrine.checks.suite import Check, run_suite
+from vitrine.checks.suite import Check, prepared, run_suite
 from vitrine.functions.expressions import require_choice
 from vitrine.operators.union import union_labelled
 
 TableReader = Callable[[str], DataFrame]
 
-_JUDGING_KEYS = ("where", "failures", "severity", "error_if", "warn_if")
+_COMMON_KEYS = ("where", "derive", "failures", "severity", "error_if", "warn_if")
 
 
 def _differing_aggregate(
@@ -156,14 +159,16 @@ def run_suites(suites: Mapping[str, Sequence[Check]], read: TableReader) -> Data
 def _as_check(name: str, arguments: dict[str, Any], read: TableReader) -> Check:
     kind = arguments.pop("type", None)
     require_choice("type", kind, CHECK_TYPES)
-    judging = {key: arguments.pop(key) for key in _JUDGING_KEYS if key in arguments}
+    common = {key: arguments.pop(key) for key in _COMMON_KEYS if key in arguments}
     if kind in _ROW_CHECKS:
-        return Check(name, _ROW_CHECKS[kind](**arguments), **judging)
+        return Check(name, _ROW_CHECKS[kind](**arguments), **common)
     if kind in _GROUP_CHECKS:
         group_by = arguments.pop("group_by", ())
-        return Check(name, _GROUP_CHECKS[kind](**arguments), group_by, **judging)
+        return Check(name, _GROUP_CHECKS[kind](**arguments), group_by, **common)
     if "other" in arguments:
-        arguments["other"] = read(arguments["other"]).where(arguments.pop("other_where", "true"))
+        shared = common if kind == "equal_aggregate" else {}
+        other_where = arguments.pop("other_where", shared.get("where"))
+        arguments["other"] = prepared(read(arguments["other"]), shared.get("derive", {}), other_where)
     inspect.signature(_TABLE_CHECKS[kind]).bind(None, **arguments)
-    judging.setdefault("failures", _DEFAULT_FAILURES.get(kind))
-    return Check(name, partial(_TABLE_CHECKS[kind], **arguments), **judging)
+    common.setdefault("failures", _DEFAULT_FAILURES.get(kind))
+    return Check(name, partial(_TABLE_CHECKS[kind], **arguments), **common)

@@ -29,7 +29,7 @@ def quantile_out_of_bounds(
     return measured.where(~within(F.col("observed"), min_value, max_value, strictly))
 
 
-def outlying_groups(df: DataFrame, column: Expr, group_by: Sequence[str], sigmas: float = 3) -> DataFrame:
+def outlying_groups(df: DataFrame, column: Expr, group_by: Sequence[str] = (), sigmas: float = 3) -> DataFrame:
     """The groups whose ``total`` lies more than ``sigmas`` standard deviations from the mean of all totals.
 
     Each comes with that ``mean``, the sample ``stdev`` and its own ``sigma``. It takes at least two
@@ -64,7 +64,7 @@ def outlying_periods(
     A period's level is its total or, with ``take_logs``, the total's logarithm; 0 if there is none. Its
     ``test_value`` is that level, with ``take_diffs`` less the level ``lookback_periods`` earlier. ``sigma``
     scores it against the ``rolling_mean`` and ``rolling_stdev`` of the ``trend_periods`` before it.
-    Only the ``test_periods`` before the one of ``as_of`` are judged, and periods without rows don't exist.
+    Only the ``test_periods`` before the one of ``as_of`` are tested, and periods without rows don't exist.
     The windows run over totals, so a group's size is bounded by the calendar and not by its rows.
     """
     totals = (

@@ -29,7 +29,7 @@ class UsageError(Exception):
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status: 1 if a check ends in an error, 2 for wrong arguments."""
+    """Run a command and return its exit status: 1 if checks fail, 2 for wrong arguments."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vitrine").setLevel(logging.INFO)
     parser = _parser()
@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set an option of the job")
     run.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
+    run.add_argument("--fail-if", metavar="CONDITION", help="exit with status 1 if any result row meets this SQL")
 
     check = commands.add_parser("check", help="run a suite of checks")
     check.set_defaults(command=_check)
@@ -90,9 +91,10 @@ def _run(arguments: argparse.Namespace) -> int:
     result = job(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
+        result = spark.read.parquet(arguments.output)
     else:
         result.show(_SHOWN_ROWS, _SHOWN_WIDTH)
-    return 0
+    return int(arguments.fail_if is not None and not result.where(arguments.fail_if).isEmpty())
 
 
 def _check(arguments: argparse.Namespace) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.neighbours import sliced_neighbours
 from vitrine.operators.slices import IS_CUT, SLICE, SORT_KEY
+from vitrine.session import materialize
 
 
 def version_history(df: DataFrame, key: str, observed_at: str, tie_break: str, tracked: Sequence[str]) -> DataFrame:
@@ -18,7 +19,8 @@ def version_history(df: DataFrame, key: str, observed_at: str, tie_break: str, t
     the current version) and the number of ``observations``. Versions are found within each slice of the
     order, and the few that touch a cut are then mended, so a hot key is spread over many tasks.
     """
-    runs = _runs_per_slice(df.select(key, observed_at, tie_break, *tracked), key, observed_at, tie_break, tracked)
+    observations = df.select(key, observed_at, tie_break, *tracked)
+    runs = materialize(_runs_per_slice(observations, key, observed_at, tie_break, tracked))
     within_slice = f"PARTITION BY {key}, {SLICE} ORDER BY run"
     versions = runs.where("run > 0").selectExpr(
         "*",

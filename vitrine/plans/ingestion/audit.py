@@ -22,11 +22,11 @@ def quarantine_failed_responses(spark: SparkSession, data_dir: str, warehouse: W
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     responses = read_table(spark, data_dir, "object_responses")
-    judged = responses.selectExpr("*", f"{REJECTION_REASON} AS reason")
+    tested = responses.selectExpr("*", f"{REJECTION_REASON} AS reason")
     accepted, quarantined = warehouse.replace_routed(
-        judged.selectExpr("*", f"IF(reason IS NULL, '{ACCEPTED}', '{QUARANTINED}') AS destination"),
+        tested.selectExpr("*", f"IF(reason IS NULL, '{ACCEPTED}', '{QUARANTINED}') AS destination"),
         "destination",
-        {ACCEPTED: responses.columns, QUARANTINED: judged.columns},
+        {ACCEPTED: responses.columns, QUARANTINED: tested.columns},
     )
     last_successes = accepted.groupBy("object_id").agg(F.expr("max(requested_at) AS last_success"))
     return lookup_join(quarantined, last_successes, "object_id").selectExpr(

@@ -54,8 +54,8 @@ def fetch_missing(
     batches = needed if resuming else max(needed, 1)
     for batch in range(batches):
         answers = source.answer(pending.where(f"pmod(xxhash64(object_id), {batches}) = {batch}"))
-        judged = answers.selectExpr("object_id", f"{_OUTCOME} AS outcome", "status_code", "body")
-        warehouse.append(OUTCOMES, judged.selectExpr("* EXCEPT (body)", "IF(outcome = 'fetched', body, NULL) AS body"))
+        tested = answers.selectExpr("object_id", f"{_OUTCOME} AS outcome", "status_code", "body")
+        warehouse.append(OUTCOMES, tested.selectExpr("* EXCEPT (body)", "IF(outcome = 'fetched', body, NULL) AS body"))
         log.info("Stored the outcomes of batch %d of %d", batch + 1, batches)
     outcomes = warehouse.read(OUTCOMES)
     warehouse.replace(FAILURES, outcomes.where("outcome <> 'fetched'").drop("body"))

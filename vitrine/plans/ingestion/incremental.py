@@ -13,7 +13,7 @@ from vitrine.operators.dedupe import latest
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.values import single_value
 from vitrine.plans.ingestion.load import OBJECTS
-from vitrine.sources.responses import object_rows, with_edit_time
+from vitrine.sources.responses import object_rows, requested_since, with_edit_time
 from vitrine.sources.tables import read_table
 from vitrine.sources.warehouse import Warehouse
 
@@ -22,25 +22,36 @@ CHANGES = "object_changes"
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
-def upsert_objects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def upsert_objects(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, since: dt.datetime | None = None
+) -> DataFrame:
     """Merge newer edits from the response log into the objects table, and show each row's ``action``.
 
     The table starts as a copy of raw_objects if the warehouse has none. An object whose newest edit in
     the log is later than all its stored ones is "updated", an unknown one "inserted"; other rows are "kept".
+    With ``since``, the responses requested earlier aren't read. Reading one twice does no harm.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     if not warehouse.exists(OBJECTS):
         warehouse.replace(OBJECTS, read_table(spark, data_dir, "raw_objects"))
-    stored = warehouse.read(OBJECTS)
-    changes = warehouse.replace(CHANGES, newer_objects(stored, read_table(spark, data_dir, "object_responses")))
+    responses = requested_since(read_table(spark, data_dir, "object_responses"), since)
+    changes = warehouse.replace(CHANGES, newer_objects(warehouse.read(OBJECTS), responses))
     actions = changes.select("objectid", "action")
-    untouched = lookup_join(stored, actions, "objectid", "left_anti")
-    merged = warehouse.replace(OBJECTS, untouched.unionByName(changes.drop("action")))
+    merged = replace_keys(warehouse, OBJECTS, changes.select("objectid"), changes.drop("action"))
     return lookup_join(merged, actions, "objectid").selectExpr(
         "objectid", "coalesce(action, 'kept') AS action", "title", "department", "gallerynumber", "metadatadate"
     )
 
 
+def replace_keys(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Swap a table's rows for ``rows`` wherever their key is among the distinct ``keys``, and return the table."""
+    stored = warehouse.read(table)
+    if keys.isEmpty():
+        return stored
+    untouched = lookup_join(stored, keys, keys.columns[0], "left_anti")
+    return warehouse.replace(table, untouched.unionByName(rows).select(stored.columns))
+
+
 def newer_objects(objects: DataFrame, responses: DataFrame) -> DataFrame:
     """The objects of which ``responses`` know a later edit than ``objects`` does, as rows with an ``action``."""
     candidates = with_edit_time(responses).select("object_id", "edited_at", "response_id", "body")

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH tested AS (
     SELECT
         *,
         CASE
@@ -16,8 +16,8 @@ SELECT
     status_code,
     reason,
     EXISTS (
-        SELECT 1 FROM judged AS later
+        SELECT 1 FROM tested AS later
         WHERE later.object_id = failed.object_id AND later.reason IS NULL AND later.requested_at > failed.requested_at
     ) AS recovered
-FROM judged AS failed
+FROM tested AS failed
 WHERE reason IS NOT NULL

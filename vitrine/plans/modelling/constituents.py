@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import json_sql
-from vitrine.functions.expressions import literal
 from vitrine.operators.components import least_connected
 from vitrine.operators.dedupe import latest
 from vitrine.operators.joins import lookup_join
+from vitrine.plans.ingestion.incremental import replace_keys
 from vitrine.session import materialize
-from vitrine.sources.responses import REQUEST_ORDER, usable_with_list
+from vitrine.sources.responses import REQUEST_ORDER, requested_since, usable_with_list
 from vitrine.sources.tables import read_table
 from vitrine.sources.warehouse import Warehouse
 
@@ -37,12 +37,11 @@ def refresh_changed_constituents(
         loaded = read_table(spark, data_dir, "raw_objects").where("objectid IS NOT NULL")
         lists = loaded.selectExpr("objectid AS object_id", f"{_CREDITS} AS elements")
         warehouse.replace(CURRENT_CONSTITUENTS, _credit_rows(lists, "stored"))
-    stored = warehouse.read(CURRENT_CONSTITUENTS)
-    recent = read_table(spark, data_dir, "object_responses").where(F.col("requested_at") >= literal(since))
+    recent = requested_since(read_table(spark, data_dir, "object_responses"), since)
     candidates = usable_with_list(recent, "constituents", _CREDIT).select("object_id", *REQUEST_ORDER, "elements")
     refetched = materialize(latest(candidates, ["object_id"], REQUEST_ORDER).select("object_id", "elements"))
-    untouched = lookup_join(stored, refetched.select("object_id"), "object_id", "left_anti")
-    return warehouse.replace(CURRENT_CONSTITUENTS, untouched.union(_credit_rows(refetched, "refreshed")))
+    refreshed = _credit_rows(refetched, "refreshed")
+    return replace_keys(warehouse, CURRENT_CONSTITUENTS, refetched.select("object_id"), refreshed)
 
 
 def constituent_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ def validated_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Publish the sound objects and quarantine the rest, and show where each row went and why."""
     warehouse = warehouse or Warehouse.scratch(spark)
     objects = read_table(spark, data_dir, "raw_objects")
-    judged = with_broken_rules(objects, read_table(spark, data_dir, "raw_departments"))
+    tested = with_broken_rules(objects, read_table(spark, data_dir, "raw_departments"))
     published, quarantined = warehouse.replace_routed(
-        judged.selectExpr("*", f"IF(broken_rules = '', '{PUBLISHED}', '{QUARANTINED}') AS destination"),
+        tested.selectExpr("*", f"IF(broken_rules = '', '{PUBLISHED}', '{QUARANTINED}') AS destination"),
         "destination",
-        {PUBLISHED: objects.columns, QUARANTINED: judged.columns},
+        {PUBLISHED: objects.columns, QUARANTINED: tested.columns},
     )
     passed = published.selectExpr("objectid", "accessionnumber", "'published' AS destination", "'' AS broken_rules")
     return passed.union(quarantined.selectExpr("objectid", "accessionnumber", "'quarantined'", "broken_rules"))

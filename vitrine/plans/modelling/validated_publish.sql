@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH tested AS (
     SELECT
         *,
         concat_ws(
@@ -19,4 +19,4 @@ SELECT
     accessionnumber,
     CASE broken_rules WHEN '' THEN 'published' ELSE 'quarantined' END AS destination,
     broken_rules
-FROM judged
+FROM tested

@@ -8,7 +8,7 @@ WITH a AS (
     SELECT prod_rows - raw_rows AS excess
     FROM (SELECT department, count(*) AS raw_rows FROM raw_objects GROUP BY department)
     JOIN (SELECT department, count(*) AS prod_rows FROM prod_objects GROUP BY department) USING (department)
-), judged (check_name, failures, errs, warns) AS (
+), tested (check_name, failures, errs, warns) AS (
     SELECT 'equality', x + y + abs(x - y) AS n, n > 1000, n > 0 FROM differences
     UNION ALL
     SELECT 'equal_rowcount', coalesce(sum(abs(excess)), 0) AS n, false, n <> 0 FROM departments
@@ -23,4 +23,4 @@ SELECT
     check_name,
     CAST(failures AS BIGINT) AS failures,
     CASE WHEN errs THEN 'error' WHEN warns THEN 'warn' ELSE 'pass' END AS status
-FROM judged
+FROM tested

@@ -14,6 +14,7 @@ from vitrine.functions import periods
 from vitrine.functions.expressions import literal
 from vitrine.operators.union import union_all, union_labelled
 from vitrine.plans.reports.traffic import PLATFORMS
+from vitrine.session import materialize
 from vitrine.sources.tables import read_table
 
 FEED_START = dt.date(2023, 1, 1)
@@ -76,9 +77,10 @@ def check_data_in_every_period(spark: SparkSession, data_dir: str, today: dt.dat
     hits = read_table(spark, data_dir, "page_hits").where(hit_at < periods.to_time(F.lit(today)))
     start, end = KIOSK_AUDIT
     kiosk_hits = hits.where("platform = 'kiosk'").where(hit_at.between(literal(start), literal(end)))
+    hit_days = materialize(hits.selectExpr("DATE(hit_at) AS hit_day").distinct())
     holes = {
-        "day": timeliness.empty_periods(hits, "hit_at"),
-        "three_days": timeliness.empty_periods(hits, "hit_at", every=3, start=FEED_START, end=today),
+        "day": timeliness.empty_periods(hit_days, "hit_day"),
+        "three_days": timeliness.empty_periods(hit_days, "hit_day", every=3, start=FEED_START, end=today),
         "kiosk_hour": timeliness.empty_periods(
             kiosk_hits, "hit_at", "hour", start=start, end=end, report_if="hour(period_start) BETWEEN 9 AND 17"
         ),

@@ -13,10 +13,13 @@ RECORD = "record"
 
 _MALFORMED = "_malformed"
 
+# A quote is escaped by doubling it, and no other character is special.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Spark's line-end detection would rewrite line breaks inside quoted fields, and goes by the first line
 # of a file alone. So records end at LF, and the CR of a CRLF is taken off the last field afterwards.
-_DIALECT = {"multiLine": True, "lineSep": "\n", "escape": '"', "encoding": "UTF-8"}
-_VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {**_QUOTING, "multiLine": True, "lineSep": "\n", "encoding": "UTF-8"}
+_VERBATIM = {**_QUOTING, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # A record ends at the first line break outside quotes. It is sound if every quoted field ends with its quote.
 _QUOTED = r'"(?:[^"]++|"")*+"'

@@ -5,11 +5,14 @@ A response is *usable* if its status is 200 and its body is one complete JSON ob
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.functions import json_sql
+from vitrine.functions.expressions import literal
 from vitrine.functions.periods import parse_utc_time
 from vitrine.operators.dedupe import latest
 from vitrine.sources.schemas import NESTED_KEYS, OBJECT_TYPES
@@ -28,6 +31,11 @@ REJECTION_REASON = f"""
     END"""
 
 
+def requested_since(responses: DataFrame, since: dt.datetime | None) -> DataFrame:
+    """Keep the responses requested at or after ``since``, or all if it is None."""
+    return responses if since is None else responses.where(F.col("requested_at") >= literal(since))
+
+
 def usable(responses: DataFrame, **fields: str) -> DataFrame:
     """Keep the usable responses and add ``column=key`` fields of their bodies as text, parsing each body once."""
     parsed = _with_record(responses, dict.fromkeys(fields.values(), "STRING"))
