@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, assert_rows, stopped_before_commit
 from vitrine.jobs import result_sql
 from vitrine.plans.ingestion import audit, incremental, load
 from vitrine.plans.modelling import build, constituents, publish
+from vitrine.plans.modelling.models import Model
 from vitrine.plans.quality.crawler import check_listing_order
 from vitrine.plans.reports import traffic
 from vitrine.sources.tables import read_table
@@ -92,6 +93,19 @@ def test_targets_are_kept_apart_and_a_rebuild_replaces_the_models(spark, odd_dat
     assert_rows(spark.table(model("prod", "starter_view")), [(1,)])
 
 
+def test_rebuilding_one_model_keeps_the_test_results_of_the_others(spark, odd_data, warehouse, caplog):
+    build.build_and_test_models(spark, odd_data, warehouse)
+    build.departments_base(spark, odd_data, warehouse)
+    assert_matches_sql(warehouse.read("dev_test_results"), odd_data, result_sql(build.build_and_test_models))
+    assert "departments_base fails the test unique" in caplog.text
+
+
+def test_own_models_can_build_on_each_other_and_need_no_key(spark, warehouse):
+    own = [Model("ids", "SELECT id FROM range(3)", as_table=True), Model("total", "SELECT sum(id) AS n FROM {ids}")]
+    assert build.build_models(warehouse, {}, selected=own).isEmpty()
+    assert_rows(spark.table(f"{build.target_schema(warehouse, 'dev')}.total"), [(3,)])
+
+
 @pytest.mark.parametrize("options", [{"target": "staging"}, {"as_tables": ["absent"]}])
 def test_an_unknown_target_or_model_is_refused(spark, tiny_data, options):
     with pytest.raises(ValueError):

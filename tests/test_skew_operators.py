@@ -44,6 +44,11 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert_rows(joins.lookup_join(rows, lookup, "k", how), rows.join(lookup, "k", how).collect())
 
 
+def test_hot_text_keys_still_match_the_numbers_they_spell(spark):
+    rows = spark.range(0, 80, numPartitions=8).selectExpr("IF(id < 0, NULL, '01') AS k")
+    assert joins.lookup_join(rows, spark.range(3).toDF("k"), "k", "inner").count() == 80
+
+
 @pytest.mark.parametrize("key", ["7L", "BIGINT(NULL)"])
 def test_exact_copies_of_a_hot_key_are_joined_in_several_tasks(spark, key):
     rows = spark.range(0, 8000, numPartitions=8).selectExpr(f"IF(id < 0, id, {key}) AS k")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests import odd_tables
@@ -30,6 +32,8 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, odd_data, warehouse,
     with stopped_before_commit(last_table):
         job(spark, str(tmp_path), warehouse)
     write_rows(folder / "third.parquet", source, rows[2::3])
+    # A file that is restored from an archive keeps its old time of change.
+    os.utime(folder / "third.parquet", (1e9, 1e9))
     result = job(spark, str(tmp_path), warehouse)
 
     assert_matches_sql(result, odd_data, result_sql(job))

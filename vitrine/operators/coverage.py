@@ -2,6 +2,7 @@
 
 A range join would produce one row per range and point. Instead, each range becomes a bit mask for
 every block of 63 points it touches. Masks are merged and counted first, and unpacked last.
+OR-ing the masks of one owner makes its overlapping ranges count once.
 """
 
 from __future__ import annotations

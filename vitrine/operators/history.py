@@ -1,4 +1,12 @@
-"""Turning repeated observations of a record into versions with validity ranges."""
+"""Turning repeated observations of a record into versions with validity ranges.
+
+A key's observations may lie in several slices of the order. Each slice numbers its own *runs* of equal
+values, and a small table of *seams* then joins the slices up. For one key::
+
+    observed:  A A B | B B | B C C
+    run:       1 1 2 | 0 0 | 0 1 1      run 0 continues the slice before
+    version:   1 1 2 | 2 2 | 2 3 3      the run, plus the versions opened in earlier slices
+"""
 
 from __future__ import annotations
 

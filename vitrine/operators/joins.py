@@ -34,11 +34,13 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int]
     ``hot`` comes from `hot_keys` or `heaviest_keys`. A key missing from it costs time, never rows.
     """
     require_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
-    if not hot:
+    key_type, lookup_key_type = (side.select(key).dtypes[0][1] for side in (rows, lookup))
+    # Many texts equal one number or date, as "1" and "01" do, so its lookup row can't tell whether it is hot.
+    if not hot or (key_type == "string" and lookup_key_type != "string"):
         return rows.join(lookup, key, how)
     salts = shuffle_partitions(rows.sparkSession)
     # A hash depends on the type, so the lookup's keys are hashed as those of the rows are.
-    is_hot = _fingerprint(F.col(key).try_cast(rows.select(key).dtypes[0][1])).isin(list(hot))
+    is_hot = _fingerprint(F.col(key).try_cast(key_type)).isin(list(hot))
     # The input partition is a salt that also separates exact copies, and that a retried task reproduces.
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)

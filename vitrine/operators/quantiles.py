@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,30 +21,16 @@ def exact_quantiles(
     per slice of the order, and only the slices that hold a wanted position are ever sorted.
     """
     _validate(quantiles)
-    group = F.struct(*group_by) if group_by else F.lit(0)
-    values = df.select(group.alias("_group"), to_column(column).cast("double").alias("value"))
-    sort_key = f"(_group, value) AS {SORT_KEY}"
-    counted = values.groupBy("_group", "value").agg(F.expr("count(value) AS n")).selectExpr("*", sort_key)
-    sliced = with_slice(counted, sample_from=values.selectExpr(sort_key)).select("_group", SLICE, "value", "n")
-
     positions = {name: f"({float(q)!r}D * (value_count - 1))" for name, q in quantiles.items()}
-    holds_any = " OR ".join(f"(ceil({at}) >= start AND floor({at}) < start + n)" for at in positions.values())
-    wanted_slices = (
-        sliced.groupBy("_group", SLICE)
-        .agg(F.expr("sum(n) AS n"))
-        .selectExpr(
-            "*",
-            f"sum(n) OVER (PARTITION BY _group ORDER BY {SLICE} ROWS UNBOUNDED PRECEDING) - n AS start",
-            "sum(n) OVER (PARTITION BY _group) AS value_count",
-        )
-        .where(f"value_count = 0 OR {holds_any}")
-        .drop("n")
+    counts = _sliced_value_counts(df, column, group_by)
+    within_slice = f"PARTITION BY _group, {SLICE} ORDER BY _value ROWS UNBOUNDED PRECEDING"
+    ranked = counts.join(_slices_holding(counts, positions.values()), ["_group", SLICE]).selectExpr(
+        *(["_group.*"] if group_by else []),
+        "_value",
+        "value_count",
+        f"values_before + sum(n) OVER ({within_slice}) AS _values_through",
     )
-    within_slice = f"PARTITION BY _group, {SLICE} ORDER BY value ROWS UNBOUNDED PRECEDING"
-    placed = sliced.join(wanted_slices, ["_group", SLICE]).selectExpr(
-        *(["_group.*"] if group_by else []), "value", "value_count", f"start + sum(n) OVER ({within_slice}) AS through"
-    )
-    return placed.groupBy(*group_by).agg(
+    return ranked.groupBy(*group_by).agg(
         F.expr("coalesce(max(value_count), 0) AS value_count"),
         *(F.expr(f"{_interpolated(at)} AS {quote_name(name)}") for name, at in positions.items()),
     )
@@ -64,9 +50,35 @@ def approximate_quantiles(
     return sketched.selectExpr("* EXCEPT (_estimates)", *estimates)
 
 
+def _sliced_value_counts(df: DataFrame, column: Expr, group_by: Sequence[str]) -> DataFrame:
+    """How often, ``n``, each ``_group`` has each ``_value``, and the slice of the order in which that lies."""
+    group = F.struct(*group_by) if group_by else F.lit(0)
+    values = df.select(group.alias("_group"), to_column(column).cast("double").alias("_value"))
+    sort_key = f"(_group, _value) AS {SORT_KEY}"
+    counted = values.groupBy("_group", "_value").agg(F.expr("count(_value) AS n")).selectExpr("*", sort_key)
+    return with_slice(counted, sample_from=values.selectExpr(sort_key)).select("_group", SLICE, "_value", "n")
+
+
+def _slices_holding(counts: DataFrame, positions: Iterable[str]) -> DataFrame:
+    """Each group's slices with a value next to one of the ``positions``, or all of a group without values.
+
+    They come with the group's ``value_count`` and the number of its ``values_before`` the slice.
+    """
+    so_far = f"PARTITION BY _group ORDER BY {SLICE} ROWS UNBOUNDED PRECEDING"
+    holds = [f"(ceil({at}) >= values_before AND floor({at}) < values_before + n)" for at in positions]
+    return (
+        counts.groupBy("_group", SLICE)
+        .agg(F.expr("sum(n) AS n"))
+        .selectExpr("*", f"sum(n) OVER ({so_far}) - n AS values_before")
+        .selectExpr("*", "sum(n) OVER (PARTITION BY _group) AS value_count")
+        .where(" OR ".join(["value_count = 0", *holds]))
+        .drop("n")
+    )
+
+
 def _interpolated(position: str) -> str:
     """The value at a position is the least one with more than that many values up to and including it."""
-    below, above = (f"min(IF(through > {rounded}({position}), value, NULL))" for rounded in ("floor", "ceil"))
+    below, above = (f"min(IF(_values_through > {whole}({position}), _value, NULL))" for whole in ("floor", "ceil"))
     return f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} % 1))"
 
 

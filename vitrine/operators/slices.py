@@ -18,9 +18,11 @@ IS_CUT = "_is_cut"
 
 MIN_ROWS_PER_SLICE = 5000
 
-# Slices vary in size, so a task gets several. The cut points go to every task, so their number is limited.
+# Slices are hashed to tasks, which evens out only if each gets several. The cut points go to every task,
+# so their number is limited.
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 30_000
+_SAMPLES_PER_SLICE = 8
 
 
 def with_slice(df: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
@@ -44,7 +46,12 @@ def with_slice(df: DataFrame, sample_from: DataFrame | None = None) -> DataFrame
     return sliced.withColumn(IS_CUT, F.get(cuts, below).eqNullSafe(key))
 
 
-def _cut_points(keys: DataFrame, one_in: int, most: int) -> Column:
-    """A sorted array of at most ``most`` distinct keys, picked by hash so that a retry picks the same."""
-    picked = keys.where(F.pmod(F.xxhash64(SORT_KEY), one_in) == 0)
-    return picked.selectExpr(f"slice(sort_array(collect_set({SORT_KEY})), 1, {most})").scalar()
+def _cut_points(keys: DataFrame, spacing: int, most: int) -> Column:
+    """A sorted array of at most ``most`` distinct keys that lie about ``spacing`` keys apart.
+
+    They are every few of a larger sample, which is picked by hash so that a retry picks the same.
+    """
+    every = min(_SAMPLES_PER_SLICE, spacing)
+    sample = keys.where(F.pmod(F.xxhash64(SORT_KEY), spacing // every) == 0)
+    spaced = f"filter(sort_array(collect_set({SORT_KEY})), (key, place) -> (place + 1) % {every} = 0)"
+    return sample.selectExpr(f"slice({spaced}, 1, {most})").scalar()

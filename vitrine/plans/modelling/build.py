@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.checks.value_sets import key_summary
 from vitrine.functions.expressions import require_choice
-from vitrine.operators.union import union_labelled
+from vitrine.operators.union import union_all, union_labelled
+from vitrine.operators.values import literal_rows
 from vitrine.plans.ingestion.load import DEPARTMENTS, OBJECTS, ingest_departments, ingest_objects
 from vitrine.plans.modelling import models
 from vitrine.plans.modelling.models import MODELS, Model
@@ -24,6 +27,10 @@ TARGETS = ("dev", "prod")
 # The two tables that the models read, and the input tables that have their layout.
 _RAW_TABLES = {OBJECTS: "raw_objects", DEPARTMENTS: "raw_departments"}
 
+_RESULT_COLUMNS = "test_name STRING, failures BIGINT, status STRING, model_rows BIGINT"
+
+log = logging.getLogger(__name__)
+
 
 def build_and_test_models(
     spark: SparkSession,
@@ -109,8 +116,8 @@ def build_models(
             published[model.name] = catalog.publish_table(spark, schema, model.name, warehouse.location(table), columns)
         else:
             published[model.name] = catalog.publish_view(spark, schema, model.name, query)
-    results = {model.name: _key_tests(spark.table(published[model.name]), model.key) for model in selected if model.key}
-    return warehouse.replace(f"{target}_test_results", union_labelled(results, "model_name"))
+    results = {model.name: _key_tests(spark.table(published[model.name]), model.key) for model in selected}
+    return _store_results(warehouse, f"{target}_test_results", results)
 
 
 def target_schema(warehouse: Warehouse, target: str) -> str:
@@ -134,7 +141,19 @@ def _rebuild(model: Model, data_dir: str, warehouse: Warehouse, target: str) ->
     return warehouse.spark.table(f"{target_schema(warehouse, target)}.{model.name}")
 
 
-def _key_tests(model: DataFrame, key: str) -> DataFrame:
+def _store_results(warehouse: Warehouse, table: str, results: Mapping[str, DataFrame]) -> DataFrame:
+    """Store the rebuilt models' test results beside those of the other models, log the failures and return them."""
+    is_rebuilt = F.col("model_name").isin(list(results))
+    others = [warehouse.read(table).where(~is_rebuilt)] if warehouse.exists(table) else []
+    stored = warehouse.replace(table, union_all([union_labelled(results, "model_name"), *others])).where(is_rebuilt)
+    for failed in stored.where("status = 'fail'").collect():
+        log.warning("%s fails the test %s with %d failures", failed.model_name, failed.test_name, failed.failures)
+    return stored
+
+
+def _key_tests(model: DataFrame, key: str | None) -> DataFrame:
+    if key is None:
+        return literal_rows(model.sparkSession, [], _RESULT_COLUMNS)
     tests = "stack(2, 'unique', repeated_keys, 'not_null', null_keys) AS (test_name, failures)"
     return (
         key_summary(model, key)

@@ -1,3 +1,4 @@
+-- The loaded columns and their names in the model, in the model's order.
 SELECT DISTINCT
     objectid AS object_id,
     ishighlight AS is_highlight,

@@ -1,3 +1,4 @@
+-- The 36 columns of the calendar table, in its order.
 WITH days AS (
     SELECT CAST(unnest(range(earliest, latest, INTERVAL 1 DAY)) AS DATE) AS today
     FROM (SELECT min(valid_from) AS earliest, max(valid_from) AS latest FROM gallery_placements)

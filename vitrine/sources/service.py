@@ -112,5 +112,6 @@ class RecordedService:
     def answer(self, ids: DataFrame) -> DataFrame:
         """Look each object up in the log."""
         log = self.responses.select("object_id", *REQUEST_ORDER, "status_code", "body")
-        first_answers = earliest(log, ["object_id"], REQUEST_ORDER)
+        # Bodies are many times larger than their files suggest, so Spark must not choose to broadcast them.
+        first_answers = earliest(log, ["object_id"], REQUEST_ORDER).hint("merge")
         return ids.join(first_answers, "object_id", "left").select("object_id", "status_code", "body")

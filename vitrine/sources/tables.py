@@ -40,4 +40,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     path = table_path(data_dir, name)
     # A file stream insists on a folder unless its path is a pattern, and a table may be a single file.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    # By default Spark skips a file that was last changed over a week before the newest one it has read.
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)

@@ -128,7 +128,11 @@ class Warehouse:
         return [manifest.getPath().getParent().getName() for manifest in firsts]
 
     def unused_folders(self) -> list[str]:
-        """Folders that no table uses any more. They can be deleted once no job is running or reading."""
+        """Folders that no table uses any more.
+
+        They can be deleted once no job is running and the models of every target were rebuilt: a published
+        model keeps reading the load that it was built and tested on.
+        """
         used = {folder.split("/")[1] for table in self.tables() for folder in self._existing(table).folders}
         written = self._files.globStatus(self._hadoop_path(f"{self.root}/{_DATA}/*")) or []
         return [entry.getPath().toString() for entry in written if entry.getPath().getName() not in used]
