@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from vitrine import cli
 from vitrine.jobs import all_jobs
+from vitrine.sources.service import LiveService
 from vitrine.sources.warehouse import Warehouse
 
 
@@ -49,3 +52,12 @@ def test_wrong_arguments_end_with_status_two(tiny_data, arguments):
 @pytest.mark.parametrize(("condition", "status"), [("sample_no = 1", 1), ("sample_no = 0", 0)])
 def test_a_run_fails_on_the_condition_given(tiny_data, condition, status):
     assert cli.main(["run", "sample_object_ids", "--data-dir", tiny_data, "--fail-if", condition]) == status
+
+
+def test_a_crawl_loads_both_tables(spark, tmp_path, monkeypatch):
+    # These answers of the service are made up for the test.
+    bodies = {"objects": '{"objectIDs": [3]}', "departments": '{"departments": [{}]}', "3": '{"objectID": 3}'}
+    offline = partial(LiveService, tasks=1, get=lambda url: (200, bodies[url.rpartition("/")[2]]))
+    monkeypatch.setattr(cli, "LiveService", offline)
+    assert cli.main(["crawl", "https://api.collection.example", "--warehouse", str(tmp_path)]) == 0
+    assert Warehouse(spark, str(tmp_path)).tables() == ["departments", "objects"]

@@ -30,6 +30,11 @@ def test_thresholds_and_severity_decide_the_status(spark):
     assert rows_of(overall_verdict(run_suite(spark.range(10), []))) == [("passed", 0, 0, 0)]
 
 
+def test_a_fraction_of_a_failure_is_still_a_failure(spark):
+    check = Check("slight", rows.between("id", min_value=1), failures="count(*) / 10")
+    assert_rows(run_suite(spark.range(5), [check]), [("slight", 1, "error")])
+
+
 def test_row_checks_share_one_scan_and_so_do_like_group_checks(spark, tiny_data):
     on_rows = [Check(f"row{n}", rows.between("dwell_seconds", n), where=f"hit_id > {n}") for n in range(5)]
     on_groups = [Check(f"group{n}", groups.max_between("total_bytes", n), ["platform"]) for n in range(5)]

@@ -51,11 +51,12 @@ def fetch_missing(
     resuming = warehouse.exists(OUTCOMES)
     pending = materialize(ids.join(warehouse.read(OUTCOMES), "object_id", "left_anti") if resuming else ids)
     needed = min(math.ceil(pending.count() / batch_size), max_batches)
+    # Even a first run without ids must create the table.
     batches = needed if resuming else max(needed, 1)
     for batch in range(batches):
         answers = source.answer(pending.where(f"pmod(xxhash64(object_id), {batches}) = {batch}"))
-        tested = answers.selectExpr("object_id", f"{_OUTCOME} AS outcome", "status_code", "body")
-        warehouse.append(OUTCOMES, tested.selectExpr("* EXCEPT (body)", "IF(outcome = 'fetched', body, NULL) AS body"))
+        rated = answers.selectExpr("object_id", f"{_OUTCOME} AS outcome", "status_code", "body")
+        warehouse.append(OUTCOMES, rated.selectExpr("* EXCEPT (body)", "IF(outcome = 'fetched', body, NULL) AS body"))
         log.info("Stored the outcomes of batch %d of %d", batch + 1, batches)
     outcomes = warehouse.read(OUTCOMES)
     warehouse.replace(FAILURES, outcomes.where("outcome <> 'fetched'").drop("body"))

@@ -38,9 +38,15 @@ def build_and_test_models(
     warehouse: Warehouse | None = None,
     target: str = "dev",
     as_tables: Collection[str] = (),
+    from_warehouse: bool = False,
 ) -> DataFrame:
-    """Build all models from raw_objects and raw_departments, and return the results of their key tests."""
-    return build_models(warehouse or Warehouse.scratch(spark), _raw_sources(data_dir), target, as_tables)
+    """Build all models from raw_objects and raw_departments, and return the results of their key tests.
+
+    With ``from_warehouse``, they are built on the tables that a load, crawl or upsert stored instead.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    sources = loaded_sources(warehouse) if from_warehouse else _raw_sources(data_dir)
+    return build_models(warehouse, sources, target, as_tables)
 
 
 def responses_to_tested_models(
