@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, write_tables
 from vitrine.jobs import result_sql
 from vitrine.plans.ingestion.load import full_refresh_load
 from vitrine.plans.modelling import build
@@ -29,6 +29,12 @@ def test_models_can_be_built_on_what_an_earlier_load_stored(spark, odd_data, emp
     assert_matches_sql(results, odd_data, result_sql(build.responses_to_tested_models))
 
 
+def test_a_rebuild_sees_source_files_that_changed_in_place(spark, warehouse, tmp_path):
+    for count in (1, 40):
+        data_dir = write_tables(tmp_path, raw_departments=[{"departmentid": number} for number in range(count)])
+        assert build.departments_base(spark, data_dir, warehouse).count() == count
+
+
 def test_targets_are_kept_apart_and_a_rebuild_replaces_the_models(spark, odd_data, tiny_data, warehouse):
     def model(target, name):
         return f"{build.target_schema(warehouse, target)}.{name}"

@@ -11,16 +11,25 @@ from tests.support import assert_matches_sql, assert_rows, stopped_before_commit
 from vitrine.jobs import result_sql
 from vitrine.streaming import hits, responses, sinks
 
+# Each job, the table it reads, and the last table it writes in a batch.
+STREAMS = [
+    (hits.stream_daily_hits, "page_hits", hits.DAILY_HITS),
+    (responses.stream_measurements, "object_responses", responses.MEASUREMENTS),
+    (responses.stream_object_upserts, "object_responses", responses.OBJECT_STATES),
+    (responses.stream_response_checks, "object_responses", responses.DAILY_VERDICTS),
+]
 
-@pytest.mark.parametrize(
-    ("job", "source", "last_table"),
-    [
-        (hits.stream_daily_hits, "page_hits", hits.DAILY_HITS),
-        (responses.stream_measurements, "object_responses", responses.MEASUREMENTS),
-        (responses.stream_object_upserts, "object_responses", responses.OBJECT_STATES),
-        (responses.stream_response_checks, "object_responses", responses.DAILY_VERDICTS),
-    ],
-)
+
+@pytest.mark.parametrize(("job", "source", "last_table"), STREAMS)
+def test_a_backlog_is_worked_off_batch_by_batch(spark, odd_data, warehouse, tmp_path, job, source, last_table):
+    rows = odd_tables.build()[source]
+    for part in range(4):
+        write_rows(tmp_path / f"{source}.parquet" / f"{part}.parquet", source, rows[part::4])
+    assert_matches_sql(job(spark, str(tmp_path), warehouse, batch_bytes=1), odd_data, result_sql(job))
+    assert warehouse.snapshot(last_table).batch == 3
+
+
+@pytest.mark.parametrize(("job", "source", "last_table"), STREAMS)
 def test_shuffled_batches_and_a_stop_change_nothing(spark, odd_data, warehouse, tmp_path, job, source, last_table):
     rows, folder = odd_tables.build()[source], tmp_path / f"{source}.parquet"
     folder.mkdir()

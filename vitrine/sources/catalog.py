@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.functions.expressions import quote_name, quote_text
+from vitrine.sources import locations
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
@@ -19,7 +20,10 @@ def publish_table(spark: SparkSession, schema: str, name: str, location: str, co
 
     If the table exists with the same columns, its readers switch to the new files in one step.
     """
-    table, location = _full_name(schema, name), _existing_uri(spark, location)
+    # The catalog would show a missing folder as an empty table, and look for a relative one in the schema's own.
+    if not locations.exists(spark, location):
+        raise FileNotFoundError(location)
+    table, location = _full_name(schema, name), locations.full_uri(spark, location)
     kind = _kind(spark, table)
     if kind == "EXTERNAL" and spark.table(table).schema.simpleString() == columns.simpleString():
         spark.sql(f"ALTER TABLE {table} SET LOCATION {quote_text(location)}")
@@ -59,15 +63,6 @@ def tables_by_prefix(spark: SparkSession, schema_pattern: str, prefix: str, excl
     return tables_by_pattern(spark, schema_pattern, f"{prefix}%", exclude)
 
 
-def _existing_uri(spark: SparkSession, location: str) -> str:
-    """The catalog looks for a relative path in the schema's folder, and shows a missing one as an empty table."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(path):
-        raise FileNotFoundError(location)
-    return files.makeQualified(path).toString()
-
-
 def _full_name(schema: str, name: str) -> str:
     return f"{quote_name(schema)}.{quote_name(name)}"
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitrine.session import allow_repeated_json_keys
+from vitrine.sources import locations
 from vitrine.sources.schemas import TABLE_SCHEMAS
 
-BYTES_PER_BATCH = 256 * 1024**3
+BATCH_BYTES = 256 * 1024**3
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,9 +18,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared columns."""
+    """Read a table with just its declared columns."""
     allow_repeated_json_keys(spark)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _declared_only(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)), name)
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,12 +36,18 @@ def read_distinct_hits(spark: SparkSession, data_dir: str, *columns: str) -> Dat
     return read_table(spark, data_dir, "page_hits").select("hit_id", *columns).distinct()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """Read a table as a stream of its files, in batches of about ``bytes_per_batch``."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read a table as a stream of its files, in batches of about ``batch_bytes``."""
     allow_repeated_json_keys(spark)
     path = table_path(data_dir, name)
-    # A file stream insists on a folder unless its path is a pattern, and a table may be a single file.
-    pattern = f"{path[:-1]}[{path[-1]}]"
+    if locations.is_file(spark, path):
+        # A file stream insists on a folder unless its path is a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
     # By default Spark skips a file that was last changed over a week before the newest one it has read.
-    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-    return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return _declared_only(reader.schema(TABLE_SCHEMAS[name]).parquet(path), name)
+
+
+def _declared_only(df: DataFrame, name: str) -> DataFrame:
+    """Leave out the columns that Spark adds for partition folders, such as the day on which files landed."""
+    return df.to(StructType.fromDDL(TABLE_SCHEMAS[name]))

@@ -13,11 +13,13 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitrine.session import scratch_folder, temporary_settings
+from vitrine.sources import locations
 
 NO_BATCH = -1
 
@@ -41,10 +43,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, name: str = "collection") -> None:
         self.spark = spark
         self.name = name
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        location = self._hadoop_path(str(root))
-        self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root = self._files.makeQualified(location).toString()
+        self.root = locations.full_uri(spark, root)
+        self._files = locations.file_system(spark, root)
+        self._hadoop_path = partial(locations.hadoop_path, spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions import periods
-from vitrine.sources.tables import stream_table
+from vitrine.sources.tables import BATCH_BYTES, stream_table
 from vitrine.sources.warehouse import Warehouse
 from vitrine.streaming import sinks
 
@@ -15,7 +15,9 @@ DAILY_HITS = "daily_hits"
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-def stream_daily_hits(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_daily_hits(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep daily hits and bytes per platform, counting each hit once and those over a day late also apart.
 
     A hit received before it happened has a wrong clock and is left out. There is no watermark: a late hit
@@ -23,7 +25,7 @@ def stream_daily_hits(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     deliveries = (
-        stream_table(spark, data_dir, "page_hits")
+        stream_table(spark, data_dir, "page_hits", batch_bytes)
         .withColumn("received_at", periods.from_epoch("received_ms", "milliseconds"))
         .where("received_at >= hit_at")
         .selectExpr(

@@ -9,7 +9,7 @@ from vitrine.checks import rows
 from vitrine.functions import json_sql
 from vitrine.plans.modelling import nested
 from vitrine.sources.responses import REQUEST_ORDER, usable_with_list
-from vitrine.sources.tables import stream_table
+from vitrine.sources.tables import BATCH_BYTES, stream_table
 from vitrine.sources.warehouse import Warehouse
 from vitrine.streaming import sinks
 
@@ -25,7 +25,9 @@ _DAILY_STATUS = """
 """
 
 
-def stream_object_upserts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_object_upserts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each object as its latest usable response describes it, unless a later 404 withdrew it.
 
     Withdrawals stay in the stored table, so that an older response that arrives late can't undo them.
@@ -35,7 +37,7 @@ def stream_object_upserts(spark: SparkSession, data_dir: str, warehouse: Warehou
     # A withdrawal counts as a null record.
     verdicts = f"CASE status_code WHEN 200 THEN {records} WHEN 404 THEN array(NULL) END"
     states = (
-        stream_table(spark, data_dir, "object_responses")
+        stream_table(spark, data_dir, "object_responses", batch_bytes)
         .selectExpr("object_id", *REQUEST_ORDER, f"explode({verdicts}) AS record")
         .selectExpr(
             "* EXCEPT (record)",
@@ -54,12 +56,15 @@ def stream_object_upserts(spark: SparkSession, data_dir: str, warehouse: Warehou
     return current.where("NOT withdrawn").drop("requested_at", "withdrawn")
 
 
-def stream_measurements(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_measurements(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Append the depth, height and width of every measured element of each usable response to a table."""
     warehouse = warehouse or Warehouse.scratch(spark)
     measured = f"filter({nested.with_numeric_sizes('elements')}, element -> {nested.is_measured('element')})"
+    responses = stream_table(spark, data_dir, "object_responses", batch_bytes)
     elements = (
-        usable_with_list(stream_table(spark, data_dir, "object_responses"), "measurements", nested.SENT_ELEMENT)
+        usable_with_list(responses, "measurements", nested.SENT_ELEMENT)
         .selectExpr("response_id", "object_id", f"explode({measured}) AS element")
         .selectExpr("*", "element.elementName AS element_name", "element.elementDescription AS element_description")
     )
@@ -73,7 +78,9 @@ def stream_measurements(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return warehouse.read(MEASUREMENTS)
 
 
-def stream_response_checks(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_response_checks(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Check responses as they arrive, quarantine the failing ones and keep a verdict for each day.
 
     A day warns when over a tenth of its responses fail, and errs at over a fifth.
@@ -85,7 +92,7 @@ def stream_response_checks(spark: SparkSession, data_dir: str, warehouse: Wareho
         "slow": rows.between("elapsed_ms", max_value=SLOW_MS),
     }
     checked = (
-        stream_table(spark, data_dir, "object_responses")
+        stream_table(spark, data_dir, "object_responses", batch_bytes)
         .withColumns({name: check.violated.eqNullSafe(True) for name, check in checks.items()})
         .selectExpr("*", f"{' OR '.join(checks)} AS failing")
         .withColumn("body", F.expr("IF(failing, body, NULL)"))
