@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.expressions import Expr, quote_name, to_column
 from vitrine.operators.slices import SLICE, SORT_KEY, with_slice
+from vitrine.session import materialize
 
 
 def exact_quantiles(
@@ -22,7 +23,7 @@ def exact_quantiles(
     """
     _validate(quantiles)
     positions = {name: f"({float(q)!r}D * (value_count - 1))" for name, q in quantiles.items()}
-    counts = _sliced_value_counts(df, column, group_by)
+    counts = materialize(_sliced_value_counts(df, column, group_by))
     within_slice = f"PARTITION BY _group, {SLICE} ORDER BY _value ROWS UNBOUNDED PRECEDING"
     ranked = counts.join(_slices_holding(counts, positions.values()), ["_group", SLICE]).selectExpr(
         *(["_group.*"] if group_by else []),

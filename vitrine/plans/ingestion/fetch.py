@@ -18,6 +18,9 @@ from vitrine.sources.warehouse import Warehouse
 OUTCOMES = "fetch_outcomes"
 FAILURES = "fetch_failures"
 
+BATCH_SIZE = 100_000
+MAX_BATCHES = 1000
+
 _OUTCOME = f"""
     CASE
         WHEN status_code IS NULL THEN 'no_answer'
@@ -38,7 +41,11 @@ def resumable_object_fetch(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 
 def fetch_missing(
-    listing: DataFrame, source: AnswerSource, warehouse: Warehouse, batch_size: int = 100_000, max_batches: int = 1000
+    listing: DataFrame,
+    source: AnswerSource,
+    warehouse: Warehouse,
+    batch_size: int = BATCH_SIZE,
+    max_batches: int = MAX_BATCHES,
 ) -> DataFrame:
     """Ask ``source`` about each listed ``object_id`` that has no stored outcome yet, and return all outcomes.
 
@@ -63,9 +70,12 @@ def fetch_missing(
     return outcomes
 
 
-def fetch_bodies(listing: DataFrame, source: AnswerSource, warehouse: Warehouse) -> DataFrame:
+def fetch_bodies(
+    listing: DataFrame, source: AnswerSource, warehouse: Warehouse, max_batches: int = MAX_BATCHES
+) -> DataFrame:
     """`fetch_missing`, returning only the ``object_id`` and ``body`` of the objects that were fetched."""
-    return fetch_missing(listing, source, warehouse).where("outcome = 'fetched'").select("object_id", "body")
+    outcomes = fetch_missing(listing, source, warehouse, max_batches=max_batches)
+    return outcomes.where("outcome = 'fetched'").select("object_id", "body")
 
 
 def load_from_service(
