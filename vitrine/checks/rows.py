@@ -122,22 +122,22 @@ def not_matches(column: Expr, patterns: str | Sequence[str], match_on: str = "an
     return _combined(text, (~matches_regex(text, pattern, flags) for pattern in _listed(patterns)), match_on)
 
 
-def accepted_values(column: Expr, values: Sequence[Any]) -> RowCheck:
-    """The value is one of ``values``, or null."""
+def accepted_values(column: Expr, values: Sequence[Any], quote_values: bool | None = None) -> RowCheck:
+    """The value is one of ``values``, or null. `is_among` says how they are compared."""
     value = to_column(column)
-    return RowCheck(is_among(value, values), (value,))
+    return RowCheck(is_among(value, values, quote_values), (value,))
 
 
-def in_set(column: Expr, values: Sequence[Any]) -> RowCheck:
+def in_set(column: Expr, values: Sequence[Any], quote_values: bool | None = None) -> RowCheck:
     """The value is one of ``values``; null fails."""
     value = to_column(column)
-    return RowCheck(value.isNotNull() & is_among(value, values), (value,))
+    return RowCheck(value.isNotNull() & is_among(value, values, quote_values), (value,))
 
 
-def not_in_set(column: Expr, values: Sequence[Any]) -> RowCheck:
+def not_in_set(column: Expr, values: Sequence[Any], quote_values: bool | None = None) -> RowCheck:
     """The value is none of ``values``."""
     value = to_column(column)
-    return RowCheck(~is_among(value, values), (value,))
+    return RowCheck(~is_among(value, values, quote_values), (value,))
 
 
 def pair_greater(column_a: Expr, column_b: Expr, or_equal: bool = False) -> RowCheck:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.expressions import all_of, literal
 
+_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?")
+
 
 @dataclass(frozen=True, eq=False)
 class Rule:
@@ -37,13 +41,21 @@ def within(value: Column, min_value: Any = None, max_value: Any = None, strictly
     return all_of(sides)
 
 
-def is_among(value: Column, values: Sequence[Any]) -> Column:
-    """Whether ``value`` is one of the non-null ``values``; null if it is null itself."""
-    known = [item for item in values if item is not None]
-    plain = all(isinstance(item, (str, int, float)) for item in known)
+def is_among(value: Column, values: Sequence[Any], quote_values: bool | None = None) -> Column:
+    """Whether ``value`` is one of the non-null ``values``; null if it is null itself.
+
+    If either side is text, both are compared as text, so no value can fail to convert. ``quote_values`` first
+    makes all ``values`` text if it is true, and numbers if it is false.
+    """
+    known = [_as_number(item) if quote_values is False else item for item in values if item is not None]
     if not known:
         return F.when(value.isNotNull(), False)
-    return value.isin(known if plain else [literal(item) for item in known])
+    texts = [item if isinstance(item, str) else literal(item).cast("string") for item in known]
+    as_text = value.cast("string").isin(texts)
+    if quote_values or any(isinstance(item, str) for item in known):
+        return as_text
+    # The type is a constant, so Spark keeps only one of the two branches.
+    return F.when(F.typeof(value) == "string", as_text).otherwise(value.isin([literal(item) for item in known]))
 
 
 def outcomes(rules: Mapping[str, Rule], report: Sequence[str], report_as: str | None) -> Column:
@@ -63,3 +75,13 @@ def violations_of(df: DataFrame, all_outcomes: Column, keep: Sequence[str], repo
     """Unpack `outcomes` into one row per violated rule."""
     unpacked = df.select(*keep, F.inline(all_outcomes))
     return unpacked.where("_violated").select("check_name", *keep, *report)
+
+
+def _as_number(item: Any) -> int | float | Decimal:
+    """A number or its text as an integer where that is exact, else as a decimal or, beyond those, a double."""
+    if not _NUMBER.fullmatch(str(item)):
+        raise ValueError(f"{item!r} is no number")
+    number = Decimal(str(item))
+    if -(2**63) <= number < 2**63 and number == number.to_integral_value():
+        return int(number)
+    return number if abs(number) < 2**64 and -18 <= number.as_tuple().exponent <= 0 else float(number)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.checks.rows import is_considered
@@ -15,6 +16,18 @@ from vitrine.operators.reshape import unpivot
 from vitrine.operators.values import most_frequent
 
 
+@dataclass(frozen=True)
+class UniqueKey:
+    """`repeated_keys` as a check, which a suite runs in one scan with all others of its kind."""
+
+    columns: Sequence[str]
+    ignore_row_if: str | None = "all_values_are_missing"
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        """The keys that are repeated."""
+        return repeated_keys(df, self.columns, self.ignore_row_if)
+
+
 def repeated_keys(
     df: DataFrame, columns: Sequence[str], ignore_row_if: str | None = "all_values_are_missing"
 ) -> DataFrame:
@@ -27,6 +40,22 @@ def repeated_keys(
     return counts.where("n_records > 1")
 
 
+def repeats_of_keys(df: DataFrame, keys: Sequence[UniqueKey]) -> DataFrame:
+    """One row for each repeated value of each key, with the key's ``key_no``, from one scan and one shuffle."""
+    values = [F.struct(*(F.col(name).alias(f"part{n}") for n, name in enumerate(key.columns))) for key in keys]
+    types = [sql_type for _, sql_type in df.select(values).dtypes]
+
+    def entry(number: int) -> Column:
+        # The entries of an array need one type, so there is a slot for each type of key.
+        own = types[number]
+        slots = (values[number] if kind == own else F.lit(None).cast(kind) for kind in dict.fromkeys(types))
+        fields = F.struct(F.lit(number).alias("key_no"), *(slot.alias(f"slot{n}") for n, slot in enumerate(slots)))
+        return F.when(is_considered(keys[number].columns, keys[number].ignore_row_if), fields)
+
+    entries = df.select(F.inline(F.array(*map(entry, range(len(keys)))))).where("key_no IS NOT NULL")
+    return entries.groupBy(entries.columns).count().where("count > 1").select("key_no")
+
+
 def key_summary(df: DataFrame, key: str) -> DataFrame:
     """One row with a table's ``row_count``, its ``null_keys`` and its ``repeated_keys``, from one shuffle."""
     counts = df.groupBy(F.expr(f"{key} AS key")).count()
@@ -49,19 +78,24 @@ def forbidden_values(df: DataFrame, column: Expr, values: Sequence[Any]) -> Data
 
 
 def missing_values(df: DataFrame, column: Expr, values: Sequence[Any]) -> DataFrame:
-    """Each ``value`` among the non-null ``values`` that never occurs."""
+    """Each ``value`` among the non-null ``values`` that never occurs.
+
+    They are compared as text if either side is text, and otherwise in the wider of the two types.
+    """
     found = df.select(to_column(column).alias("value")).where(is_among(F.col("value"), values))
-    expected = F.array(*(literal(value) for value in values if value is not None))
+    expected = [literal(value) for value in values if value is not None]
+    if found.dtypes[0][1] == "string" or any(isinstance(value, str) for value in values):
+        found, expected = found.select(F.col("value").cast("string")), [value.cast("string") for value in expected]
     # Only expected values get here, so the set is no larger than their list.
-    return found.agg(F.collect_set("value").alias("found")).select(
-        F.explode(F.array_except(expected.cast(f"array<{found.dtypes[0][1]}>"), "found")).alias("value")
-    )
+    occurring = found.agg(F.collect_set("value").alias("found"))
+    return occurring.select(F.explode(F.array_except(F.array(*expected), "found")).alias("value"))
 
 
 def value_set_differences(df: DataFrame, column: Expr, values: Sequence[Any]) -> DataFrame:
     """The `unexpected_values`, with ``in_data`` true, and the `missing_values`, with ``in_data`` false."""
-    surplus = unexpected_values(df, column, values).selectExpr("value", "true AS in_data")
-    return surplus.union(missing_values(df, column, values).selectExpr("value", "false AS in_data"))
+    missing = missing_values(df, column, values)
+    surplus = unexpected_values(df, column, values).select(F.col("value").cast(missing.schema["value"].dataType))
+    return surplus.withColumn("in_data", F.lit(True)).union(missing.withColumn("in_data", F.lit(False)))
 
 
 def unexpected_common_value(df: DataFrame, column: Expr, values: Sequence[Any], rank: int = 1) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from functools import reduce
 
 from pyspark.sql import Column
@@ -12,10 +11,10 @@ from vitrine.functions.expressions import Expr, to_column
 
 
 def safe_add(*terms: Expr) -> Column:
-    """Add the terms, counting null as 0."""
+    """Add the terms, counting null as 0. The sum is null only if it overflows."""
     if not terms:
         raise ValueError("safe_add needs at least one term")
-    return reduce(operator.add, (F.coalesce(to_column(term), F.lit(0)) for term in terms))
+    return reduce(F.try_add, (F.coalesce(to_column(term), F.lit(0)) for term in terms))
 
 
 def safe_divide(numerator: Expr, denominator: Expr) -> Column:

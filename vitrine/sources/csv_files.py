@@ -21,12 +21,15 @@ _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {**_QUOTING, "multiLine": True, "lineSep": "\n", "encoding": "UTF-8"}
 _VERBATIM = {**_QUOTING, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Spark's parser gives up on a whole file when a record has a few more fields than this.
+_MAX_FIELDS = 20_000
+
 # A record ends at the first line break outside quotes. It is sound if every quoted field ends with its quote.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _ANY_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _SOUND_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 _NEXT_RECORD = rf"({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
-_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD}){{0,{_MAX_FIELDS}}}+\z"
 
 # How a value must be written. Spark's casts also accept padding, "yes", "2024-1" and the like.
 _FORMATS = {
@@ -69,8 +72,8 @@ def bundle_files(files: DataFrame, folder: str, file_id: str, content: str) -> N
     """Write the ``content`` of many small CSV files into ``folder`` as a few large ones, without headers.
 
     A file apiece would take far longer to create, list and open than to read. Every record gets its numeric
-    ``file_id`` as a new first field. One with broken quoting is wrapped into a single field, so that
-    `read_bundle` rejects it alone instead of running on into the records of another file.
+    ``file_id`` as a new first field. One with broken quoting or thousands of fields is wrapped into a single
+    field, so that `read_bundle` rejects it alone instead of failing or running on into another file's records.
     """
     lines = F.array_remove(F.regexp_extract_all(content, F.lit(_NEXT_RECORD)), "")
     records = files.select(file_id, F.posexplode(lines).alias("_position", RECORD)).where("_position > 0")
