@@ -1,14 +1,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 from vitrine.operators import joins, slices
 from vitrine.session import CHECKPOINT_DIR, build_session, temporary_settings
 from vitrine.sources.warehouse import Warehouse
@@ -49,6 +50,30 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all tables that are written during the test."""
+    plans = []
+
+    def recording(write: Callable[..., None]) -> Callable[..., None]:
+        def record_and_write(writer: DataFrameWriter, *arguments: Any, **options: Any) -> None:
+            plans.append(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
+@pytest.fixture
+def full_plans(spark: SparkSession) -> Iterator[None]:
+    """Let plans show whole paths and lists of columns."""
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -39,9 +39,14 @@ def test_one_narrow_scan(plan, name, columns, shuffles):
     [
         ("hits_year_over_year", "GreaterThanOrEqual(hit_at,2023-01-01"),
         ("recent_hourly_requests", "GreaterThanOrEqual(requested_at,2024-06-16"),
-        ("relative_period_hits", "GreaterThanOrEqual(hit_at,2023-01-26"),
+        ("relative_period_hits", "GreaterThanOrEqual(hit_at,2023-01-22"),
         ("campaign_traffic", "StringContains(url,utm_source=)"),
     ],
 )
 def test_filters_reach_the_files(plan, name, pushed):
     assert pushed in plan(name)
+
+
+@pytest.mark.parametrize("name", ["check_relationships", "dwell_percentiles"])
+def test_the_hits_are_read_once(plan, written_plans, name):
+    assert "".join([plan(name), *written_plans]).count("page_hits.parquet") == 1

@@ -72,15 +72,20 @@ def test_several_pivots_share_one_aggregation(loans):
 
 
 def test_a_crosstab_finds_its_columns_and_orders_them_by_total(loans):
-    wide = reshape.crosstab(loans, ["City"], "medium")
+    (wide,) = reshape.Crosstab(loans, ["City"], "medium").wide_tables()
     assert wide.columns == ["City", "Ink", "Oil paint"]
     assert_rows(wide, [("Oslo", 2, 1), ("", 0, 0), (None, 1, 0)])
 
 
-def test_too_wide_a_crosstab_is_refused_and_not_cut(spark, loans):
-    one_column = {"spark.sql.pivotMaxValues": "1"}
-    with temporary_settings(spark, one_column), pytest.raises(ValueError, match="pivotMaxValues"):
-        reshape.crosstab(loans, ["City"], "medium")
+def test_a_crosstab_of_any_width_is_complete(spark, loans):
+    with temporary_settings(spark, {"spark.sql.pivotMaxValues": "1"}):
+        crosstab = reshape.Crosstab(loans, ["City"], "medium")
+        ink, oil = crosstab.wide_tables(columns_per_table=1)
+        assert (ink.columns, oil.columns) == (["City", "Ink"], ["City", "Oil paint"])
+        assert_rows(oil, [("Oslo", 1), ("", 0), (None, 0)])
+        cells = [(city, "Ink", 1, count) for city, count in [("Oslo", 2), ("", 0), (None, 1)]]
+        assert_rows(crosstab.cells(), [*cells, *((city, "Oil paint", 2, count) for city, count in oil.collect())])
+        assert len(values.column_values(loans, "medium")) == 3
 
 
 def test_melting_keeps_null_values(spark):

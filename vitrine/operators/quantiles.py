@@ -55,9 +55,10 @@ def _sliced_value_counts(df: DataFrame, column: Expr, group_by: Sequence[str]) -
     """How often, ``n``, each ``_group`` has each ``_value``, and the slice of the order in which that lies."""
     group = F.struct(*group_by) if group_by else F.lit(0)
     values = df.select(group.alias("_group"), to_column(column).cast("double").alias("_value"))
-    sort_key = f"(_group, _value) AS {SORT_KEY}"
-    counted = values.groupBy("_group", "_value").agg(F.expr("count(_value) AS n")).selectExpr("*", sort_key)
-    return with_slice(counted, sample_from=values.selectExpr(sort_key)).select("_group", SLICE, "_value", "n")
+    # The cuts are drawn from the stored counts, so the table is read only once.
+    counted = materialize(values.groupBy("_group", "_value").agg(F.expr("count(_value) AS n")))
+    keyed = counted.selectExpr("*", f"(_group, _value) AS {SORT_KEY}")
+    return with_slice(keyed).select("_group", SLICE, "_value", "n")
 
 
 def _slices_holding(counts: DataFrame, positions: Iterable[str]) -> DataFrame:

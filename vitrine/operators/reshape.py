@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from vitrine.functions.expressions import Expr, literal, quote_name, quote_text, require_choice, to_column
 from vitrine.functions.text import slugify_name
 from vitrine.operators.columns import columns_except
-from vitrine.operators.values import column_values
+from vitrine.operators.joins import lookup_join
+from vitrine.operators.series import expand_range
+from vitrine.operators.slices import numbered
 from vitrine.session import materialize
 
 _COMPARISONS = {
@@ -58,17 +60,37 @@ def pivot_columns(
     return cells
 
 
-def crosstab(df: DataFrame, rows: Sequence[str], heading: Expr) -> DataFrame:
-    """Count rows per ``rows`` key in one column for each non-null text of ``heading`` found in the data.
+class Crosstab:
+    """Rows counted per ``rows`` key and per non-null text of ``heading`` found in the data, however many there are.
 
-    Columns come by falling total, then by name. More than ``spark.sql.pivotMaxValues`` of them is an error.
+    Each heading names a column. Columns are ranked from 1 by falling total, then by name.
     """
-    counts = materialize(df.groupBy(*rows, to_column(heading).cast("string").alias("_heading")).count())
-    headings = column_values(counts.where("_heading IS NOT NULL"), "_heading", order_by="sum(count)")
-    if not headings:
-        return counts.select(*rows).distinct()
-    wide = counts.groupBy(*rows).pivot("_heading", headings).sum("count")
-    return wide.selectExpr(*rows, *(f"coalesce({name}, 0) AS {name}" for name in map(quote_name, headings)))
+
+    def __init__(self, df: DataFrame, rows: Sequence[str], heading: Expr) -> None:
+        self._rows = list(rows)
+        self._counts = materialize(df.groupBy(*rows, to_column(heading).cast("string").alias("column_name")).count())
+        totals = self._counts.where("column_name IS NOT NULL").groupBy("column_name").agg(F.expr("-sum(count) AS lack"))
+        self._ranks = materialize(numbered(materialize(totals), ["lack", "column_name"], "column_rank").drop("lack"))
+        self._width = self._ranks.count()
+
+    def cells(self) -> DataFrame:
+        """The ``row_count`` of each key and ``column_name``, zeros included, with the ``column_rank``."""
+        keys = self._counts.select(*self._rows).distinct()
+        zeros = expand_range(keys, "1", str(self._width), "column_rank").withColumn("count", F.lit(0))
+        counted = lookup_join(self._counts, self._ranks, "column_name", "inner").drop("column_name")
+        cells = zeros.unionByName(counted).groupBy(*self._rows, "column_rank").agg(F.expr("sum(count) AS row_count"))
+        named = lookup_join(cells, self._ranks, "column_rank", "inner")
+        return named.select(*self._rows, "column_name", F.col("column_rank").cast("int"), "row_count")
+
+    def wide_tables(self, columns_per_table: int = 1000) -> Iterator[DataFrame]:
+        """Tables with a row per key that hold the columns in rank order, ``columns_per_table`` at a time."""
+        for before in range(0, max(self._width, 1), columns_per_table):
+            ranked = self._ranks.where(F.col("column_rank").between(before + 1, before + columns_per_table)).collect()
+            names = [row.column_name for row in sorted(ranked, key=lambda row: row.column_rank)]
+            pairs = F.when(F.col("column_name").isin(names), F.struct("column_name", "count"))
+            gathered = self._counts.groupBy(*self._rows).agg(F.map_from_entries(F.collect_list(pairs)).alias("_cells"))
+            columns = (f"coalesce(_cells[{quote_text(name)}], 0) AS {quote_name(name)}" for name in names)
+            yield gathered.selectExpr(*self._rows, *columns)
 
 
 def unpivot(

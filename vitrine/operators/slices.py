@@ -7,9 +7,12 @@ to be reconciled. The sample decides how even the slices are, never what a resul
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.expressions import Expr, quote_name, to_column
 from vitrine.session import shuffle_partitions
 
 SORT_KEY = "_sort_key"
@@ -46,6 +49,17 @@ def with_slice(df: DataFrame, sample_from: DataFrame | None = None) -> DataFrame
     return sliced.withColumn(IS_CUT, F.get(cuts, below).eqNullSafe(key))
 
 
+def numbered(df: DataFrame, order_by: Sequence[Expr], number_as: str) -> DataFrame:
+    """Number the rows of a stored table from 1, ascending with nulls first, without sorting them all in one task."""
+    key = F.struct(*(to_column(term).alias(f"term{n}") for n, term in enumerate(order_by)))
+    sliced = with_slice(df.withColumn(SORT_KEY, key))
+    earlier = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
+    bases = sliced.groupBy(SLICE).count().select(SLICE, earlier.alias("_earlier"))
+    number = F.col("_earlier") + F.row_number().over(Window.partitionBy(SLICE).orderBy(SORT_KEY))
+    # The number of slices has a fixed limit.
+    return sliced.join(F.broadcast(bases), SLICE).select(*map(quote_name, df.columns), number.alias(number_as))
+
+
 def _cut_points(keys: DataFrame, spacing: int, most: int) -> Column:
     """A sorted array of at most ``most`` distinct keys that lie about ``spacing`` keys apart.
 

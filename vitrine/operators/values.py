@@ -48,16 +48,12 @@ def column_values(
 ) -> list[Any]:
     """A column's distinct values as a list to build a pivot from, sorted by the aggregate ``order_by``.
 
-    ``count`` keeps only the first ones, and an empty table gives ``default``. A list longer than
-    ``spark.sql.pivotMaxValues`` is an error, because it would be too long to become columns.
+    ``count`` keeps only the first ones, and an empty table gives ``default``. The list is collected, so this is
+    for columns with few values; `value_counts` suits any.
     """
-    most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     weighed = df.groupBy(to_column(column).alias("value")).agg(to_column(order_by).alias("weight"))
     in_order = weighed.orderBy(F.asc_nulls_last("weight") if ascending else F.desc("weight"), F.asc_nulls_last("value"))
-    values = [value for value, _ in in_order.take(most + 1 if count is None else min(count, most + 1))]
-    if len(values) > most:
-        raise ValueError(f"there are more than {most} distinct values; see spark.sql.pivotMaxValues")
-    return values or list(default)
+    return [value for value, _ in (in_order if count is None else in_order.limit(count)).collect()] or list(default)
 
 
 def single_value(df: DataFrame, default: Any = None) -> Column:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.checks import cross_table, layout
+from vitrine.checks import cross_table, layout, rows
 from vitrine.checks.cross_table import Comparison
+from vitrine.operators.joins import lookup_join
 from vitrine.operators.union import union_all, union_labelled
 from vitrine.sources.tables import read_table, read_table_as_stored
 
@@ -54,15 +56,18 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hits on unknown objects, kiosk hits on objects not on view, and open placements of unlisted ones."""
     objects, listing = read_table(spark, data_dir, "raw_objects"), read_table(spark, data_dir, "object_listing")
     hits = read_table(spark, data_dir, "page_hits").selectExpr("hit_id AS child_id", "object_id", "platform")
-    kiosk_hits, on_view = hits.where("platform = 'kiosk'"), objects.where("gallerynumber <> ''")
+    known = objects.groupBy(F.col("objectid").alias("object_id")).agg(
+        F.expr("any((gallerynumber <> '') IS TRUE) AS on_view")
+    )
+    on_hits = {
+        "hit_object": rows.not_null("on_view"),
+        "kiosk_on_view": rows.is_true("on_view IS TRUE").where("platform = 'kiosk'"),
+    }
+    referring = lookup_join(hits.where("object_id IS NOT NULL"), known, "object_id")
     placements = read_table(spark, data_dir, "gallery_placements")
     open_stays = placements.where("valid_to IS NULL").selectExpr("placement_id AS child_id", "object_id")
-    failures = {
-        "hit_object": cross_table.orphans(hits, "object_id", objects, "objectid"),
-        "kiosk_on_view": cross_table.orphans(kiosk_hits, "object_id", on_view, "objectid"),
-        "placement_listed": cross_table.orphans(open_stays, "object_id", listing, "object_id"),
-    }
-    return union_labelled(failures, "check_name").select("check_name", "child_id", "object_id")
+    unlisted = cross_table.orphans(open_stays, "object_id", listing, "object_id").selectExpr("'placement_listed'", "*")
+    return rows.failing_rows(referring, on_hits, keep=["child_id", "object_id"]).union(unlisted)
 
 
 def check_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:

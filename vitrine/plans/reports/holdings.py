@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.arithmetic import width_bucket
 from vitrine.functions.text import slugify
+from vitrine.operators.columns import group_by_first
 from vitrine.operators.coverage import count_covering
 from vitrine.operators.joins import lookup_join
-from vitrine.operators.reshape import crosstab, unpivot
+from vitrine.operators.reshape import Crosstab
 from vitrine.operators.series import number_series
 from vitrine.operators.union import union_all
-from vitrine.operators.values import literal_rows, most_frequent
+from vitrine.operators.values import most_frequent
 from vitrine.sources.tables import read_table
 from vitrine.sources.warehouse import Warehouse
 
@@ -29,17 +32,25 @@ def top_column_values(spark: SparkSession, data_dir: str, count: int = 50) -> Da
 def begin_year_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each department's objects by the half-century, from 1400 to 2000, in which they were begun."""
     bucket = width_bucket("objectbegindate", 1400, 2000, 12).alias("bucket")
-    return read_table(spark, data_dir, "raw_objects").groupBy("department", bucket).agg(F.expr("count(*) AS row_count"))
+    bucketed = read_table(spark, data_dir, "raw_objects").select("department", bucket)
+    return group_by_first(bucketed, 2).agg(F.expr("count(*) AS row_count"))
+
 
+def pivot_discovered_values(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, columns_per_table: int = 1000
+) -> DataFrame:
+    """Store a wide table of departments by the classifications found in the data, and return its cells.
 
-def pivot_discovered_values(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store a wide table of departments by the classifications found in the data, and return its cells."""
+    Columns beyond ``columns_per_table`` continue in further tables, whose names end in _2, _3 and so on.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    objects = read_table(spark, data_dir, "raw_objects")
-    wide = warehouse.replace(CROSSTAB, crosstab(objects, ["department"], slugify("'n_' || classification")))
-    cells = unpivot(wide, ["department"], value_type="BIGINT", name_column="column_name", value_column="row_count")
-    ranks = literal_rows(spark, enumerate(wide.columns[1:], 1), "column_rank INT, column_name STRING")
-    return cells.join(ranks, "column_name").select("department", "column_name", "column_rank", "row_count")
+    crosstab = Crosstab(read_table(spark, data_dir, "raw_objects"), ["department"], slugify("'n_' || classification"))
+    names = itertools.chain([CROSSTAB], (f"{CROSSTAB}_{number}" for number in itertools.count(2)))
+    for wide, name in zip(crosstab.wide_tables(columns_per_table), names):
+        warehouse.replace(name, wide)
+    for outdated in itertools.takewhile(warehouse.exists, names):
+        warehouse.replace(outdated, warehouse.read(CROSSTAB).select("department"))
+    return crosstab.cells()
 
 
 def title_slugs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from vitrine.operators.quantiles import approximate_quantiles, exact_quantiles
 from vitrine.operators.reshape import pivot_columns
 from vitrine.operators.union import union_all, union_relations
 from vitrine.operators.values import literal_rows
-from vitrine.sources.catalog import tables_by_pattern
+from vitrine.sources.catalog import tables_by_pattern, tables_by_prefix
 from vitrine.sources.tables import read_table
 
 PLATFORMS = ("web", "android", "ios", "kiosk")
@@ -95,12 +95,18 @@ def campaign_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def describe_hit_archive(spark: SparkSession, schema: str, pattern: str = "hits%", exclude: str = "%tmp") -> DataFrame:
+def describe_hit_archive(
+    spark: SparkSession, schema: str, prefix: str = "hits", pattern: str | None = None, exclude: str = "%tmp"
+) -> DataFrame:
     """Count rows and referrers per platform in each archived hits table of a catalog schema.
 
-    The tables are found by name. There may be none, and older ones may lack the referrer column.
+    The tables are found by the ``prefix`` of their names, or by a LIKE ``pattern`` if there is one. There may be
+    none, and older ones may lack the referrer column.
     """
-    found = tables_by_pattern(spark, schema, pattern, exclude)
+    if pattern is None:
+        found = tables_by_prefix(spark, schema, prefix, exclude)
+    else:
+        found = tables_by_pattern(spark, schema, pattern, exclude)
     layout = literal_rows(spark, [], "platform STRING, referrer STRING")
     tables = {"": layout, **{name.rpartition(".")[2]: table for name, table in found.items()}}
     hits = union_relations(tables, include=layout.columns, source_column="source_table")

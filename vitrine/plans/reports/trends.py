@@ -35,8 +35,11 @@ RELATIVE_PERIODS = {
 
 _FIRST_DAYS = {"day": dates.days_away, "week": dates.weeks_away, "month": dates.months_away}
 
-# No reported period starts earlier than this, so the scan can skip the files of older hits.
-_LONGEST_LOOK_BACK = dt.timedelta(days=400)
+_MOST_DAYS = {"day": 1, "week": 7, "month": 31}
+
+# No reported period starts earlier than this, so the scan can skip the files of older hits. It allows for
+# the part of the current period that has passed, and for a day of changed clocks.
+_LONGEST_LOOK_BACK = dt.timedelta(1 + max(_MOST_DAYS[unit] * (1 - away) for unit, away in RELATIVE_PERIODS.values()))
 
 
 def relative_period_hits(
