@@ -83,6 +83,20 @@ def build(seed: int = 0) -> dict[str, list[Record]]:
         "valuation_files": [{"file_id": n, "file_name": "../same.csv", "content": _csv(draw, n)} for n in range(-1, 8)],
         "gallery_placements": [_placement(draw, number) for number in range(200)],
         "page_hits": _with_copies(draw, [_hit(draw, number) for number in range(600)]),
+        "listing_responses": [_listing_response(draw, number) for number in range(40)],
+    }
+
+
+def _listing_response(draw: Random, response_id: int) -> Record:
+    ids = [draw.choice([_object_id(draw)] * 20 + [None, "7", 7.0, 2**63, -(2**63), [7], 99]) for _ in range(12)]
+    good = json.dumps({"total": 1, "objectIDs": ids})
+    flawed = [None, "", good[:-1], f"{good} x", '{"objectIDs": null}', '{"objectIDs": "[1]"}', '{"objectIDs": []}']
+    return {
+        "response_id": response_id,
+        "page_no": draw.randrange(-3, 24, 3),
+        "requested_at": dt.datetime(2024, 1, draw.randint(1, 3)),
+        "status_code": draw.choice([200, 200, 200, 200, 500, None]),
+        "body": draw.choice([good] * 7 + flawed),
     }
 
 

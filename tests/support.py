@@ -16,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,14 +108,24 @@ def evaluate(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]], *
 @contextmanager
 def stopped_before_commit(table_name: str, commits_allowed: int = 0) -> Iterator[None]:
     """Expect the job in the ``with`` block to stop after it has written a table's rows, but before they count."""
-    commit, commits = Warehouse._commit, itertools.count()
+    commit, write, commits = Warehouse._commit, DataFrameWriter.parquet, itertools.count()
 
     def commit_or_stop(warehouse: Warehouse, name: str, *arguments: Any) -> DataFrame:
         if name == table_name and next(commits) >= commits_allowed:
             raise InterruptedError("stopped by the test")
         return commit(warehouse, name, *arguments)
 
-    with mock.patch.object(Warehouse, "_commit", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
+    def add_batch_or_stop(writer: DataFrameWriter, folder: str, **options: Any) -> None:
+        if Path(folder).parent.name == table_name and next(commits) >= commits_allowed:
+            write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), folder, **options)
+            raise InterruptedError("stopped by the test")
+        write(writer, folder, **options)
+
+    with (
+        mock.patch.object(Warehouse, "_commit", commit_or_stop),
+        mock.patch.object(DataFrameWriter, "parquet", add_batch_or_stop),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield
 
 

@@ -57,7 +57,8 @@ def test_a_run_fails_on_the_condition_given(tiny_data, condition, status):
 def test_a_crawl_loads_both_tables(spark, tmp_path, monkeypatch):
     # These answers of the service are made up for the test.
     bodies = {"objects": '{"objectIDs": [3]}', "departments": '{"departments": [{}]}', "3": '{"objectID": 3}'}
-    offline = partial(LiveService, tasks=1, get=lambda url: (200, bodies[url.rpartition("/")[2]]))
+    offline = partial(LiveService, get=lambda url: (200, bodies[url.rpartition("/")[2]]))
     monkeypatch.setattr(cli, "LiveService", offline)
-    assert cli.main(["crawl", "https://api.collection.example", "--warehouse", str(tmp_path)]) == 0
+    options = ["--warehouse", str(tmp_path), "--tasks", "1", "--requests-per-task", "2"]
+    assert cli.main(["crawl", "https://api.collection.example", *options]) == 0
     assert Warehouse(spark, str(tmp_path)).tables() == ["departments", "objects"]

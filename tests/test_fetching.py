@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import http.client
 import io
 import urllib.error
@@ -11,11 +12,12 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, stopped_before_commit, table, values_of
+from tests.support import assert_matches_sql, assert_rows, stopped_before_commit, table, values_of, write_tables
 from vitrine.jobs import result_sql
 from vitrine.plans.ingestion import fetch, load
 from vitrine.sources.service import LiveService, RecordedService, http_get
 from vitrine.sources.tables import read_table
+from vitrine.sources.warehouse import GrowingTable
 
 BASE_URL = "https://api.collection.example/v1"
 LISTS = {
@@ -52,39 +54,92 @@ def test_only_a_busy_service_is_asked_again(spark):
 
     service = LiveService(BASE_URL, tasks=2, attempts=3, first_pause_seconds=0, get=get)
     answers = service.answer(table(spark, "object_id BIGINT", [(1,), (2,), (3,)]))
-    assert_rows(answers, [(1, 200, "attempt 3"), (2, 404, "attempt 1"), (3, 503, "attempt 3")])
+    assert_rows(answers, [(1, 200, "attempt 3", 3), (2, 404, "attempt 1", 1), (3, 503, "attempt 3", 3)])
 
 
-def test_a_live_load_skips_failures_and_an_outage_changes_nothing(warehouse):
+def loaded_ids(warehouse):
+    return sorted(values_of(warehouse.read(load.OBJECTS).select("objectid")))
+
+
+def asked_ids(watched):
+    return [sorted(values_of(call.args[0].select("object_id"))) for call in watched.answer.call_args_list]
+
+
+def test_a_live_load_skips_failures_and_missing_lists_change_nothing(warehouse):
     objects = {
         "objects/1": (404, '{"objectID": 1}'),
         "objects/2": (200, '{"objectID": 2'),
         "objects/4": (200, '{"objectID": 4}'),
         "objects/5": (200, '{"objectID": 5}'),
     }
-    summary = fetch.load_from_service(service_with({**LISTS, **objects}), warehouse, "trial", sample_size=5)
-    assert_rows(summary, [("objects", 2, 1, 57), ("departments", 1, 1, 2)])
-    for crawl, answers in {"down": {}, "lists_only": LISTS}.items():
-        with pytest.raises(RuntimeError, match="gave no"):
-            fetch.load_from_service(service_with(answers), warehouse, crawl)
-    assert values_of(warehouse.read(load.OBJECTS).select("objectid")) == [5, 5]
+    fetch.load_from_service(service_with({**LISTS, **objects}), warehouse, "trial", 5, publish_incomplete=True)
+    assert_rows(load.describe_load(warehouse), [("objects", 2, 1, 57), ("departments", 1, 1, 2)])
+    for missing in LISTS:
+        with pytest.raises(fetch.IncompleteCrawlError, match=missing):
+            fetch.load_from_service(service_with({**LISTS, **objects, missing: (503, "")}), warehouse, missing)
+    assert loaded_ids(warehouse) == [5, 5]
+
+
+def test_an_outage_keeps_the_old_table_and_a_resumed_crawl_completes_it(spark, warehouse):
+    warehouse.replace(load.OBJECTS, table(spark, "objectid BIGINT", [(9,)]))
+    healthy = {**LISTS, **{f"objects/{n}": (200, f'{{"objectID": {n}}}') for n in range(1, 6)}}
+    outage = {**healthy, "objects/1": (503, ""), "objects/2": (429, ""), "objects/3": (None, None)}
+    with pytest.raises(fetch.IncompleteCrawlError, match="3 objects"):
+        fetch.load_from_service(service_with(outage), warehouse, "july")
+    assert loaded_ids(warehouse) == [9]
+
+    recovered = mock.Mock(wraps=service_with(healthy))
+    entries = fetch.load_from_service(recovered, warehouse, "july")
+    assert asked_ids(recovered) == [[1, 2, 3]]
+    assert loaded_ids(warehouse) == sorted(values_of(entries.select("object_id"))) == [1, 2, 3, 4, 5, 5]
 
 
 def test_a_restarted_fetch_asks_only_for_ids_without_an_outcome(spark, odd_data, warehouse):
-    listing = read_table(spark, odd_data, "object_listing")
-    recording = RecordedService(read_table(spark, odd_data, "object_responses"))
+    listing, recording = read_table(spark, odd_data, "object_listing"), RecordedService(odd_data)
     with stopped_before_commit(fetch.OUTCOMES, commits_allowed=1):
         fetch.fetch_missing(listing, recording, warehouse, batch_size=15)
-    stored = set(values_of(warehouse.read(fetch.OUTCOMES).select("object_id")))
+    stored = set(values_of(GrowingTable(warehouse, fetch.OUTCOMES).read().select("object_id")))
 
     watched = mock.Mock(wraps=recording)
     outcomes = fetch.fetch_missing(listing, watched, warehouse, batch_size=15)
-    asked = [object_id for call in watched.answer.call_args_list for object_id in values_of(call.args[0])]
+    asked = sum(asked_ids(watched), [])
     assert stored and asked
     assert sorted(asked) == sorted(set(values_of(listing.select("object_id"))) - stored)
-    assert_matches_sql(outcomes, odd_data, result_sql(fetch.resumable_object_fetch))
+    assert_matches_sql(outcomes.drop("attempts"), odd_data, result_sql(fetch.resumable_object_fetch))
     assert_rows(warehouse.read(fetch.FAILURES), outcomes.where("body IS NULL").drop("body").collect())
 
     watched.reset_mock()
     fetch.fetch_missing(listing, watched, warehouse)
     watched.answer.assert_not_called()
+
+
+@pytest.mark.usefixtures("full_plans")
+def test_batches_stay_small_and_the_log_is_read_once_however_many_there_are(spark, odd_data, warehouse, written_plans):
+    watched = mock.Mock(wraps=RecordedService(odd_data))
+    fetch.fetch_missing(spark.range(600).toDF("object_id"), watched, warehouse, batch_size=100)
+    sizes = list(map(len, asked_ids(watched)))
+    assert (len(sizes), sum(sizes)) == (6, 600) and max(sizes) < 130
+    assert "".join(written_plans).count("object_responses.parquet") == 1
+
+
+def test_a_replay_counts_attempts_and_is_the_same_after_a_stop(spark, warehouse, tmp_path):
+    def log(key, answers):
+        rows = [dict(zip((key, "status_code", "body"), answer)) for answer in answers]
+        return [{**row, "response_id": n, "requested_at": dt.datetime(2024, 1, 1)} for n, row in enumerate(rows)]
+
+    pages = [(9, 200, '{"objectIDs": [4, "5", 1, 6]}'), (2, 200, "{"), (2, 200, '{"objectIDs": [1, 2.0, 2, 3]}')]
+    objects = [(1, 429, ""), (1, None, None), (1, 200, '{"Title": "Cup"}'), (1, 500, ""), (2, 404, ""), (3, 599, "")]
+    data_dir = write_tables(
+        tmp_path,
+        listing_responses=log("page_no", [*pages, (9, 200, '{"objectIDs": [8]}'), (5, 500, "")]),
+        object_responses=log("object_id", [*objects, (4, 200, "[]")]),
+    )
+    with pytest.raises(fetch.IncompleteCrawlError, match="list of objects"):
+        fetch.replay_service_load(spark, data_dir, warehouse, publish_incomplete=False)
+    with stopped_before_commit(load.OBJECTS):
+        fetch.replay_service_load(spark, data_dir, warehouse)
+    cup = (1, 3, "loaded", "Cup")
+    entries = [cup, (2, 1, "failed", None), (3, 1, "pending", None), (4, 1, "invalid", None), cup]
+    expected = [(position, *entry) for position, entry in enumerate([*entries, (6, 0, "pending", None)], 1)]
+    assert_rows(fetch.replay_service_load(spark, data_dir, warehouse), expected)
+    assert values_of(warehouse.read(load.OBJECTS).select("title")) == ["Cup", "Cup"]

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
-from tests.support import evaluate, table
+from tests.support import assert_rows, evaluate, table, values_of, write_tables
 from vitrine.functions import json_sql
+from vitrine.plans.ingestion.load import ingest_objects
+from vitrine.plans.modelling import build
+from vitrine.plans.modelling.constituents import refresh_changed_constituents
 from vitrine.sources.responses import object_rows
 
 OBJECTS = ["{}", ' \n{"a": [1, {"b": null}]}\t', '{"a": 1, "a": 2}', '{"items": 3}', '{"a": "\\ud83d\\ude00"}']
@@ -13,6 +17,7 @@ OTHER_VALUES = ["null", "[]", "[{}]", '"{}"', "7", "true"]
 NOT_JSON = [
     *("", " ", "{", '{"a": 1', '{"a": 1}}', "{} x", "{}{}", "{},{}", "{},null", "{}]", '{}],"b":[{}'),
     *("{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\\q"}', '{"a": "\n"}', '{"a": 1} // note', None),
+    *('{"objectID":4},null],"_end_of_json_text":true} junk', '{},{"_end_of_json_text":true}] junk'),
 ]
 
 
@@ -76,3 +81,44 @@ def test_a_value_that_does_not_fit_harms_no_other_column(spark):
         "accessionyear": "1935",
         "tags": '[{"term":"Cats"}]',
     }
+
+
+def logged(*bodies):
+    sent = {"requested_at": dt.datetime(2024, 5, 1), "status_code": 200}
+    return [{**sent, "response_id": number, "object_id": number, "body": body} for number, body in enumerate(bodies)]
+
+
+def test_keys_are_matched_in_any_letter_case(spark, tmp_path):
+    bodies = [
+        '{"objectId":1,"Title":"A","galleryNumber":"7"}',
+        '{"objectID":2,"title":"old","TITLE":"say \\"B\\"","gallerynumber":["x"],"Tags":[{"Title":1.5}],"new":0}',
+        '{"OBJECTID":3.0,"TITLE":"old","title":null,"isHighLight":true,"tags":"[1]"}',
+    ]
+    listing = [{"list_position": number, "object_id": number} for number in range(3)]
+    objects = ingest_objects(spark, write_tables(tmp_path, object_responses=logged(*bodies), object_listing=listing))
+    expected = [(1, "A", "7", None, None), (2, 'say "B"', None, None, '[{"Title":1.5}]'), (*[None] * 3, True, "[1]")]
+    assert_rows(objects.select("objectid", "title", "gallerynumber", "ishighlight", "tags"), expected)
+
+
+def test_an_element_reads_the_same_whatever_stands_beside_it(spark, tmp_path):
+    person = '{"constituentID":7.0,"name":"x"}'
+    lists = [f"[{person}]", f"[{person}, 5]", json.dumps([person])]
+    data_dir = write_tables(
+        tmp_path,
+        raw_objects=[{"objectid": 1, "constituents": listed} for listed in lists],
+        object_responses=logged(f'{{"constituents": {lists[1]}}}'),
+    )
+    people = build.object_constituents(spark, data_dir).select("constituent_id", "constituent_name")
+    assert_rows(people, [("7.0", "x"), (None, None)])
+    assert values_of(refresh_changed_constituents(spark, data_dir).select("constituent_id")) == ["7.0", "7.0"]
+
+
+def test_spellings_of_one_number_give_one_object(spark, tmp_path):
+    spellings = {
+        "[1]": ["[1.0]", "[1e0]", "[10E-1]", "[1]"],
+        "[25000000000,0]": ["[2.5e10, -0e0]", "[25000000000, 0]"],
+        '{"1.0E5":-0.00001}': ['{"1.0E5": -1e-5}', '{"1.0E5": -0.000010}'],
+        '["\\"1.0",9007199254740993]': ['["\\"1.0", 9007199254740993]'],
+    }
+    objects = [{"objectid": 1, "tags": tags} for alike in spellings.values() for tags in alike]
+    assert_rows(build.objects_base(spark, write_tables(tmp_path, raw_objects=objects)).select("tags"), zip(spellings))

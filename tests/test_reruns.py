@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, stopped_before_commit, values_of
+from tests.support import assert_matches_sql, assert_rows, stopped_before_commit, values_of, write_tables
 from vitrine.jobs import result_sql
 from vitrine.plans.ingestion import audit, incremental, load
+from vitrine.plans.ingestion.evolution import evolve_objects_table
 from vitrine.plans.modelling import constituents, publish
 from vitrine.plans.quality.crawler import check_listing_order
 from vitrine.plans.reports import traffic
@@ -56,7 +57,61 @@ def test_an_upsert_is_all_or_nothing_and_changes_nothing_the_second_time(spark,
 
 def test_an_upsert_without_new_responses_rewrites_nothing(spark, odd_data, warehouse):
     incremental.upsert_objects(spark, odd_data, warehouse, since=dt.datetime(2030, 1, 1))
-    assert warehouse.snapshot(load.OBJECTS).version == 1
+    assert warehouse.unused_folders() == []
+
+
+def operators_above(plan, scanned):
+    """The operators that consume the scans whose description holds ``scanned``."""
+    ancestors, found = [], []
+    for line in plan.splitlines():
+        operator = line.lstrip(" :+-")
+        depth = len(line) - len(operator)
+        ancestors = [*((above, name) for above, name in ancestors if above < depth), (depth, operator.split(" ")[0])]
+        found += [name for _, name in ancestors] if scanned in line else []
+    return found
+
+
+@pytest.mark.usefixtures("as_if_large", "full_plans")
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (incremental.upsert_objects, load.OBJECTS),
+        (constituents.refresh_changed_constituents, constituents.CURRENT_CONSTITUENTS),
+    ],
+)
+def test_only_the_changes_are_shuffled_into_a_stored_table(spark, odd_data, warehouse, written_plans, job, table):
+    job(spark, odd_data, warehouse, since=dt.datetime(2030, 1, 1))
+    stored = warehouse.location(table)
+    assert_matches_sql(job(spark, odd_data, warehouse), odd_data, result_sql(job))
+    rewrite = operators_above(written_plans[-1], stored)
+    assert "SortMergeJoin" in rewrite and "Exchange" not in rewrite
+
+
+def test_new_keys_get_typed_columns_that_survive_reruns_and_upserts(spark, warehouse, tmp_path):
+    # These bodies are made up for the test.
+    bodies = [
+        (1, '{"outdated": 1}'),
+        (1, '{"onLoan": true, "n": "x", "N": 5, "size.cm": 2, "note": [1], "void": null, "TITLE": "new"}'),
+        (2, '{"onloan": null, "n": -7, "size.cm": 1e-1, "note": "07"}'),
+        (9, '{"unstored": 1, "metadataDate": "2024-01-01T00:00:00Z"}'),
+    ]
+    sent = {"requested_at": dt.datetime(2024, 5, 1), "status_code": 200}
+    log = [{**sent, "response_id": n, "object_id": number, "body": body} for n, (number, body) in enumerate(bodies)]
+    loaded = [{"objectid": number, "title": "old"} for number in (1, 2, 2, None)]
+    data_dir = write_tables(tmp_path, raw_objects=loaded, object_responses=log)
+    with stopped_before_commit(load.OBJECTS, commits_allowed=1):
+        evolve_objects_table(spark, data_dir, warehouse)
+    assert len(warehouse.read(load.OBJECTS).columns) == 57
+    for _ in range(2):
+        assert_matches_sql(evolve_objects_table(spark, data_dir, warehouse), data_dir, result_sql(evolve_objects_table))
+
+    incremental.upsert_objects(spark, data_dir, warehouse)
+    objects = warehouse.read(load.OBJECTS)
+    added = {"n": "bigint", "note": "string", "onloan": "boolean", "size.cm": "double", "void": "string"}
+    assert dict(objects.dtypes[57:]) == added
+    second, nothing = (2, "old", -7, "07", None, 0.1, None), [None] * 5
+    expected = [(1, "old", 5, "[1]", True, 2.0, None), second, second, (None, "old", *nothing), (9, None, *nothing)]
+    assert_rows([(row.objectid, row.title, *row[57:]) for row in objects.collect()], expected)
 
 
 @pytest.mark.parametrize(

@@ -7,9 +7,10 @@ from unittest import mock
 import pytest
 
 from tests.support import assert_rows, stopped_before_commit, values_of
+from vitrine.plans.reports.traffic import describe_hit_archive
 from vitrine.session import CHECKPOINT_DIR, materialize, scratch_folder, temporary_settings
 from vitrine.sources import catalog
-from vitrine.sources.warehouse import Warehouse
+from vitrine.sources.warehouse import GrowingTable, Warehouse
 
 
 def ids(df):
@@ -43,11 +44,9 @@ def test_temporary_settings_are_undone_after_an_error(spark):
 def test_a_table_can_be_rebuilt_from_itself_under_a_reader(spark, warehouse):
     first = warehouse.replace("numbers", spark.range(2))
     warehouse.replace("numbers", first.selectExpr("id + 10 AS id"))
-    warehouse.append("numbers", spark.range(1))
     assert ids(first) == [0, 1]
-    assert ids(Warehouse(spark, warehouse.root).read("numbers")) == [0, 10, 11]
-    assert ids(warehouse.read_last_append("numbers")) == [0]
-    assert ids(spark.read.parquet(warehouse.location("numbers"))) == [0, 10, 11]
+    assert ids(Warehouse(spark, warehouse.root).read("numbers")) == [10, 11]
+    assert ids(spark.read.parquet(warehouse.location("numbers"))) == [10, 11]
 
 
 def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -55,20 +54,31 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, warehouse):
     with pytest.raises(Exception, match="bad row"):
         warehouse.replace("numbers", spark.range(9).selectExpr("IF(id = 8, raise_error('bad row'), id) AS id"))
     with stopped_before_commit("numbers"):
-        warehouse.append("numbers", spark.range(5))
+        warehouse.replace("numbers", spark.range(5))
     assert ids(warehouse.read("numbers")) == [0, 1]
 
 
-def test_the_slower_of_two_writers_is_refused(spark, warehouse):
-    write = warehouse._write
+def test_of_two_writers_the_later_wins_whole(spark, warehouse):
+    commit = warehouse._commit
 
-    def write_while_another_commits(rows):
-        Warehouse(spark, warehouse.root).append("numbers", spark.range(1))
-        return write(rows)
+    def commit_after_another(*arguments):
+        Warehouse(spark, warehouse.root).replace("numbers", spark.range(10, 12))
+        return commit(*arguments)
 
-    with mock.patch.object(warehouse, "_write", write_while_another_commits), pytest.raises(RuntimeError):
-        warehouse.append("numbers", spark.range(5))
-    assert ids(warehouse.read("numbers")) == [0]
+    with mock.patch.object(warehouse, "_commit", commit_after_another):
+        warehouse.replace("numbers", spark.range(2))
+    assert ids(warehouse.read("numbers")) == [0, 1]
+
+
+def test_a_growing_table_takes_each_batch_once_and_only_whole(spark, warehouse):
+    numbers = GrowingTable(warehouse, "numbers")
+    numbers.add(1, spark.range(1))
+    with stopped_before_commit("numbers"):
+        numbers.add(10, spark.range(5))
+    assert (numbers.batches(), ids(numbers.read())) == ([1], [0])
+    for _ in range(2):
+        numbers.add(10, spark.range(2))
+    assert (numbers.batches(), ids(numbers.read())) == ([1, 10], [0, 0, 1])
 
 
 def test_routing_also_empties_a_table_that_gets_no_rows(spark, warehouse):
@@ -87,9 +97,6 @@ def test_only_replaced_folders_are_reported_as_unused(spark, warehouse):
 
 
 def test_misuse_of_the_warehouse_is_refused(spark, warehouse):
-    warehouse.replace("numbers", spark.range(1))
-    with pytest.raises(ValueError, match="columns"):
-        warehouse.append("numbers", spark.range(1).toDF("other"))
     with pytest.raises(ValueError, match="identifier"):
         warehouse.replace("../outside", spark.range(1))
     with pytest.raises(LookupError):
@@ -107,6 +114,20 @@ def test_tables_and_views_are_found_by_pattern_or_prefix(spark, warehouse):
     assert list(catalog.tables_by_prefix(spark, schema, "hits", exclude="%tmp")) == list(found)
 
 
+def test_an_archive_is_described_alike_by_prefix_and_by_pattern(spark, warehouse):
+    catalog.create_schema(spark, warehouse.name, f"{warehouse.root}/schema")
+    views = {
+        "hits_2023q4": "SELECT explode(array('web', 'web', NULL)) AS platform",
+        "hits_2024q1": "SELECT 'web' AS platform, explode(array('a.example', NULL)) AS referrer",
+        **dict.fromkeys(("hits_kiosk_tmp", "old_hits"), "SELECT 'kiosk' AS platform"),
+    }
+    for name, query in views.items():
+        catalog.publish_view(spark, warehouse.name, name, query)
+    expected = [("hits_2023q4", "web", 2, 0), ("hits_2023q4", None, 1, 0), ("hits_2024q1", "web", 2, 1)]
+    assert_rows(describe_hit_archive(spark, warehouse.name, prefix="hits"), expected)
+    assert_rows(describe_hit_archive(spark, warehouse.name, pattern="HITS%"), expected)
+
+
 def test_publishing_never_drops_a_managed_table(spark, warehouse):
     catalog.create_schema(spark, warehouse.name, f"{warehouse.root}/schema")
     spark.range(1).write.saveAsTable(f"{warehouse.name}.kept")

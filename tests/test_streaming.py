@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
 import pytest
 
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_rows, stopped_before_commit, table, values_of, write_rows
 from vitrine.jobs import result_sql
+from vitrine.sources import locations
+from vitrine.sources.warehouse import GrowingTable
 from vitrine.streaming import hits, responses, sinks
 
 # Each job, the table it reads, and the last table it writes in a batch.
@@ -26,7 +30,7 @@ def test_a_backlog_is_worked_off_batch_by_batch(spark, odd_data, warehouse, tmp_
     for part in range(4):
         write_rows(tmp_path / f"{source}.parquet" / f"{part}.parquet", source, rows[part::4])
     assert_matches_sql(job(spark, str(tmp_path), warehouse, batch_bytes=1), odd_data, result_sql(job))
-    assert warehouse.snapshot(last_table).batch == 3
+    assert len(locations.matching(spark, f"{warehouse.root}/_streams/{last_table}/commits/[0-9]*")) == 4
 
 
 @pytest.mark.parametrize(("job", "source", "last_table"), STREAMS)
@@ -48,25 +52,34 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, odd_data, warehouse,
     assert_matches_sql(result, odd_data, result_sql(job))
     assert_rows(job(spark, str(tmp_path), warehouse), result.collect())
     if job is responses.stream_response_checks:
-        quarantined = values_of(warehouse.read(responses.FAILING_RESPONSES).select("response_id"))
+        quarantined = values_of(GrowingTable(warehouse, responses.FAILING_RESPONSES).read().select("response_id"))
         assert len(quarantined) == len(set(quarantined)) == sum(values_of(result.select("failing")))
 
 
 def test_every_sink_skips_a_replayed_batch(spark, warehouse):
     batch = table(spark, "k INT, n BIGINT", [(1, 5)])
+    dated = batch.selectExpr("k", "DATE '2024-01-01' AS day")
     for _ in range(2):
-        sinks.append_once(warehouse, "appended", batch, 0)
         sinks.add_totals_once(warehouse, "totals", batch, ["k"], 0)
-        sinks.merge_latest_once(warehouse, "merged", batch, ["k"], ["n"], 0)
-        assert_rows(sinks.append_unseen_once(warehouse, "unseen", batch, "k", "n", 0), [(1, 5)])
-    for name in ("appended", "totals", "merged", "unseen"):
-        assert_rows(warehouse.read(name), [(1, 5)])
-
-
-def test_folding_batches_into_the_table_keeps_each_latest_row(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_UNMERGED_BATCHES", 1)
-    for batch, rows in enumerate([[(1, 9), (2, 1)], [(1, 3), (3, 1)], [(2, 2), (2, 4)]]):
-        changes = table(spark, "k INT, version INT", rows)
-        sinks.merge_latest_once(warehouse, "merged", changes, ["k"], ["version"], batch)
-    assert warehouse.folder_count("merged") == 1
-    assert_rows(sinks.read_merged(warehouse, "merged", ["k"], ["version"]), [(1, 9), (2, 4), (3, 1)])
+        sinks.merge_latest(warehouse, "merged", batch, "k", ["n"])
+        assert_rows(sinks.first_seen(warehouse, "seen", dated, "k", "day", 0), dated.collect())
+    for name in ("totals", "merged"):
+        assert_rows(warehouse.read(name).select("k", "n"), [(1, 5)])
+    assert_rows(sinks.first_seen(warehouse, "seen", dated, "k", "day", 1), [])
+
+
+def test_merging_keeps_each_latest_row(spark, warehouse):
+    for rows in [[(1, 9), (2, 1)], [(1, 3), (3, 1)], [(2, 2), (2, 4)]]:
+        sinks.merge_latest(warehouse, "merged", table(spark, "k INT, version INT", rows), "k", ["version"])
+    assert_rows(warehouse.read("merged"), [(1, 9), (2, 4), (3, 1)])
+
+
+@pytest.mark.usefixtures("full_plans")
+def test_a_batch_opens_only_the_keys_of_its_own_days(spark, warehouse, written_plans):
+    def unseen(batch, day, keys):
+        rows = table(spark, "k INT, day DATE", [(key, dt.date(2024, 1, day)) for key in keys])
+        return values_of(sinks.first_seen(warehouse, "seen", rows, "k", "day", batch).select("k"))
+
+    assert [unseen(day, day, [day, day]) for day in (1, 2, 3)] == [[1], [2], [3]]
+    assert unseen(4, 2, [2, 20]) == [20]
+    assert re.findall(r"/seen\b[^],]*", "".join(written_plans)) == ["/seen/day=2024-01-02"]

@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 from vitrine.checks.suite import overall_verdict
 from vitrine.jobs import Job, all_jobs
-from vitrine.plans.ingestion.fetch import load_from_service
+from vitrine.plans.ingestion.fetch import BATCH_SIZE, IncompleteCrawlError, load_from_service
+from vitrine.plans.ingestion.load import describe_load
 from vitrine.plans.quality.suites import configured_check_suite
 from vitrine.session import build_session
 from vitrine.sources.service import LiveService
@@ -29,7 +30,7 @@ class UsageError(Exception):
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status: 1 if checks fail, 2 for wrong arguments."""
+    """Run a command and return its exit status: 1 if checks fail or a crawl is incomplete, 2 for wrong arguments."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("vitrine").setLevel(logging.INFO)
     parser = _parser()
@@ -68,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--name", default=dt.date.today().isoformat(), help="repeat a crawl's name to resume it")
     crawl.add_argument("--sample-size", type=int, help="load only this many of the listed objects")
     crawl.add_argument("--attempts", type=int, default=3, help="how often to try a request while the service is busy")
+    crawl.add_argument("--tasks", type=int, default=8, help="how many tasks send requests")
+    crawl.add_argument("--requests-per-task", type=int, default=25, help="how many requests each has open at once")
+    crawl.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="how many answers are stored at a time")
+    crawl.add_argument("--publish-incomplete", action="store_true", help="replace the tables despite missing answers")
     return parser
 
 
@@ -106,9 +111,18 @@ def _check(arguments: argparse.Namespace) -> int:
 
 
 def _crawl(arguments: argparse.Namespace) -> int:
-    service = LiveService(arguments.base_url, attempts=arguments.attempts)
+    def chosen(*names: str) -> dict[str, Any]:
+        return {name: getattr(arguments, name) for name in names}
+
+    service = LiveService(arguments.base_url, **chosen("tasks", "requests_per_task", "attempts"))
     warehouse = Warehouse(build_session(), arguments.warehouse)
-    load_from_service(service, warehouse, arguments.name, arguments.sample_size).show()
+    options = chosen("sample_size", "publish_incomplete", "batch_size")
+    try:
+        load_from_service(service, warehouse, arguments.name, **options)
+    except IncompleteCrawlError as lack:
+        logging.getLogger(__name__).error("The tables were kept: %s", lack)
+        return 1
+    describe_load(warehouse).show()
     return 0
 
 

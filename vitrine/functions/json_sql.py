@@ -2,22 +2,28 @@
 
 Spark's JSON readers stop after the first value and ignore whatever follows it, so ``{} junk`` would pass.
 Here the text is embedded in a document that ends with a marker: it is one complete value only if the
-marker comes out where it was put.
+marker comes out where it was put. The marker is random, so no text can bring it along.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
-from vitrine.functions.expressions import quote_name
+from vitrine.functions.expressions import quote_name, quote_text
 
-_END = "_end_of_json_text"
+_END = f"_end_{secrets.token_hex(8)}"
 _UNREADABLE = "_unreadable_json_text"
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     f"'columnNameOfCorruptRecord', '{_UNREADABLE}')"
 )
 
+# In Spark's compact JSON: a string, a number or anything between them; and how a double, but no decimal, is written.
+_JSON_PART = quote_text(r'"(?:[^"\\]++|\\.)*+"|[-0-9][-+.0-9E]*+|[^-"0-9]++')
+_DOUBLE_SPELLING = r"[0-9]\.(?:0\b|[0-9]+E)"
+_MOST_DECIMALS_OF_A_DOUBLE = 340
+
 
 def value(text: str, as_type: str = "VARIANT") -> str:
     """The JSON value in ``text`` as ``as_type``. Invalid JSON gives null, and so does each part that doesn't fit."""
@@ -34,15 +40,42 @@ def well_typed_value(text: str, as_type: str) -> str:
 def elements(text: str, element_type: str = "VARIANT") -> str:
     """The elements of the JSON array in ``text``, or null if it holds anything else.
 
-    An element that doesn't fit ``element_type`` becomes null and keeps its place.
+    ``element_type`` is VARIANT or a struct. An element that isn't an object then becomes null and keeps its place.
     """
     array_type = f"ARRAY<{element_type}>"
-    return f"coalesce({well_typed_value(text, array_type)}, {value(text, array_type)})"
+    if element_type == "VARIANT":
+        return well_typed_value(text, array_type)
+    # The rare list with a misfit is read element by element, by the same parser, which so spells all numbers alike.
+    one_by_one = f"""zip_with(
+        {well_typed_value(text, "ARRAY<STRING>")},
+        {well_typed_value(text, "ARRAY<VARIANT>")},
+        (written, item) -> IF({type_of("item")} = 'object', from_json(written, '{element_type}'), NULL)
+    )"""
+    return f"coalesce({well_typed_value(text, array_type)}, {one_by_one})"
+
+
+def elements_of(variant: str) -> str:
+    """The elements, as variants, of an array that is already parsed, or null if it is anything else."""
+    return f"try_variant_get({variant}, '$', 'ARRAY<VARIANT>')"
 
 
-def elements_of(variant: str, element_type: str = "VARIANT") -> str:
-    """`elements` of a value that is already parsed."""
-    return f"try_variant_get({variant}, '$', 'ARRAY<{element_type}>')"
+def members(text: str) -> str:
+    """The members of the valid JSON object in ``text``, in order and with repeated keys.
+
+    Each has its ``key``; its ``kind``, which is a `type_of` or "integer" for a bare 64-bit one; its value as ``text``,
+    null for a JSON null; and that as ``json``.
+    """
+    kind = f"IF(schema_of_variant(item) = 'BIGINT', 'integer', {type_of('item')})"
+    return f"""zip_with(
+        map_entries(from_json({text}, 'MAP<STRING, STRING>')),
+        map_values(from_json({text}, 'MAP<STRING, VARIANT>')),
+        (member, item) -> named_struct(
+            'key', member.key,
+            'kind', IF(member.value IS NULL, 'null', {kind}),
+            'text', member.value,
+            'json', IF(schema_of_variant(item) = 'STRING', to_json(item), coalesce(member.value, 'null'))
+        )
+    )"""
 
 
 def entries(text: str) -> str:
@@ -53,7 +86,11 @@ def entries(text: str) -> str:
 def canonical(text: str) -> str:
     """One spelling for all texts of the same JSON value. JSON null and invalid JSON give null."""
     spelt = _only_if(f"to_json({value(text)})", "parsed <> 'null'")
-    return f"get({spelt}, 0)"
+    # A number with an exponent is read as a double. It is written out in full, as every other number is.
+    in_full = f"format_number(DOUBLE(part) + 0, '0.' || repeat('#', {_MOST_DECIMALS_OF_A_DOUBLE}))"
+    part = f"IF(part NOT LIKE '\"%' AND part RLIKE {quote_text(_DOUBLE_SPELLING)}, {in_full}, part)"
+    respelt = f"array_join(transform(regexp_extract_all(spelt, {_JSON_PART}, 0), part -> {part}), '')"
+    return f"get(transform({spelt}, spelt -> IF(spelt RLIKE {quote_text(_DOUBLE_SPELLING)}, {respelt}, spelt)), 0)"
 
 
 def objects(text: str, fields: Mapping[str, str]) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.expressions import require_choice
+from vitrine.functions.expressions import quote_name, require_choice
 from vitrine.session import shuffle_partitions
 
 HOT_KEY_ROWS = 20_000
@@ -48,6 +48,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int]
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key, the only column of the distinct ``keys``, is null or not among those.
+
+    Nothing is salted, so rows that are bucketed by the key aren't shuffled. Instead, the rows of hot keys bypass
+    the join, and are compared with a broadcast of the at most `MAX_HOT_KEYS` hot ones among ``keys``.
+    """
+    (key,) = keys.columns
+    columns = [quote_name(name) for name in rows.columns]
+    if hot := hot_keys(rows, key):
+        is_hot = _fingerprint(F.col(key).cast(rows.schema[key].dataType)).isin(hot)
+        apart = rows.where(is_hot).join(F.broadcast(keys.where(is_hot)), key, "left_anti")
+        return rows.where(~is_hot).join(keys, key, "left_anti").union(apart).select(columns)
+    return rows.join(keys, key, "left_anti").select(columns)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
     """Fingerprints of the keys, null included, that a sample shows to have too many rows for one task."""
     sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key)

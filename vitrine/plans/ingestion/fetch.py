@@ -1,4 +1,4 @@
-"""Fetching every listed object once, in a way that can be stopped and started again."""
+"""Fetching every listed object, in a way that can be stopped and started again."""
 
 from __future__ import annotations
 
@@ -6,96 +6,145 @@ import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.functions import json_sql
-from vitrine.plans.ingestion.load import DEPARTMENTS, OBJECTS, describe_load, first_listed, listed_objects
-from vitrine.session import materialize
-from vitrine.sources.responses import department_rows, listing_rows
-from vitrine.sources.service import AnswerSource, LiveService, RecordedService
+from vitrine.operators.dedupe import latest
+from vitrine.operators.joins import lookup_join
+from vitrine.operators.values import literal_rows
+from vitrine.plans.ingestion.load import DEPARTMENTS, OBJECTS, first_listed
+from vitrine.session import materialize, materialize_in_parts
+from vitrine.sources.responses import department_rows, listing_pages, listing_rows, object_rows
+from vitrine.sources.service import IS_BUSY, RecordedService, Service
 from vitrine.sources.tables import read_table
-from vitrine.sources.warehouse import Warehouse
+from vitrine.sources.warehouse import GrowingTable, Warehouse
 
 OUTCOMES = "fetch_outcomes"
 FAILURES = "fetch_failures"
 
 BATCH_SIZE = 100_000
-MAX_BATCHES = 1000
 
-_OUTCOME = f"""
-    CASE
-        WHEN status_code IS NULL THEN 'no_answer'
-        WHEN status_code <> 200 THEN 'failed'
-        WHEN {json_sql.is_object("body")} THEN 'fetched'
-        ELSE 'invalid'
-    END"""
+_STORED_COLUMNS = "object_id BIGINT, outcome STRING, status_code INT, attempts BIGINT, body STRING, batch INT"
 
 log = logging.getLogger(__name__)
 
 
-def resumable_object_fetch(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+class IncompleteCrawlError(RuntimeError):
+    """The service left something unanswered, so the stored tables were kept. Resuming the crawl asks again."""
+
+
+def resumable_object_fetch(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Fetch each listed object from the recorded answers, carrying on where an earlier run stopped."""
-    recording = RecordedService(read_table(spark, data_dir, "object_responses"))
-    listing = read_table(spark, data_dir, "object_listing")
-    # Every batch reads the whole recording, so a few large ones are cheaper than many small ones.
-    return fetch_missing(listing, recording, warehouse or Warehouse.scratch(spark), max_batches=4)
+    listing, warehouse = read_table(spark, data_dir, "object_listing"), warehouse or Warehouse.scratch(spark)
+    return fetch_missing(listing, RecordedService(data_dir), warehouse, batch_size).drop("attempts")
 
 
-def fetch_missing(
-    listing: DataFrame,
-    source: AnswerSource,
-    warehouse: Warehouse,
+def replay_service_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    crawl: str = "replay",
+    publish_incomplete: bool = True,
     batch_size: int = BATCH_SIZE,
-    max_batches: int = MAX_BATCHES,
 ) -> DataFrame:
-    """Ask ``source`` about each listed ``object_id`` that has no stored outcome yet, and return all outcomes.
+    """Run a whole load against the recorded answers, from the request for all ids on, and show how each entry fared.
 
-    An ``outcome`` is "fetched", with the ``body``, or else "no_answer", "failed" or "invalid". Outcomes are
-    stored batch by batch, so a stop costs at most one batch of requests. Batches grow beyond ``batch_size``
-    where there would be more than ``max_batches``. The ids that weren't fetched are also kept, with their
-    status, in the table ``fetch_failures``.
+    An id is asked for again while the service is busy. It is "loaded", "failed" or "invalid", or "pending" if its
+    recorded answers run out. A recording can't be completed later, so by default an incomplete load is published.
     """
-    ids = listing.select("object_id").distinct()
-    resuming = warehouse.exists(OUTCOMES)
-    pending = materialize(ids.join(warehouse.read(OUTCOMES), "object_id", "left_anti") if resuming else ids)
-    needed = min(math.ceil(pending.count() / batch_size), max_batches)
-    # Even a first run without ids must create the table.
-    batches = needed if resuming else max(needed, 1)
-    for batch in range(batches):
-        answers = source.answer(pending.where(f"pmod(xxhash64(object_id), {batches}) = {batch}"))
-        rated = answers.selectExpr("object_id", f"{_OUTCOME} AS outcome", "status_code", "body")
-        warehouse.append(OUTCOMES, rated.selectExpr("* EXCEPT (body)", "IF(outcome = 'fetched', body, NULL) AS body"))
-        log.info("Stored the outcomes of batch %d of %d", batch + 1, batches)
-    outcomes = warehouse.read(OUTCOMES)
-    warehouse.replace(FAILURES, outcomes.where("outcome <> 'fetched'").drop("body"))
-    return outcomes
-
-
-def fetch_bodies(
-    listing: DataFrame, source: AnswerSource, warehouse: Warehouse, max_batches: int = MAX_BATCHES
-) -> DataFrame:
-    """`fetch_missing`, returning only the ``object_id`` and ``body`` of the objects that were fetched."""
-    outcomes = fetch_missing(listing, source, warehouse, max_batches=max_batches)
-    return outcomes.where("outcome = 'fetched'").select("object_id", "body")
+    service, warehouse = RecordedService(data_dir, retries=True), warehouse or Warehouse.scratch(spark)
+    entries = load_from_service(service, warehouse, crawl, None, publish_incomplete, batch_size)
+    return object_rows(entries, keep=["list_position", "object_id", "attempts", "outcome"]).selectExpr(
+        "list_position", "object_id", "attempts", "IF(outcome = 'fetched', 'loaded', outcome) AS outcome", "title"
+    )
 
 
 def load_from_service(
-    service: LiveService, warehouse: Warehouse, crawl: str, sample_size: int | None = None
+    service: Service,
+    warehouse: Warehouse,
+    crawl: str,
+    sample_size: int | None = None,
+    publish_incomplete: bool = False,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Load the objects and departments tables straight from the web service, and report what each holds.
+    """Load the objects and departments tables from a service, and return each listing entry with its outcome.
 
     The answers are kept under the name ``crawl``: the same name resumes a crawl, and a new one asks afresh.
-    With ``sample_size``, only that many listed objects are loaded. If the service gives no lists or no
-    object at all, the tables stay as they are.
+    With ``sample_size``, only that many listed objects are loaded. While a list, a page of one or an object is
+    unanswered, both tables stay as they are and `IncompleteCrawlError` is raised, unless ``publish_incomplete``.
     """
+
+    def require(is_met: bool, lack: str) -> None:
+        if not is_met and not publish_incomplete:
+            raise IncompleteCrawlError(f"the service gave no {lack}; resume the crawl {crawl!r} later")
+        if not is_met:
+            log.warning("Publishing the crawl %r although the service gave no %s", crawl, lack)
+
     spark = warehouse.spark
-    listing = materialize(listing_rows(service.document(spark, "objects")))
-    departments = materialize(department_rows(service.document(spark, "departments")))
-    if listing.isEmpty() or departments.isEmpty():
-        raise RuntimeError(f"{service.base_url} gave no list of objects or none of departments")
-    listed = first_listed(listing, sample_size)
-    bodies = fetch_bodies(listed, service, Warehouse(spark, f"{warehouse.root}/_crawls/{crawl}"))
-    if bodies.isEmpty():
-        raise RuntimeError(f"{service.base_url} gave none of the listed objects")
-    warehouse.replace(OBJECTS, listed_objects(listed, bodies))
+    pages = materialize(listing_pages(service.listing_responses(spark)))
+    departments = materialize(department_rows(service.department_responses(spark)))
+    require(bool(pages.selectExpr("every(object_ids IS NOT NULL)").first()[0]), "complete list of objects")
+    require(not departments.isEmpty(), "list of departments")
+
+    listing = materialize(first_listed(listing_rows(pages), sample_size).select("list_position", "object_id"))
+    progress = Warehouse(spark, f"{warehouse.root}/_crawls/{crawl}")
+    outcomes = fetch_missing(listing, service, progress, batch_size, retry_busy=True)
+    # Bodies are many times larger than their files suggest, so Spark must not choose to broadcast them.
+    entries = lookup_join(listing, outcomes.hint("merge"), "object_id", "inner")
+    pending = progress.read(FAILURES).where("outcome = 'pending'").join(listing, "object_id", "left_semi").count()
+    require(pending == 0, f"final answer for {pending} objects")
+
+    warehouse.replace(OBJECTS, object_rows(entries.where("outcome = 'fetched'")))
     warehouse.replace(DEPARTMENTS, departments)
-    return describe_load(warehouse)
+    return entries
+
+
+def fetch_missing(
+    listing: DataFrame, service: Service, warehouse: Warehouse, batch_size: int = BATCH_SIZE, retry_busy: bool = False
+) -> DataFrame:
+    """Ask the service about each listed ``object_id`` that has no final outcome yet, and return all outcomes.
+
+    An ``outcome`` is "fetched", with the ``body``, or else "no_answer", "failed" or "invalid". With ``retry_busy``,
+    an id for which the service was busy is "pending" instead, and is asked for again by the next run. Outcomes are
+    stored about ``batch_size`` at a time, so a stop costs at most that many requests. The ids that weren't fetched
+    are also kept, with their status, in the table ``fetch_failures``.
+    """
+    stored = GrowingTable(warehouse, OUTCOMES)
+    ids = listing.select("object_id").distinct()
+    if earlier := stored.batches():
+        ids = ids.join(stored.read().where("outcome <> 'pending'"), "object_id", "left_anti")
+    wanted = materialize(ids)
+    batches = math.ceil(wanted.count() / batch_size)
+    if batches:
+        parts = materialize_in_parts(service.prepare(wanted), F.pmod(F.xxhash64("object_id"), F.lit(batches)))
+        for done, requests in enumerate(parts):
+            batch = max(earlier, default=-1) + 1 + done
+            stored.add(batch, _rated(service.answer(requests), retry_busy).withColumn("batch", F.lit(batch)))
+            log.info("Stored the outcomes of batch %d of %d", done + 1, batches)
+    elif not earlier:
+        stored.add(0, literal_rows(warehouse.spark, [], _STORED_COLUMNS))
+    outcomes = _current(stored.read()) if retry_busy else stored.read().where("outcome <> 'pending'")
+    warehouse.replace(FAILURES, outcomes.where("outcome <> 'fetched'").drop("body", "batch"))
+    return outcomes.drop("batch")
+
+
+def _rated(answers: DataFrame, retry_busy: bool) -> DataFrame:
+    outcome = f"""
+        CASE
+            WHEN {retry_busy} AND {IS_BUSY} THEN 'pending'
+            WHEN status_code IS NULL THEN 'no_answer'
+            WHEN status_code <> 200 THEN 'failed'
+            WHEN {json_sql.is_object("body")} THEN 'fetched'
+            ELSE 'invalid'
+        END"""
+    rated = answers.selectExpr("object_id", f"{outcome} AS outcome", "status_code", "attempts", "body")
+    return rated.withColumn("body", F.expr("IF(outcome = 'fetched', body, NULL)"))
+
+
+def _current(outcomes: DataFrame) -> DataFrame:
+    """Each id's final outcome, of which it has at most one, or else its latest pending one."""
+    final = outcomes.where("outcome <> 'pending'")
+    pending = latest(outcomes.where("outcome = 'pending'"), ["object_id"], ["batch"])
+    return final.unionByName(pending.join(final, "object_id", "left_anti"))

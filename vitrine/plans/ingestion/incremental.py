@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from vitrine.functions.expressions import literal
 from vitrine.functions.periods import parse_utc_time
 from vitrine.operators.dedupe import latest
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import without_keys
 from vitrine.operators.values import single_value
 from vitrine.plans.ingestion.load import OBJECTS
+from vitrine.sources.merging import replace_keys, store_by_key
 from vitrine.sources.responses import object_rows, requested_since, with_edit_time
 from vitrine.sources.tables import read_table
 from vitrine.sources.warehouse import Warehouse
@@ -33,23 +34,14 @@ def upsert_objects(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     if not warehouse.exists(OBJECTS):
-        warehouse.replace(OBJECTS, read_table(spark, data_dir, "raw_objects"))
+        store_by_key(warehouse, OBJECTS, read_table(spark, data_dir, "raw_objects"), "objectid")
+    before = warehouse.read(OBJECTS)
     responses = requested_since(read_table(spark, data_dir, "object_responses"), since)
-    changes = warehouse.replace(CHANGES, newer_objects(warehouse.read(OBJECTS), responses))
-    actions = changes.select("objectid", "action")
-    merged = replace_keys(warehouse, OBJECTS, changes.select("objectid"), changes.drop("action"))
-    return lookup_join(merged, actions, "objectid").selectExpr(
-        "objectid", "coalesce(action, 'kept') AS action", "title", "department", "gallerynumber", "metadatadate"
-    )
-
-
-def replace_keys(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Swap a table's rows for ``rows`` wherever their key is among the distinct ``keys``, and return the table."""
-    stored = warehouse.read(table)
-    if keys.isEmpty():
-        return stored
-    untouched = lookup_join(stored, keys, keys.columns[0], "left_anti")
-    return warehouse.replace(table, untouched.unionByName(rows).select(stored.columns))
+    changes = warehouse.replace(CHANGES, newer_objects(before, responses))
+    replace_keys(warehouse, OBJECTS, changes.select("objectid"), changes.drop("action"))
+    shown = ("objectid", "action", "title", "department", "gallerynumber", "metadatadate")
+    kept = without_keys(before.withColumn("action", F.lit("kept")).select(*shown), changes.select("objectid"))
+    return kept.union(changes.select(*shown))
 
 
 def newer_objects(objects: DataFrame, responses: DataFrame) -> DataFrame:

@@ -3,6 +3,25 @@ WITH newest AS (
     FROM object_responses
     WHERE status_code = 200 AND json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
     QUALIFY row_number() OVER (PARTITION BY object_id ORDER BY requested_at DESC, response_id DESC) = 1
+), usual_keys AS (
+    SELECT unnest([
+        'objectID', 'isHighlight', 'accessionNumber', 'accessionYear', 'isPublicDomain', 'primaryImage',
+        'primaryImageSmall', 'additionalImages', 'constituents', 'department', 'objectName', 'title', 'culture',
+        'period', 'dynasty', 'reign', 'portfolio', 'artistRole', 'artistPrefix', 'artistDisplayName',
+        'artistDisplayBio', 'artistSuffix', 'artistAlphaSort', 'artistNationality', 'artistBeginDate',
+        'artistEndDate', 'artistGender', 'artistWikidata_URL', 'artistULAN_URL', 'objectDate', 'objectBeginDate',
+        'objectEndDate', 'medium', 'dimensions', 'measurements', 'creditLine', 'geographyType', 'city', 'state',
+        'county', 'country', 'region', 'subregion', 'locale', 'locus', 'excavation', 'river', 'classification',
+        'rightsAndReproduction', 'linkResource', 'metadataDate', 'repository', 'objectURL', 'tags',
+        'objectWikidata_URL', 'isTimelineWork', 'GalleryNumber'
+    ]) AS name
+), members AS (
+    SELECT object_id, name, member.value
+    FROM newest, json_each(body) AS member, usual_keys
+    WHERE lower(member.key) = lower(name)
+    QUALIFY row_number() OVER (PARTITION BY object_id, name ORDER BY member.key = name DESC, member.id DESC) = 1
+), respelt AS (
+    SELECT object_id, json_group_object(name, value) AS body FROM members GROUP BY object_id
 )
 SELECT
     TRY_CAST(regexp_extract(body -> 'objectID', '^-?[0-9]+$') AS BIGINT) AS objectid,
@@ -65,4 +84,4 @@ SELECT
     CASE json_type(body, 'isTimelineWork') WHEN 'BOOLEAN' THEN (body ->> 'isTimelineWork') = 'true' END
         AS istimelinework,
     json_value(body, 'GalleryNumber') ->> '$' AS gallerynumber
-FROM object_listing JOIN newest USING (object_id)
+FROM object_listing SEMI JOIN newest USING (object_id) LEFT JOIN respelt USING (object_id)

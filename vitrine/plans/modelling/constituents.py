@@ -11,8 +11,8 @@ from vitrine.functions import json_sql
 from vitrine.operators.components import least_connected
 from vitrine.operators.dedupe import latest
 from vitrine.operators.joins import lookup_join
-from vitrine.plans.ingestion.incremental import replace_keys
 from vitrine.session import materialize
+from vitrine.sources.merging import replace_keys, store_by_key
 from vitrine.sources.responses import REQUEST_ORDER, requested_since, usable_with_list
 from vitrine.sources.tables import read_table
 from vitrine.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def refresh_changed_constituents(
     if not warehouse.exists(CURRENT_CONSTITUENTS):
         loaded = read_table(spark, data_dir, "raw_objects").where("objectid IS NOT NULL")
         lists = loaded.selectExpr("objectid AS object_id", f"{_CREDITS} AS elements")
-        warehouse.replace(CURRENT_CONSTITUENTS, _credit_rows(lists, "stored"))
+        store_by_key(warehouse, CURRENT_CONSTITUENTS, _credit_rows(lists, "stored"), "object_id")
     recent = requested_since(read_table(spark, data_dir, "object_responses"), since)
     candidates = usable_with_list(recent, "constituents", _CREDIT).select("object_id", *REQUEST_ORDER, "elements")
     refetched = materialize(latest(candidates, ["object_id"], REQUEST_ORDER).select("object_id", "elements"))

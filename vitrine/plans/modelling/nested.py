@@ -25,7 +25,7 @@ CONSTITUENT_IDS = json_sql.elements("constituents", "STRUCT<constituentID: STRIN
 TAG_TERMS = json_sql.elements("tags", "STRUCT<term: STRING>") + ".term"
 MEASURED_ELEMENTS = f"""coalesce(
     {json_sql.well_typed_value("measurements", f"ARRAY<{MEASURED_ELEMENT}>")},
-    {with_numeric_sizes(json_sql.value("measurements", f"ARRAY<{SENT_ELEMENT}>"))}
+    {with_numeric_sizes(json_sql.elements("measurements", SENT_ELEMENT))}
 )"""
 
 

@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from vitrine.sources import locations
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -74,3 +76,11 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = scratch_folder(df.sparkSession)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def materialize_in_parts(df: DataFrame, part: Column) -> Iterator[DataFrame]:
+    """`materialize` with a folder for each value of the integer ``part``, giving tables that read only their own."""
+    folder = scratch_folder(df.sparkSession)
+    df.withColumn("part_no", part).hint("rebalance", "part_no").write.parquet(folder, partitionBy="part_no")
+    for part_folder in locations.matching(df.sparkSession, f"{folder}/part_no=*"):
+        yield df.sparkSession.read.schema(df.schema).parquet(part_folder)

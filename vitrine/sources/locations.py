@@ -1,10 +1,16 @@
-"""Questions about paths on whatever storage Spark reads, which PySpark has no calls for."""
+"""Small operations on paths of whatever storage Spark reads, which PySpark has no calls for."""
 
 from __future__ import annotations
 
+import os
+import uuid
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_OBJECT_STORES = ("s3", "s3a", "gs")
+
 
 def hadoop_path(spark: SparkSession, location: str) -> JavaObject:
     """A location as Hadoop's ``Path``."""
@@ -29,3 +35,42 @@ def exists(spark: SparkSession, location: str) -> bool:
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether there is a single file at a location."""
     return file_system(spark, location).isFile(hadoop_path(spark, location))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, sorted."""
+    found = file_system(spark, pattern).globStatus(hadoop_path(spark, pattern)) or []
+    return [entry.getPath().toString() for entry in found]
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    file_system(spark, location).mkdirs(hadoop_path(spark, location))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    with closing(file_system(spark, location).open(hadoop_path(spark, location))) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def replace_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small file such that a reader finds either the old or the new text.
+
+    An object store shows an upload only once it is complete. Elsewhere a draft is renamed over the file.
+    """
+    files, target = file_system(spark, location), hadoop_path(spark, location)
+    scheme = files.getUri().getScheme()
+    if scheme == "file":
+        # A checksum file beside the text couldn't be replaced in the same step.
+        files = files.getRawFileSystem()
+    draft = target if scheme in _OBJECT_STORES else target.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(files.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if scheme == "file":
+        os.replace(draft.toUri().getPath(), target.toUri().getPath())
+    elif draft is not target:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, target, options)

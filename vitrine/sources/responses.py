@@ -8,13 +8,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import json_sql
 from vitrine.functions.expressions import literal
 from vitrine.functions.periods import parse_utc_time
-from vitrine.operators.dedupe import latest
+from vitrine.operators.dedupe import earliest, latest
 from vitrine.sources.schemas import NESTED_KEYS, OBJECT_TYPES
 
 REQUEST_ORDER = ("requested_at", "response_id")
@@ -44,8 +44,13 @@ def usable(responses: DataFrame, **fields: str) -> DataFrame:
 
 def usable_with_list(responses: DataFrame, key: str, element_type: str = "VARIANT") -> DataFrame:
     """Keep the usable responses and add the array under ``key`` as ``elements``; null if there is no array."""
-    elements = json_sql.elements_of(f"record.{key}", element_type)
-    return _with_record(responses, {key: "VARIANT"}).selectExpr("* EXCEPT (record)", f"{elements} AS elements")
+    parsed = _with_record(responses, {key: "VARIANT"})
+    if element_type == "VARIANT":
+        return parsed.selectExpr("* EXCEPT (record)", f"{json_sql.elements_of(f'record.{key}')} AS elements")
+    # The array is read from its text, as it is in the objects table, so that both give the same values.
+    text = f"IF({json_sql.elements_of(f'record.{key}')} IS NULL, NULL, from_json(body, '{key} STRING').{key})"
+    listed = parsed.selectExpr("* EXCEPT (record)", f"explode(array({text})) AS listed")
+    return listed.selectExpr("* EXCEPT (listed)", f"{json_sql.elements('listed', element_type)} AS elements")
 
 
 def with_edit_time(responses: DataFrame) -> DataFrame:
@@ -63,8 +68,9 @@ def latest_bodies(responses: DataFrame) -> DataFrame:
 def object_rows(bodies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn usable bodies into the columns of the objects table, after the columns named in ``keep``.
 
-    A value that doesn't fit its column becomes null and harms no other. A text column takes any single
-    value; only the nested columns also take an array or object, which they keep as JSON text.
+    A key may be in any letter case; of several spellings the usual one counts, or else the last. A value that
+    doesn't fit its column becomes null and harms no other. A text column takes any single value; only the nested
+    columns also take an array or object, which they keep as JSON text.
     """
     declared = ", ".join(f"{key} {sql_type}" for key, sql_type in OBJECT_TYPES.items())
     plain = [key for key, sql_type in OBJECT_TYPES.items() if sql_type == "STRING" and key not in NESTED_KEYS]
@@ -76,7 +82,8 @@ def object_rows(bodies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     values = {key: f"record.{key}" for key in OBJECT_TYPES}
     values.update({key: f"IF(array_contains(nested_keys, '{key}'), NULL, record.{key})" for key in plain})
     return (
-        bodies.selectExpr("*", f"from_json(body, '{declared}') AS record")
+        bodies.withColumn("body", F.expr(_with_usual_keys("body")))
+        .selectExpr("*", f"from_json(body, '{declared}') AS record")
         .selectExpr("*", f"IF({in_doubt}, map_keys({nested}), NULL) AS nested_keys")
         .selectExpr(*keep, *(f"{value} AS {key.lower()}" for key, value in values.items()))
     )
@@ -93,12 +100,34 @@ def department_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def listing_rows(response: DataFrame) -> DataFrame:
-    """The object listing, from the service's answer to a request for all object ids."""
-    listed = usable_with_list(response, "objectIDs").selectExpr("posexplode(elements) AS (position, id)")
-    return listed.selectExpr(
-        "CAST(position + 1 AS BIGINT) AS list_position", f"{json_sql.exactly('id', 'BIGINT')} AS object_id"
-    ).where("object_id IS NOT NULL")
+def listing_pages(responses: DataFrame) -> DataFrame:
+    """Each ``page_no`` of the list of objects, with the ``object_ids`` of its first good answer, or null without one.
+
+    Only elements that are written as integers are ids.
+    """
+    listed = json_sql.elements_of(f"get({json_sql.objects('body', {'objectIDs': 'VARIANT'})}, 0).objectIDs")
+    ids = f"array_compact(transform({listed}, element -> {json_sql.exactly('element', 'BIGINT')}))"
+    answers = responses.selectExpr("page_no", *REQUEST_ORDER, f"IF(status_code = 200, {ids}, NULL) AS object_ids")
+    return earliest(answers, ["page_no"], ["object_ids IS NULL", *REQUEST_ORDER]).select("page_no", "object_ids")
+
+
+def listing_rows(pages: DataFrame) -> DataFrame:
+    """The object listing, from a stored result of `listing_pages`. Only the pages' sizes meet in one task."""
+    sizes = pages.selectExpr("page_no", "coalesce(array_size(object_ids), 0) AS ids")
+    starts = sizes.select("page_no", (F.sum("ids").over(Window.orderBy("page_no")) - F.col("ids")).alias("ids_before"))
+    entries = pages.join(starts, "page_no").selectExpr("ids_before", "posexplode(object_ids) AS (place, object_id)")
+    return entries.selectExpr("ids_before + place + 1 AS list_position", "object_id")
+
+
+def _with_usual_keys(body: str) -> str:
+    """A body that has every known key in its usual spelling too. Only the rare ones with another are rewritten."""
+    usual, lower_case = (", ".join(f"'{spell(key)}'" for key in OBJECT_TYPES) for spell in (str, str.lower))
+    is_unusual = f"key NOT IN ({usual}) AND lower(key) IN ({lower_case})"
+    usual_key = f"try_element_at(map_from_arrays(array({lower_case}), array({usual})), lower(member.key))"
+    respelt = f"""transform({json_sql.members(body)}, member -> concat('"', {usual_key}, '":', member.json, ','))"""
+    # The last of repeated keys counts, so the body's own members follow the respelt ones.
+    rewritten = f"concat('{{', array_join({respelt}, ''), substring({body}, instr({body}, '{{') + 1))"
+    return f"IF(exists(json_object_keys({body}), key -> {is_unusual}), {rewritten}, {body})"
 
 
 def _with_record(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame:

@@ -30,6 +30,7 @@ TABLE_SCHEMAS = {
         response_id BIGINT, object_id BIGINT, requested_at TIMESTAMP_NTZ, status_code INT, elapsed_ms INT,
         body STRING""",
     "department_responses": "response_id BIGINT, requested_at TIMESTAMP_NTZ, status_code INT, body STRING",
+    "listing_responses": "response_id BIGINT, page_no BIGINT, requested_at TIMESTAMP_NTZ, status_code INT, body STRING",
     "raw_objects": ", ".join(f"{key.lower()} {sql_type}" for key, sql_type in OBJECT_TYPES.items()),
     "raw_departments": "departmentid BIGINT, departmentname STRING",
     "prod_objects": """
@@ -39,6 +40,11 @@ TABLE_SCHEMAS = {
     "declared_checks": """
         check_id BIGINT, column_name STRING, check_type STRING, min_value BIGINT, max_value BIGINT,
         value_list ARRAY<STRING>, pattern STRING, severity STRING, warn_above BIGINT, error_above BIGINT""",
+    "suite_checks": """
+        check_id BIGINT, suite STRING, table_name STRING, column_name STRING, check_type STRING,
+        group_by ARRAY<STRING>, other_table STRING, other_column STRING, min_value BIGINT, max_value BIGINT,
+        value_list ARRAY<STRING>, quote_values BOOLEAN, pattern STRING, severity STRING, warn_above BIGINT,
+        error_above BIGINT""",
     "valuation_files": "file_id BIGINT, file_name STRING, content STRING",
     "gallery_placements": """
         placement_id BIGINT, object_id BIGINT, sequence_no INT, gallery_number STRING, valid_from DATE,

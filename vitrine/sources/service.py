@@ -1,8 +1,4 @@
-"""Sources of answers about objects: the collection's web service, or a log recorded from it.
-
-Both turn a table of ``object_id`` values into ``object_id``, ``status_code`` and ``body``, with a null
-status where nothing answered, so one can stand in for the other.
-"""
+"""The collection's web service, and a recording of it that can stand in for it."""
 
 from __future__ import annotations
 
@@ -21,21 +17,35 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.periods import now
 from vitrine.operators.dedupe import earliest
+from vitrine.operators.joins import lookup_join
+from vitrine.session import materialize
 from vitrine.sources.responses import REQUEST_ORDER
+from vitrine.sources.tables import read_table
 
 TIMEOUT_SECONDS = 30
 
-# The statuses that say nothing about the object: no answer at all, too many requests, and passing faults.
-BUSY_STATUSES = frozenset({None, 429, 500, 502, 503, 504})
+# The statuses that say nothing about the object: no answer at all, too many requests, and the server's faults.
+TOO_MANY_REQUESTS = 429
+FIRST_SERVER_FAULT = 500
+IS_BUSY = f"(status_code IS NULL OR status_code = {TOO_MANY_REQUESTS} OR status_code >= {FIRST_SERVER_FAULT})"
 
 Answer = tuple[int | None, str | None]
 
 
-class AnswerSource(Protocol):
-    """Anything that can be asked about objects."""
+class Service(Protocol):
+    """Anything that can be asked about the collection. A null ``status_code`` means that nothing answered."""
+
+    def listing_responses(self, spark: SparkSession) -> DataFrame:
+        """A log of the answers to the request for all object ids, each with its ``page_no``."""
+
+    def department_responses(self, spark: SparkSession) -> DataFrame:
+        """A log of the answers to the request for the departments."""
 
-    def answer(self, ids: DataFrame) -> DataFrame:
-        """One row of ``object_id``, ``status_code`` and ``body`` for each of the distinct ``ids``."""
+    def prepare(self, ids: DataFrame) -> DataFrame:
+        """Turn each distinct ``object_id`` into a request, doing at once what needn't be repeated for each batch."""
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The ``object_id``, last ``status_code``, ``body`` and number of ``attempts`` of some prepared requests."""
 
 
 def http_get(url: str) -> Answer:
@@ -67,12 +77,23 @@ class LiveService:
     first_pause_seconds: float = 1.0
     get: Callable[[str], Answer] = http_get
 
-    def answer(self, ids: DataFrame) -> DataFrame:
+    def listing_responses(self, spark: SparkSession) -> DataFrame:
+        """Request the list of object ids, which the service sends as a single page."""
+        return self._document(spark, "objects").withColumn("page_no", F.lit(1).cast("long"))
+
+    def department_responses(self, spark: SparkSession) -> DataFrame:
+        """Request the list of departments."""
+        return self._document(spark, "departments")
+
+    def prepare(self, ids: DataFrame) -> DataFrame:
+        """An id is all that a request needs."""
+        return ids
+
+    def answer(self, requests: DataFrame) -> DataFrame:
         """Request each object."""
-        return self._request(ids.select("object_id").repartition(self.tasks, "object_id"), "objects/{}")
+        return self._request(requests.select("object_id").repartition(self.tasks, "object_id"), "objects/{}")
 
-    def document(self, spark: SparkSession, resource: str) -> DataFrame:
-        """Request a single resource, such as ``departments``, as a response log of one row."""
+    def _document(self, spark: SparkSession, resource: str) -> DataFrame:
         request = spark.range(1, 2, numPartitions=1).toDF("response_id")
         return self._request(request, resource).withColumn("requested_at", now("UTC"))
 
@@ -80,38 +101,61 @@ class LiveService:
         """Request ``path`` for each value of the only column of ``keys``, which fills its ``{}``."""
         (key,) = keys.columns
         base_url, get, threads = self.base_url.rstrip("/"), self.get, self.requests_per_task
-        pauses = [self.first_pause_seconds * 2**retry for retry in range(self.attempts - 1)]
+        pauses = [0, *(self.first_pause_seconds * 2**retry for retry in range(self.attempts - 1))]
+        layout = pa.schema({key: pa.int64(), "status_code": pa.int32(), "body": pa.string(), "attempts": pa.int64()})
 
-        def request(url: str) -> Answer:
-            for pause in pauses:
-                status, body = get(url)
-                if status not in BUSY_STATUSES:
-                    return status, body
+        def request(url: str) -> tuple[int | None, str | None, int]:
+            for attempt, pause in enumerate(pauses, 1):
                 time.sleep(pause)
-            return get(url)
+                status, body = get(url)
+                if status is not None and status != TOO_MANY_REQUESTS and status < FIRST_SERVER_FAULT:
+                    return status, body, attempt
+            return status, body, len(pauses)
 
         def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(threads) as pool:
                 for batch in batches:
                     urls = [f"{base_url}/{path.format(value)}" for value in batch[key].to_pylist()]
-                    answers = list(pool.map(request, urls))
-                    statuses = pa.array([status for status, _ in answers], pa.int32())
-                    bodies = pa.array([body for _, body in answers], pa.string())
-                    yield pa.record_batch([batch[key], statuses, bodies], names=[key, "status_code", "body"])
+                    yield pa.record_batch([batch[key], *zip(*pool.map(request, urls))], schema=layout)
 
         typed = keys.select(F.col(key).cast("bigint"))
-        return typed.mapInArrow(request_all, f"{key} BIGINT, status_code INT, body STRING")
+        return typed.mapInArrow(request_all, f"{key} BIGINT, status_code INT, body STRING, attempts BIGINT")
 
 
 @dataclass(frozen=True)
 class RecordedService:
-    """A response log that answers each id with the earliest response recorded for it."""
+    """The response logs of a data folder, which answer repeated requests for an id in their recorded order.
 
-    responses: DataFrame
+    Without ``retries`` an id gets its first answer, and with them the first in which the service wasn't busy.
+    """
 
-    def answer(self, ids: DataFrame) -> DataFrame:
-        """Look each object up in the log."""
-        log = self.responses.select("object_id", *REQUEST_ORDER, "status_code", "body")
+    data_dir: str
+    retries: bool = False
+
+    def listing_responses(self, spark: SparkSession) -> DataFrame:
+        """The recorded pages of the list of object ids."""
+        return read_table(spark, self.data_dir, "listing_responses")
+
+    def department_responses(self, spark: SparkSession) -> DataFrame:
+        """The recorded lists of departments."""
+        return read_table(spark, self.data_dir, "department_responses")
+
+    def prepare(self, ids: DataFrame) -> DataFrame:
+        """Put each id's answer beside it, so that the log isn't searched again for every batch."""
+        log = read_table(ids.sparkSession, self.data_dir, "object_responses").drop("elapsed_ms")
+        passed_over = F.expr(IS_BUSY) & self.retries
+        final = earliest(log.where(~passed_over), ["object_id"], REQUEST_ORDER)
+        waits = ids.withColumn("waits", F.lit(0))
+        if self.retries:
+            final = materialize(final)
+            ends = final.select("object_id", F.struct(*REQUEST_ORDER).alias("final"))
+            busy = lookup_join(log.where(passed_over).select("object_id", *REQUEST_ORDER), ends, "object_id")
+            before_final = busy.where(F.isnull("final") | (F.struct(*REQUEST_ORDER) < F.col("final")))
+            waits = ids.join(before_final.groupBy("object_id").agg(F.expr("count(*) AS waits")), "object_id", "left")
         # Bodies are many times larger than their files suggest, so Spark must not choose to broadcast them.
-        first_answers = earliest(log, ["object_id"], REQUEST_ORDER).hint("merge")
-        return ids.join(first_answers, "object_id", "left").select("object_id", "status_code", "body")
+        return waits.join(final.hint("merge"), "object_id", "left")
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Hand out the answers that `prepare` found. An id whose recorded answers ran out has a null status."""
+        attempts = "BIGINT(coalesce(waits, 0) + INT(response_id IS NOT NULL)) AS attempts"
+        return requests.selectExpr("object_id", "status_code", "body", attempts)

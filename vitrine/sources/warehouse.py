@@ -1,42 +1,30 @@
 """Stored Parquet tables whose readers see each write either whole or not at all.
 
-Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here every write
-goes to a fresh folder, and only then is a small numbered manifest renamed into the table's folder to name
-its files. A job that stops midway leaves the table as it was, a table can be rebuilt from itself, and
-nothing is ever deleted. Each table expects one writer at a time.
+Overwriting a Parquet folder in place destroys the old rows before the new ones exist. Here Spark writes
+to a fresh folder, and only then is the table's pointer file switched to it. A job that stops midway leaves
+the table as it was, a table can be rebuilt from itself, and no rows are ever deleted. If two jobs write one
+table, the later one wins.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitrine.session import scratch_folder, temporary_settings
 from vitrine.sources import locations
-
-NO_BATCH = -1
+from vitrine.sources.buckets import Buckets
 
 _DATA = "_data"
+_POINTER = "current.json"
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
-@dataclasses.dataclass(frozen=True)
-class Snapshot:
-    """One state of a table. ``batch`` is the last streaming batch that went into it, or `NO_BATCH`."""
-
-    version: int
-    folders: list[str]
-    schema: dict
-    batch: int
-
-
 class Warehouse:
     """The tables under ``root``. Catalog schemas made for them have names that start with ``name``."""
 
@@ -44,89 +32,60 @@ class Warehouse:
         self.spark = spark
         self.name = name
         self.root = locations.full_uri(spark, root)
-        self._files = locations.file_system(spark, root)
-        self._hadoop_path = partial(locations.hadoop_path, spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared scratch area, for runs that should disturb nothing."""
         return cls(spark, scratch_folder(spark), f"scratch_{uuid.uuid4().hex[:12]}")
 
-    def snapshot(self, table: str) -> Snapshot | None:
-        """The table's current state, or None if it was never written."""
-        manifests = self._files.globStatus(self._hadoop_path(f"{self._home(table)}/*.json"))
-        if not manifests:
-            return None
-        stream = self._files.open(manifests[len(manifests) - 1].getPath())
-        try:
-            text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return Snapshot(**json.loads(text))
-
     def exists(self, table: str) -> bool:
         """Whether the table was ever written."""
-        return self.snapshot(table) is not None
-
-    def holds_batch(self, table: str, batch: int) -> bool:
-        """Whether a streaming batch already went into the table, so that its replay must be skipped."""
-        current = self.snapshot(table)
-        return current is not None and current.batch >= batch
+        return locations.exists(self.spark, self._pointer_path(table))
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows. Later writes don't change the returned DataFrame."""
-        return self._rows(self._existing(table))
-
-    def read_last_append(self, table: str) -> DataFrame:
-        """The rows that the latest `append` added to the table."""
-        current = self._existing(table)
-        return self._rows(dataclasses.replace(current, folders=current.folders[-1:]))
-
-    def folder_count(self, table: str) -> int:
-        """How many writes make up the table's rows; 0 if it was never written."""
-        current = self.snapshot(table)
-        return len(current.folders) if current else 0
+        pointer = self._pointer(table)
+        folder, schema = f"{self.root}/{pointer['folder']}", StructType.fromJson(pointer["schema"])
+        if pointer["buckets"]:
+            return Buckets(*pointer["buckets"]).read(self.spark, folder, schema)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def location(self, table: str) -> str:
-        """The one folder that holds all the table's rows, compacting the table first if there are several."""
-        if self.folder_count(table) != 1:
-            self.replace(table, self.read(table))
-        return f"{self.root}/{self._existing(table).folders[0]}"
+        """The folder that holds the table's rows."""
+        return f"{self.root}/{self._pointer(table)['folder']}"
 
-    def replace(self, table: str, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Create the table or replace all its rows, and return it as stored."""
-        before = self.snapshot(table)
-        return self._commit(table, before, [self._write(rows)], rows.schema, batch)
+    def buckets(self, table: str) -> Buckets | None:
+        """How the table's files are bucketed, if they are."""
+        stated = self._pointer(table)["buckets"]
+        return stated and Buckets(*stated)
 
-    def append(self, table: str, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Create the table or add rows to it, and return the whole table as stored."""
-        before = self.snapshot(table)
-        if before and StructType.fromJson(before.schema).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"the rows to append don't have the columns of table {table}")
-        kept = before.folders if before else []
-        return self._commit(table, before, [*kept, self._write(rows)], rows.schema, batch)
+    def replace(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Create the table or replace all its rows, and return it as stored."""
+        folder = _new_folder()
+        if buckets:
+            buckets.write(rows, f"{self.root}/{folder}")
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
+        return self._commit(table, folder, rows.schema, buckets)
 
     def replace_routed(self, rows: DataFrame, route: str, tables: Mapping[str, Sequence[str]]) -> list[DataFrame]:
         """Replace several tables in one pass over ``rows``, and return them as stored.
 
         The column ``route`` names the table each row belongs in; ``tables`` lists every table's columns.
         """
-        before = {table: self.snapshot(table) for table in tables}
+        folder, stored = _new_folder(), []
         # With a file open for each table, a task needn't sort its rows by route first.
         with temporary_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
-            folder = self._write(rows, route)
-        stored = []
+            rows.write.parquet(f"{self.root}/{folder}", partitionBy=route)
         for table, columns in tables.items():
             part = f"{folder}/{route}={table}"
-            folders = [part] if self._files.exists(self._hadoop_path(f"{self.root}/{part}")) else []
-            schema = StructType([rows.schema[column] for column in columns])
-            stored.append(self._commit(table, before[table], folders, schema, None))
+            locations.make_folder(self.spark, f"{self.root}/{part}")
+            stored.append(self._commit(table, part, StructType([rows.schema[column] for column in columns]), None))
         return stored
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        firsts = self._files.globStatus(self._hadoop_path(f"{self.root}/*/{_manifest_name(1)}")) or []
-        return [manifest.getPath().getParent().getName() for manifest in firsts]
+        return [pointer.split("/")[-2] for pointer in locations.matching(self.spark, f"{self.root}/*/{_POINTER}")]
 
     def unused_folders(self) -> list[str]:
         """Folders that no table uses any more.
@@ -134,47 +93,59 @@ class Warehouse:
         They can be deleted once no job is running and the models of every target were rebuilt: a published
         model keeps reading the load that it was built and tested on.
         """
-        used = {folder.split("/")[1] for table in self.tables() for folder in self._existing(table).folders}
-        written = self._files.globStatus(self._hadoop_path(f"{self.root}/{_DATA}/*")) or []
-        return [entry.getPath().toString() for entry in written if entry.getPath().getName() not in used]
+        used = {self._pointer(table)["folder"].split("/")[1] for table in self.tables()}
+        written = locations.matching(self.spark, f"{self.root}/{_DATA}/*")
+        return [folder for folder in written if folder.rpartition("/")[2] not in used]
 
-    def _home(self, table: str) -> str:
+    def home(self, table: str) -> str:
+        """The folder that bears the table's name."""
         if not _TABLE_NAME.fullmatch(table):
             raise ValueError(f"a table name is a lower-case identifier, not {table!r}")
         return f"{self.root}/{table}"
 
-    def _existing(self, table: str) -> Snapshot:
-        current = self.snapshot(table)
-        if current is None:
+    def _pointer_path(self, table: str) -> str:
+        return f"{self.home(table)}/{_POINTER}"
+
+    def _pointer(self, table: str) -> dict:
+        if not self.exists(table):
             raise LookupError(f"there is no table {table} in {self.root}")
-        return current
-
-    def _rows(self, snapshot: Snapshot) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in snapshot.folders]
-        return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*paths)
-
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{_DATA}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
-        return folder
-
-    def _commit(
-        self, table: str, before: Snapshot | None, folders: list[str], schema: StructType, batch: int | None
-    ) -> DataFrame:
-        version, last_batch = (before.version, before.batch) if before else (0, NO_BATCH)
-        snapshot = Snapshot(version + 1, folders, schema.jsonValue(), last_batch if batch is None else batch)
-        draft = self._hadoop_path(f"{self._home(table)}/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(dataclasses.asdict(snapshot)).encode())
-        finally:
-            stream.close()
-        manifest = self._hadoop_path(f"{self._home(table)}/{_manifest_name(snapshot.version)}")
-        if self._files.exists(manifest) or not self._files.rename(draft, manifest):
-            raise RuntimeError(f"another job wrote table {table} in the meantime")
-        return self._rows(snapshot)
-
-
-def _manifest_name(version: int) -> str:
-    """Padded, because file listings are sorted as text."""
-    return f"{version:012d}.json"
+        return json.loads(locations.read_text(self.spark, self._pointer_path(table)))
+
+    def _commit(self, table: str, folder: str, schema: StructType, buckets: Buckets | None) -> DataFrame:
+        pointer = {"folder": folder, "schema": schema.jsonValue(), "buckets": buckets}
+        locations.replace_text(self.spark, self._pointer_path(table), json.dumps(pointer))
+        return self.read(table)
+
+
+class GrowingTable:
+    """A table of a warehouse that is only ever added to, one numbered batch at a time.
+
+    Each write is a Parquet folder of its own, which counts once Spark has marked it with ``_SUCCESS``.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str) -> None:
+        self._spark, self._home = warehouse.spark, warehouse.home(table)
+
+    def add(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch, unless one of that number is stored already."""
+        if not self._complete(f"{batch}_*"):
+            rows.write.parquet(f"{self._home}/{batch}_{uuid.uuid4().hex}")
+
+    def batches(self) -> list[int]:
+        """The numbers of the stored batches, in order."""
+        return sorted(int(folder.rpartition("/")[2].partition("_")[0]) for folder in self._complete("*"))
+
+    def read(self) -> DataFrame:
+        """The rows of all stored batches."""
+        folders = self._complete("*")
+        if not folders:
+            raise LookupError(f"nothing was stored in {self._home}")
+        return self._spark.read.parquet(*folders)
+
+    def _complete(self, pattern: str) -> list[str]:
+        markers = locations.matching(self._spark, f"{self._home}/{pattern}/_SUCCESS")
+        return [marker.rpartition("/")[0] for marker in markers]
+
+
+def _new_folder() -> str:
+    return f"{_DATA}/{uuid.uuid4().hex}"

@@ -39,9 +39,9 @@ def stream_daily_hits(
     )
 
     def store_batch(arrived: DataFrame, batch: int) -> None:
-        hits = sinks.append_unseen_once(warehouse, COUNTED_HITS, arrived, "hit_id", "received_on", batch)
+        hits = sinks.first_seen(warehouse, COUNTED_HITS, arrived, "hit_id", "received_on", batch)
         amounts = hits.selectExpr("hit_day", "platform", "1 AS hits", "INT(is_late) AS late_hits", "total_bytes")
         sinks.add_totals_once(warehouse, DAILY_HITS, amounts, ["hit_day", "platform"], batch)
 
     sinks.catch_up(deliveries, warehouse, DAILY_HITS, store_batch)
-    return warehouse.read(DAILY_HITS)
+    return warehouse.read(DAILY_HITS).drop(sinks.LAST_BATCH)

@@ -10,7 +10,7 @@ from vitrine.functions import json_sql
 from vitrine.plans.modelling import nested
 from vitrine.sources.responses import REQUEST_ORDER, usable_with_list
 from vitrine.sources.tables import BATCH_BYTES, stream_table
-from vitrine.sources.warehouse import Warehouse
+from vitrine.sources.warehouse import GrowingTable, Warehouse
 from vitrine.streaming import sinks
 
 OBJECT_STATES = "object_states"
@@ -49,11 +49,10 @@ def stream_object_upserts(
     )
 
     def store_batch(changes: DataFrame, batch: int) -> None:
-        sinks.merge_latest_once(warehouse, OBJECT_STATES, changes, ["object_id"], REQUEST_ORDER, batch)
+        sinks.merge_latest(warehouse, OBJECT_STATES, changes, "object_id", REQUEST_ORDER)
 
     sinks.catch_up(states, warehouse, OBJECT_STATES, store_batch)
-    current = sinks.read_merged(warehouse, OBJECT_STATES, ["object_id"], REQUEST_ORDER)
-    return current.where("NOT withdrawn").drop("requested_at", "withdrawn")
+    return warehouse.read(OBJECT_STATES).where("NOT withdrawn").drop("requested_at", "withdrawn")
 
 
 def stream_measurements(
@@ -61,6 +60,7 @@ def stream_measurements(
 ) -> DataFrame:
     """Append the depth, height and width of every measured element of each usable response to a table."""
     warehouse = warehouse or Warehouse.scratch(spark)
+    stored = GrowingTable(warehouse, MEASUREMENTS)
     measured = f"filter({nested.with_numeric_sizes('elements')}, element -> {nested.is_measured('element')})"
     responses = stream_table(spark, data_dir, "object_responses", batch_bytes)
     elements = (
@@ -72,10 +72,10 @@ def stream_measurements(
     # A response never spans batches, so grouping within the batch is enough and no state is needed.
     def store_batch(arrived: DataFrame, batch: int) -> None:
         grouped = arrived.groupBy("response_id", "object_id", "element_name", "element_description")
-        sinks.append_once(warehouse, MEASUREMENTS, grouped.agg(*map(F.expr, nested.size_aggregates("element"))), batch)
+        stored.add(batch, grouped.agg(*map(F.expr, nested.size_aggregates("element"))))
 
     sinks.catch_up(elements, warehouse, MEASUREMENTS, store_batch)
-    return warehouse.read(MEASUREMENTS)
+    return stored.read()
 
 
 def stream_response_checks(
@@ -102,7 +102,7 @@ def stream_response_checks(
         # Two tables are fed from the batch, whose bodies should be parsed only once.
         flagged = arrived.persist()
         try:
-            sinks.append_once(warehouse, FAILING_RESPONSES, flagged.where("failing").drop("failing"), batch)
+            GrowingTable(warehouse, FAILING_RESPONSES).add(batch, flagged.where("failing").drop("failing"))
             counts = flagged.selectExpr(
                 "DATE(requested_at) AS request_day",
                 "1 AS responses",
@@ -113,4 +113,4 @@ def stream_response_checks(
             flagged.unpersist()
 
     sinks.catch_up(checked, warehouse, DAILY_VERDICTS, store_batch)
-    return warehouse.read(DAILY_VERDICTS)
+    return warehouse.read(DAILY_VERDICTS).drop(sinks.LAST_BATCH)

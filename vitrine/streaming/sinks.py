@@ -1,7 +1,7 @@
 """Running a stream into warehouse tables, exactly once.
 
-After a stop, Spark replays the batch that was under way. Every table remembers the last batch it took in,
-in the same commit as that batch's rows, and so skips a replay.
+After a stop, Spark replays the batch that was under way, with the same number and rows. Every sink here
+ends up the same whether it gets a batch once or several times, and so does `GrowingTable.add`.
 """
 
 from __future__ import annotations
@@ -12,51 +12,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.dedupe import latest
-from vitrine.sources.warehouse import NO_BATCH, Warehouse
+from vitrine.session import materialize
+from vitrine.sources import locations
+from vitrine.sources.merging import replace_keys, store_by_key
+from vitrine.sources.warehouse import Warehouse
 
-MAX_UNMERGED_BATCHES = 16
+# The number of the empty batch that creates a stream's tables before any file has arrived.
+NO_BATCH = -1
 
-_MAX_LISTED_PERIODS = 1000
+LAST_BATCH = "last_batch"
 
 
-def catch_up(stream: DataFrame, warehouse: Warehouse, table: str, store: Callable[[DataFrame, int], None]) -> None:
-    """Hand every batch that the stream into ``table`` hasn't yet completed to ``store``, with its number."""
-    writer = stream.writeStream.foreachBatch(store).trigger(availableNow=True)
-    query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{table}")
+def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None]) -> None:
+    """Hand every batch that the stream ``name`` hasn't yet completed to ``store``, with its number."""
+    progress = f"{warehouse.root}/_streams/{name}"
+    query = stream.writeStream.foreachBatch(store).trigger(availableNow=True).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not warehouse.exists(table):
-        # No file has arrived yet. Readers should find empty tables, not missing ones.
+    if not locations.matching(warehouse.spark, f"{progress}/commits/[0-9]*"):
+        # Readers should find empty tables, not missing ones.
         store(warehouse.spark.createDataFrame([], stream.schema), NO_BATCH)
 
 
-def append_once(warehouse: Warehouse, table: str, rows: DataFrame, batch: int) -> None:
-    """Add a batch's rows to a table."""
-    if not warehouse.holds_batch(table, batch):
-        warehouse.append(table, rows, batch)
-
-
-def append_unseen_once(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: str, period: str, batch: int
-) -> DataFrame:
-    """Add the rows whose ``key`` the table lacks, once each, and return them. Rows of one key must be equal.
+def first_seen(warehouse: Warehouse, table: str, rows: DataFrame, key: str, day: str, batch: int) -> DataFrame:
+    """The rows whose ``key`` no earlier batch had, once each. Rows of one key must be equal, and have a ``day``.
 
     ``dropDuplicates`` would have to keep every key in the executors' state forever to catch a copy that
-    comes arbitrarily late. Here the table is the memory, and only a small part of it is read: a copy has
-    its original's non-null ``period``, such as a day, so the scan skips the files of all other periods.
+    comes arbitrarily late. Here the keys are appended to a table with a folder per day, and a batch opens only
+    the folders of its own days. A replay may append its keys a second time, which changes no later answer.
     """
-    if not warehouse.holds_batch(table, batch):
-        unseen = rows.distinct()
-        if warehouse.exists(table):
-            seen = warehouse.read(table)
-            periods = [value for (value,) in rows.select(period).distinct().take(_MAX_LISTED_PERIODS + 1)]
-            if len(periods) <= _MAX_LISTED_PERIODS:
-                seen = seen.where(F.col(period).isin(periods))
-            unseen = unseen.join(seen, key, "left_anti").select(rows.columns)
-        warehouse.append(table, unseen.sortWithinPartitions(period), batch)
-    return warehouse.read_last_append(table)
+    spark, home = warehouse.spark, warehouse.home(table)
+    unseen = materialize(rows.distinct())
+    folders = (f"{home}/{day}={date}" for (date,) in unseen.select(F.col(day).cast("string")).distinct().collect())
+    if stored := [folder for folder in folders if locations.exists(spark, folder)]:
+        layout = unseen.select(key, F.lit(batch).cast("long").alias("batch")).schema
+        earlier = spark.read.schema(layout).parquet(*stored).where(F.col("batch") < batch)
+        unseen = materialize(unseen.join(earlier, key, "left_anti").select(rows.columns))
+    keys = unseen.select(key, F.lit(batch).cast("long").alias("batch"), day)
+    keys.hint("rebalance", day).write.parquet(home, mode="append", partitionBy=day)
+    return unseen
 
 
 def add_totals_once(
@@ -64,33 +60,26 @@ def add_totals_once(
 ) -> None:
     """Add a batch's amounts, which are all its columns but ``key``, to a table of totals per key.
 
-    ``derived`` are SQL columns that are computed anew from the totals. The table is rewritten whole,
-    so this suits keys whose number doesn't grow with the traffic, such as days.
+    ``derived`` are SQL columns that are computed anew from the totals. The table is rewritten whole, so this suits
+    keys whose number doesn't grow with the traffic, such as days. Its column `LAST_BATCH` shows a replay.
     """
-    if warehouse.holds_batch(table, batch):
-        return
-    amounts = rows.union(warehouse.read(table).select(rows.columns)) if warehouse.exists(table) else rows
+    amounts = rows
+    if warehouse.exists(table):
+        stored = warehouse.read(table)
+        if not stored.where(F.col(LAST_BATCH) >= batch).isEmpty():
+            return
+        amounts = rows.union(stored.select(rows.columns))
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in key]
-    warehouse.replace(table, amounts.groupBy(*key).agg(*sums).selectExpr("*", *derived), batch)
-
+    warehouse.replace(table, amounts.groupBy(*key).agg(*sums).selectExpr("*", *derived, f"{batch}L AS {LAST_BATCH}"))
 
-def merge_latest_once(
-    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], order_by: Sequence[str], batch: int
-) -> None:
-    """Merge a batch into a table in which each key's latest row counts. Read the table with `read_merged`.
 
-    Rewriting the table for every batch would cost its whole size each time. So a batch's winners are
-    stored beside it, and folded in only when `MAX_UNMERGED_BATCHES` of them have gathered.
-    """
-    if warehouse.holds_batch(table, batch):
+def merge_latest(warehouse: Warehouse, table: str, rows: DataFrame, key: str, order_by: Sequence[str]) -> None:
+    """Merge a batch into a table that holds each non-null key's latest row. Only the batch is shuffled."""
+    winners = latest(rows, [key], order_by)
+    if not warehouse.exists(table):
+        store_by_key(warehouse, table, winners, key)
         return
-    if warehouse.folder_count(table) > MAX_UNMERGED_BATCHES:
-        warehouse.replace(table, latest(warehouse.read(table).union(rows), key, order_by), batch)
-    else:
-        warehouse.append(table, latest(rows, key, order_by), batch)
-
-
-def read_merged(warehouse: Warehouse, table: str, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's latest row in a table kept by `merge_latest_once`."""
-    stored = warehouse.read(table)
-    return stored if warehouse.folder_count(table) == 1 else latest(stored, key, order_by)
+    stored = warehouse.read(table).select(key, F.struct(*order_by).alias("_stored"))
+    is_later = F.isnull("_stored") | (F.struct(*order_by) > F.col("_stored"))
+    later = materialize(winners.join(stored, key, "left").where(is_later).select(rows.columns))
+    replace_keys(warehouse, table, later.select(key), later)
