@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, plan_of
 from vitrine.jobs import all_jobs, result_sql
@@ -27,19 +26,6 @@ def run_and_compare(spark, name, data_dir):
     return result
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all tables that are written during the test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return plans
-
-
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_result_and_plans_on_sample_tables(spark, sample_data, written_plans, name):
     result = run_and_compare(spark, name, sample_data)
@@ -58,10 +44,12 @@ def test_result_on_empty_tables(spark, empty_data, name):
     run_and_compare(spark, name, empty_data)
 
 
-def test_only_estimates_and_samples_lack_a_statement():
+def test_only_estimates_samples_and_open_suites_lack_a_statement():
     assert set(all_jobs()) - set(STATED_JOBS) == {
         "approx_distinct_counts",
         "approx_dwell_quantiles",
+        "model_check_suite",
         "random_response_sample",
         "suggest_classification",
+        "table_check_suite",
     }

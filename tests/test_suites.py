@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
-from tests.support import assert_rows, plan_of, rows_of, values_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, table, values_of, write_tables
 from vitrine.checks import declared, groups, rows
 from vitrine.checks.config import parse_suites
 from vitrine.checks.suite import Check, overall_verdict, run_suite
-from vitrine.plans.quality.suites import configured_check_suite, declared_check_suite
+from vitrine.checks.value_sets import UniqueKey
+from vitrine.jobs import result_sql
+from vitrine.plans.quality import suites
 from vitrine.sources.tables import read_table
 
 
@@ -26,8 +30,8 @@ def test_thresholds_and_severity_decide_the_status(spark):
     verdicts = run_suite(spark.range(10), checks)
     statuses = ["error", "warn", "warn", "pass", "pass", "error", "error"]
     assert_rows(verdicts, zip((check.name for check in checks), [3, 3, 3, 3, 0, 0, 30], statuses))
-    assert rows_of(overall_verdict(verdicts)) == [("failed", 2, 2, 3)]
-    assert rows_of(overall_verdict(run_suite(spark.range(10), []))) == [("passed", 0, 0, 0)]
+    assert rows_of(overall_verdict(verdicts)) == [("failed", 2, 2, 3, 0)]
+    assert rows_of(overall_verdict(run_suite(spark.range(10), []))) == [("passed", 0, 0, 0, 0)]
 
 
 def test_a_fraction_of_a_failure_is_still_a_failure(spark):
@@ -73,11 +77,94 @@ def test_stored_failures_are_cleared_once_a_check_passes(spark, warehouse, tmp_p
     suite.write_text("[page_hits.'Has URL']\ntype = 'not_null'\ncolumn = 'url'")
     for url, failing_ids in [(None, [2]), ("b", [])]:
         data_dir = write_tables(tmp_path / str(url), page_hits=[{"hit_id": 1, "url": "a"}, {"hit_id": 2, "url": url}])
-        configured_check_suite(spark, data_dir, warehouse, str(suite), store_failures=True)
+        suites.configured_check_suite(spark, data_dir, warehouse, str(suite), store_failures=True)
         assert values_of(warehouse.read("failures_page_hits_has_url").select("hit_id")) == failing_ids
 
 
-def test_too_many_declarations_are_refused_and_not_cut(spark, tiny_data, monkeypatch):
-    monkeypatch.setattr(declared, "MAX_DECLARATIONS", 3)
-    with pytest.raises(ValueError, match="several suites"):
-        declared_check_suite(spark, tiny_data)
+def test_unique_keys_of_any_types_share_one_scan_and_one_shuffle(spark):
+    df = table(spark, "n INT, t STRING, x DOUBLE", [(1, "1", 0.0), (1, "a", -0.0), (None, "a", 1.5), (None, "a", None)])
+    keys = {"n": UniqueKey(["n"]), "t": UniqueKey(["t"]), "x": UniqueKey(["x"]), "pair": UniqueKey(["n", "t"])}
+    keys |= {"null_too": UniqueKey(["n"], None), "whole_pair": UniqueKey(["n", "t"], "any_value_is_missing")}
+    verdicts = run_suite(df, [Check(name, key) for name, key in keys.items()])
+    assert (plan_of(verdicts).count("Scan"), plan_of(verdicts).count("hashpartitioning")) == (1, 1)
+    assert_rows(verdicts.drop("status"), zip(keys, [1, 1, 1, 1, 2, 0]))
+
+
+@pytest.mark.parametrize("chunk_size", [25, 30])
+def test_declarations_beyond_one_chunk_all_get_their_verdict(spark, odd_data, monkeypatch, chunk_size):
+    monkeypatch.setattr(declared, "CHUNK_SIZE", chunk_size)
+    assert_matches_sql(suites.declared_check_suite(spark, odd_data), odd_data, result_sql(suites.declared_check_suite))
+
+
+def test_a_check_that_does_not_fit_its_table_is_invalid_and_stops_no_other(spark, empty_data, warehouse, tmp_path):
+    warehouse.replace("loans", table(spark, "id INT, gallery STRING", [(1, "none"), (1, "")]))
+    suite = tmp_path / "suite.toml"
+    suite.write_text("""
+        absent.any = { type = 'not_null', column = 'id' }
+        [loans]
+        sound = { type = 'unique', columns = ['id'] }
+        column = { type = 'not_null', column = 'absent' }
+        choice = { type = 'exclusive_ranges', lower = 'id', upper = 'id', gaps = 'zzz' }
+        other = { type = 'equal_row_count', other = 'absent' }
+        value = { type = 'between', column = 'gallery', min_value = 1 }
+    """)
+    verdicts = suites.configured_check_suite(spark, empty_data, warehouse, str(suite), store_failures=True)
+    invalid = [(name, None, "invalid") for name in ("any", "column", "choice", "other", "value")]
+    assert_rows(verdicts.drop("table_name"), [("sound", 1, "error"), *invalid])
+    assert overall_verdict(verdicts.where("status = 'invalid'")).first().verdict == "failed"
+
+
+def declarations(suite, expectations):
+    fields = ("table_name", "column_name", "check_type")
+    return [
+        {"check_id": number, "suite": suite, **dict(zip(fields, named)), **parameters}
+        for number, (*named, parameters, _) in enumerate(expectations)
+    ]
+
+
+def test_declared_checks_run_on_the_models_and_a_rerun_replaces_their_failures(spark, warehouse, tmp_path):
+    measured = json.dumps([{"elementName": name, "elementMeasurements": {"Height": 0.5}} for name in ("Frame", "Base")])
+    objects = [{"objectid": 1, "measurements": measured}, *[{"objectid": 2, "gallerynumber": ""}] * 2, {"objectid": 3}]
+    departments = [{"departmentid": number} for number in (1, 2, 5, 5, None)]
+    listed = ["1", "2.0", "5.5", None]
+    to_measurements = {"other_table": "Object_Measurements", "other_column": "object_id"}
+    expectations = [
+        ("object_measurements", "Height", "accepted_range", {"min_value": 1}, (2, "error", 2)),
+        ("objects_base", "object_id", "relationships", {**to_measurements, "severity": "warn"}, (2, "warn", 3)),
+        ("objects_base", None, "equal_rowcount", {"other_table": "objects", "error_above": 1}, (1, "warn", 3)),
+        ("departments_base", "department_id", "in_set", {"value_list": listed}, (4, "error", 5)),
+        ("departments", "departmentid", "in_set", {"value_list": listed, "quote_values": False}, (3, "error", 5)),
+        ("departments", "departmentid", "sequential_values", {}, (2, "error", 5)),
+        ("OBJECTS", None, "row_count_between", {"group_by": ["objectID"], "max_value": 1}, (1, "error", 4)),
+        ("constituents", "gender", "column_exists", {}, (1, "error", 0)),
+        ("objects_base", None, "column_count_between", {"min_value": 55, "max_value": 55}, (0, "pass", 3)),
+        ("departments", "departmentid", "in_set", {"value_list": ["x"], "quote_values": False}, (None, "invalid", 5)),
+        ("objects", "gallerynumber", "in_set", {"value_list": ["1"], "quote_values": False}, (None, "invalid", 4)),
+        ("raw_objects", "objectid", "not_null", {}, (None, "invalid", None)),
+    ]
+    checks = [*declarations("models", expectations), {"check_id": -1, "suite": "Models"}]
+    data_dir = write_tables(tmp_path, raw_objects=objects, raw_departments=departments, suite_checks=checks)
+    warehouse.replace("models_suite_failures", spark.range(1))
+    verdicts = suites.model_check_suite(spark, data_dir, warehouse)
+    assert_rows(verdicts, [(number, *expectation[-1]) for number, expectation in enumerate(expectations)])
+    failures = warehouse.read("models_suite_failures").collect()
+    assert {check_id for check_id, _ in failures} == set(range(8))
+    assert sorted(json.loads(violation)["object_id"] for check_id, violation in failures if check_id == 1) == [2, 3]
+
+
+def test_declared_checks_run_on_groups_orders_and_pairs_of_input_tables(spark, tmp_path):
+    stays = [(1, 1, "7"), (1, 2, "7"), (1, 3, "07"), (2, 1, None)]
+    placements = [dict(zip(("object_id", "sequence_no", "gallery_number"), stay)) for stay in stays]
+    per_object, to_listing = {"group_by": ["object_id"]}, {"other_table": "object_listing", "other_column": "object_id"}
+    expectations = [
+        ("gallery_placements", "gallery_number", "increasing", {**per_object, "other_column": "sequence_no"}, 2),
+        ("gallery_placements", "gallery_number", "distinct_count_between", {**per_object, "min_value": 1}, 1),
+        ("gallery_placements", "gallery_number", "relationships", to_listing, 1),
+        ("gallery_placements", "gallery_number", "sequential_values", {}, None),
+        ("gallery_placements", None, "row_count_between", {"group_by": [None], "min_value": 1}, None),
+        ("page_hits", None, "row_count_between", {"group_by": [], "min_value": 1}, 1),
+    ]
+    tables = {"gallery_placements": placements, "object_listing": [{"object_id": 7}]}
+    data_dir = write_tables(tmp_path, suite_checks=declarations("tables", expectations), **tables)
+    failures = suites.table_check_suite(spark, data_dir).select("check_id", "failures")
+    assert_rows(failures, [(number, expectation[-1]) for number, expectation in enumerate(expectations)])

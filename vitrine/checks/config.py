@@ -18,22 +18,25 @@ like is compared with like.
 from __future__ import annotations
 
 import inspect
+import logging
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.checks import cross_table, distribution, groups, layout, ordering, rows, timeliness, value_sets
-from vitrine.checks.suite import Check, prepared, run_suite
+from vitrine.checks.suite import FAULTS_OF_A_CHECK, VERDICT_COLUMNS, Check, prepared, verdicts_despite_faults
 from vitrine.functions.expressions import require_choice
-from vitrine.operators.union import union_labelled
+from vitrine.operators.values import literal_rows
 
 TableReader = Callable[[str], DataFrame]
 
 _COMMON_KEYS = ("where", "derive", "failures", "severity", "error_if", "warn_if")
 
+log = logging.getLogger(__name__)
+
 
 def _differing_aggregate(
     df: DataFrame,
@@ -95,9 +98,9 @@ _GROUP_CHECKS = {
     "recent_data": timeliness.recent_data,
 }
 
+_KEY_CHECKS = {"unique": value_sets.UniqueKey, "unique_combination": partial(value_sets.UniqueKey, ignore_row_if=None)}
+
 _TABLE_CHECKS = {
-    "unique": value_sets.repeated_keys,
-    "unique_combination": partial(value_sets.repeated_keys, ignore_row_if=None),
     "distinct_values_in_set": value_sets.unexpected_values,
     "distinct_values_not_in_set": value_sets.forbidden_values,
     "distinct_values_contain_set": value_sets.missing_values,
@@ -134,11 +137,14 @@ _DEFAULT_FAILURES = {
     "fewer_rows": cross_table.NOT_FEWER_ROWS_FAILURES,
 }
 
-CHECK_TYPES: Mapping[str, Callable[..., Any]] = {**_ROW_CHECKS, **_GROUP_CHECKS, **_TABLE_CHECKS}
+CHECK_TYPES: Mapping[str, Callable[..., Any]] = {**_ROW_CHECKS, **_GROUP_CHECKS, **_KEY_CHECKS, **_TABLE_CHECKS}
 
 
 def parse_suites(toml_text: str, read: TableReader) -> dict[str, list[Check]]:
-    """Each table's checks. ``read`` opens a table by name. Any mistake is refused before data is read."""
+    """Each table's checks. ``read`` opens a table by name.
+
+    An unknown type and missing or unknown arguments are refused here. Other mistakes show when a check is run.
+    """
     suites: dict[str, list[Check]] = {}
     for table, entries in tomllib.loads(toml_text).items():
         for name, entry in entries.items():
@@ -151,24 +157,37 @@ def parse_suites(toml_text: str, read: TableReader) -> dict[str, list[Check]]:
     return suites
 
 
-def run_suites(suites: Mapping[str, Sequence[Check]], read: TableReader) -> DataFrame:
-    """The verdicts of `run_suite` for several tables, each with its ``table_name``."""
-    return union_labelled({table: run_suite(read(table), checks) for table, checks in suites.items()}, "table_name")
+def run_suites(spark: SparkSession, suites: Mapping[str, Sequence[Check]], read: TableReader) -> DataFrame:
+    """The verdicts for several tables, each with its ``table_name``. A check that can't be run is "invalid"."""
+    verdicts = []
+    for table, checks in suites.items():
+        try:
+            judged = verdicts_despite_faults(read(table), checks)
+        except FAULTS_OF_A_CHECK as fault:
+            log.warning("The checks of %s are invalid: %s", table, fault)
+            judged = [(check.name, None, "invalid") for check in checks]
+        verdicts += [(table, *verdict) for verdict in judged]
+    return literal_rows(spark, verdicts, f"table_name STRING, {VERDICT_COLUMNS}")
 
 
 def _as_check(name: str, arguments: dict[str, Any], read: TableReader) -> Check:
     kind = arguments.pop("type", None)
     require_choice("type", kind, CHECK_TYPES)
     common = {key: arguments.pop(key) for key in _COMMON_KEYS if key in arguments}
-    if kind in _ROW_CHECKS:
-        return Check(name, _ROW_CHECKS[kind](**arguments), **common)
+    if kind in _ROW_CHECKS or kind in _KEY_CHECKS:
+        return Check(name, CHECK_TYPES[kind](**arguments), **common)
     if kind in _GROUP_CHECKS:
         group_by = arguments.pop("group_by", ())
         return Check(name, _GROUP_CHECKS[kind](**arguments), group_by, **common)
-    if "other" in arguments:
-        shared = common if kind == "equal_aggregate" else {}
-        other_where = arguments.pop("other_where", shared.get("where"))
-        arguments["other"] = prepared(read(arguments["other"]), shared.get("derive", {}), other_where)
+    shared = common if kind == "equal_aggregate" else {}
+    other_where = arguments.pop("other_where", shared.get("where")) if "other" in arguments else None
     inspect.signature(_TABLE_CHECKS[kind]).bind(None, **arguments)
+
+    def test(df: DataFrame) -> DataFrame:
+        if "other" not in arguments:
+            return _TABLE_CHECKS[kind](df, **arguments)
+        other = prepared(read(arguments["other"]), shared.get("derive", {}), other_where)
+        return _TABLE_CHECKS[kind](df, **{**arguments, "other": other})
+
     common.setdefault("failures", _DEFAULT_FAILURES.get(kind))
-    return Check(name, partial(_TABLE_CHECKS[kind], **arguments), **common)
+    return Check(name, test, **common)

@@ -19,7 +19,7 @@ from vitrine.plans.modelling.models import MODELS, Model
 from vitrine.session import allow_repeated_json_keys
 from vitrine.sources import catalog
 from vitrine.sources.schemas import TABLE_SCHEMAS
-from vitrine.sources.tables import table_path
+from vitrine.sources.tables import read_table, table_path
 from vitrine.sources.warehouse import Warehouse
 
 TARGETS = ("dev", "prod")
@@ -126,6 +126,21 @@ def build_models(
     return _store_results(warehouse, f"{target}_test_results", results)
 
 
+def publish_models(warehouse: Warehouse, data_dir: str | None, target: str = "dev") -> dict[str, DataFrame]:
+    """Build the four models as tables, so that many checks can read them, and return them and their inputs by name.
+
+    With a ``data_dir``, its raw_objects and raw_departments first replace the warehouse's objects and departments.
+    """
+    if data_dir is not None:
+        for table, raw_table in _RAW_TABLES.items():
+            warehouse.replace(table, read_table(warehouse.spark, data_dir, raw_table))
+    selected = [model for model in MODELS if model.key]
+    names = [model.name for model in selected]
+    build_models(warehouse, loaded_sources(warehouse), target, names, selected)
+    schema = target_schema(warehouse, target)
+    return {name: warehouse.spark.table(f"{schema}.{name}") for name in (*_RAW_TABLES, *names)}
+
+
 def target_schema(warehouse: Warehouse, target: str) -> str:
     """The catalog schema that keeps a target's models apart from the other's."""
     require_choice("target", target, TARGETS)
