@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.frames import WORD, column, label_key, text_of
 from vitrine.operators.joins import lookup_join
-from vitrine.operators.slices import SLICE, SORT_KEY, with_slice
+from vitrine.operators.slices import numbered
+from vitrine.operators.values import random_draw
 from vitrine.session import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -49,7 +50,7 @@ def mix_sources(
         F.struct(*(column(name) for name in docs.columns if name.lower() not in added)).alias("document"),
         label_key(column(source_col)).alias("key"),
         size.alias("size"),
-        (F.shiftrightunsigned(F.xxhash64(F.lit(seed), column(id_col)), 11) / 2**53).alias("draw"),
+        random_draw(column(id_col), seed=seed).alias("draw"),
     )
     rated = lookup_join(rows, rates.withColumn("key", label_key(F.col("source"))), "key")
     copies = F.expr("CAST(floor(rate) AS INT) + IF(draw < rate - floor(rate), 1, 0)")
@@ -97,14 +98,9 @@ def _weigh_by_name(sources: DataFrame, weights: Mapping[str | None, float]) -> D
 
 
 def _weigh_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Number the sources slice by slice, so that no task sorts them all, and deal out the weights."""
-    in_slices = with_slice(sources.withColumn(SORT_KEY, F.struct(F.isnull("source").alias("is_null"), "source")))
-    earlier = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
-    bases = in_slices.groupBy(SLICE).count().select(SLICE, earlier.alias("earlier"))
-    place = F.col("earlier") + F.row_number().over(Window.partitionBy(SLICE).orderBy(SORT_KEY)) - 1
-    weight = F.lit([float(weight) for weight in weights])[(place % len(weights)).cast("int")]
-    # There is a fixed limit to the number of slices.
-    return materialize(in_slices.join(F.broadcast(bases), SLICE).select(*sources.columns, weight.alias("weight")))
+    weight = F.lit([float(weight) for weight in weights])[((F.col("number") - 1) % len(weights)).cast("int")]
+    in_order = numbered(sources, ["source IS NULL", "source"], "number")
+    return materialize(in_order.select(*sources.columns, weight.alias("weight")))
 
 
 def _size_per_weight(sources: DataFrame, ceiling: Column, budget_share: float) -> float:
