@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,8 +37,8 @@ def test_what_a_full_source_cannot_take_goes_to_the_others(spark):
 
 def test_the_extra_copy_comes_with_the_probability_of_the_fraction(spark):
     docs = spark.range(24_000).selectExpr("id AS doc_id", "IF(id < 20000, 'hot', 'rare') AS source")
-    mixed = mix_sources(docs, {"hot": 5, "rare": 3}, size=F.lit(1)).groupBy("source", "copy").count()
-    copies = {(source, copy): count for source, copy, count in mixed.collect()}
+    mixed = mix_sources(docs, {"hot": 5, "rare": 3}, size=F.lit(1), trials=1)
+    copies = {(source, copy): count for source, copy, count in mixed.groupBy("source", "copy").count().collect()}
     assert copies.pop(("rare", 0)) == copies.pop(("rare", 1)) == 4000
     assert copies == {("hot", 0): pytest.approx(15_000, abs=250), ("rare", 2): pytest.approx(1000, abs=110)}
 
@@ -66,12 +66,12 @@ def test_an_empty_table_gives_no_rows_and_bad_weights_are_refused(no_docs):
 def test_mix_of_the_sample_documents(spark, tiny_data, tiny_rows):
     sizes, targets = sizes_and_targets(tiny_rows)
     mix = {row.doc_id: row for row in queries.source_mix(spark, tiny_data).collect()}
-    taken, variance = defaultdict(int), defaultdict(float)
+    taken, largest = Counter(), Counter()
     assert len(mix) == len(tiny_rows)
     for doc_id, text, _, source in tiny_rows:
         row, size, rate = mix[doc_id], len(words_of(text)), targets[source] / sizes[source]
         assert (row.size, row.source_size, row.target) == (size, sizes[source], pytest.approx(targets[source]))
         assert row.taken in (size * math.floor(rate), size * math.ceil(rate))
         taken[source] += row.taken
-        variance[source] += size**2 * (rate % 1) * (1 - rate % 1)
-    assert all(abs(taken[source] - targets[source]) <= 4 * math.sqrt(variance[source]) for source in sizes)
+        largest[source] = max(largest[source], size)
+    assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 for source in sizes)

@@ -28,32 +28,36 @@ def mix_sources(
     max_repeats: float = 3.0,
     size: Column | None = None,
     seed: int = 0,
+    trials: int = 32,
     keep_skipped: bool = False,
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
     """Emit each document as often as its source's rate says; `source_rates` explains the first arguments.
 
-    A rate of 2.3 gives every document two copies, and a third with probability 0.3. That draw is a hash of
-    ``seed`` and the id, so reruns and retried tasks agree. The rows gain ``size``, ``source_size``, ``target``
-    and ``copy`` (from 0), which replace columns of those names. With ``keep_skipped``, a document without
-    copies stays as one row whose ``copy`` is null.
+    A rate of 2.3 gives every document two copies, and a third with probability 0.3. That draw is a seeded hash of
+    the id, so reruns and retried tasks agree. Chance alone can leave a small source far from its target, so each
+    source uses the best of ``trials`` seeds, which all derive from ``seed``.
+
+    The rows gain ``size``, ``source_size``, ``target`` and ``copy`` (from 0), which replace columns of those names.
+    With ``keep_skipped``, a document without copies stays as one row whose ``copy`` is null.
 
     A null source is a source of its own. A null or empty text has size 0 and is copied like any other, and a
     long one counts whole. Repeated rows all count, and rows with equal or null ids share a draw. An empty
     table gives no rows.
     """
-    size = _size_or_default(size)
-    rates = source_rates(docs, weights, budget_share, max_repeats, size, source_col)
     added = ("size", "source_size", "target", "copy")
     rows = docs.select(
         F.struct(*(column(name) for name in docs.columns if name.lower() not in added)).alias("document"),
+        F.xxhash64(F.lit(seed), column(id_col)).alias("ticket"),
+        column(source_col).alias("source"),
         label_key(column(source_col)).alias("key"),
-        size.alias("size"),
-        random_draw(column(id_col), seed=seed).alias("draw"),
+        _size_or_default(size).alias("size"),
     )
-    rated = lookup_join(rows, rates.withColumn("key", label_key(F.col("source"))), "key")
-    copies = F.expr("CAST(floor(rate) AS INT) + IF(draw < rate - floor(rate), 1, 0)")
+    sized = materialize(rows.drop("document"))
+    rates = source_rates(sized, weights, budget_share, max_repeats, F.col("size"))
+    rated = lookup_join(rows, _with_best_trial(sized, rates, trials), "key")
+    copies = F.floor("rate").cast("int") + _extra_copy(F.col("trial"))
     emit = F.explode_outer if keep_skipped else F.explode
     numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     return rated.select("document.*", "size", "source_size", "target", emit(numbers).alias("copy"))
@@ -91,6 +95,21 @@ def _size_or_default(size: Column | None) -> Column:
     return word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0))
 
 
+def _extra_copy(trial: Column) -> Column:
+    """1 with a probability that equals the fraction of the rate, else 0."""
+    return (random_draw("ticket", trial) < F.col("rate") % 1).cast("int")
+
+
+def _with_best_trial(sized: DataFrame, rates: DataFrame, trials: int) -> DataFrame:
+    """Each source's ``key`` and rate, with the first ``trial`` whose draws come nearest to its target."""
+    keyed = rates.select(label_key(F.col("source")).alias("key"), "source_size", "target", "rate")
+    extras = (F.sum(F.col("size") * _extra_copy(F.lit(trial))) for trial in range(max(trials, 1)))
+    tried = lookup_join(sized, keyed, "key").groupBy(keyed.columns).agg(F.array(*extras).alias("extra_sizes"))
+    misses = F.transform("extra_sizes", lambda extra: F.abs(extra - F.col("rate") % 1 * F.col("source_size")))
+    best = F.array_position(misses, F.array_min(misses)).cast("int") - 1
+    return materialize(tried.select(*keyed.columns, best.alias("trial")))
+
+
 def _weigh_by_name(sources: DataFrame, weights: Mapping[str | None, float]) -> DataFrame:
     keys = F.array(*(label_key(F.lit(name)) for name in weights))
     by_key = F.map_from_arrays(keys, F.lit([float(weight) for weight in weights.values()]))
