@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from vitrine.llm.frames import WORD, column, label_key, let, text_of, with_fields
+from vitrine.llm.frames import column, label_key, let, text_of, with_fields
 from vitrine.operators.joins import lookup_join
 from vitrine.session import materialize
 
@@ -25,10 +25,14 @@ SYMBOLS = "[#*$%&|<>]"
 ALTERNATIVE_LANGUAGES = 16
 MIN_ALTERNATIVE_DOCUMENTS = 10
 
-# The classes of characters. Letters of scripts without case count as small letters; whatever is left is a symbol.
-_SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:!?'\"()\p{Pd}\p{Pi}\p{Pf}¿¡。、，")
-_CLASS_COUNT = len(_RARER_CLASSES) + 3
+# Prose consists mostly of small letters and spaces, which form the first class of characters. Letters of scripts
+# without case belong to it too. The other classes follow, and whatever is in none of them is a symbol.
+_PROSE = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_OTHER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r"\s\p{Z}", r".,;:!?'\"()\p{Pd}\p{Pi}\p{Pf}¿¡。、，")
+_CLASS_COUNT = len(_OTHER_CLASSES) + 2
+
+# Java matches a list of single Latin-1 characters by a table, many times faster than a range or a category.
+_LATIN_PROSE = " " + "".join(letter for letter in map(chr, range(256)) if letter.islower())
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,7 @@ class QualityRules:
 
     The distances are Jensen-Shannon distances, from 0 to 1. A short document differs from its language by chance
     alone, so both limits widen as documents get shorter, and one under ``min_words`` isn't measured at all.
+    A language's ``common_words`` are its function words, which have at most ``common_word_length`` characters.
     """
 
     min_words: int = 50
@@ -44,6 +49,7 @@ class QualityRules:
     max_char_distance: float = 0.2
     max_word_distance: float = 0.26
     common_words: int = 16
+    common_word_length: int = 4
 
 
 def assess_quality(
@@ -74,21 +80,17 @@ def assess_quality(
         F.struct("*").alias("document"), text_of(text_col).alias("text"), label_key(column(lang_col)).alias("key")
     )
     own = references.select(label_key(F.col("lang")).alias("key"), "reference")
-    worded = lookup_join(rows, own, "key").withColumn("words", _words(F.col("text")))
-    counted = with_fields(worded, _base_counts(F.col("text"), F.col("words")))
+    counted = _with_base_counts(_with_char_shares(_with_words(lookup_join(rows, own, "key"))))
 
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    candidates = F.concat(F.array_compact(F.array("reference")), _alternatives(references))
-    fit = F.when(~base_failed & (n_words > 0), _best_fit(F.col("text"), F.col("words"), candidates, rules))
-
-    def verdict(best: Column) -> Column:
-        kept = ~base_failed & F.coalesce(best["strain"] <= 1, F.lit(True))
-        distances = (best[name].alias(name) for name in ("char_distance", "word_distance"))
-        return F.struct(base_failed.alias("base_failed"), *distances, kept.alias("kept"))
-
-    judged = with_fields(counted, let(fit, verdict))
-    added = [name for name in judged.columns if name not in worded.columns]
+    fit = F.when(~base_failed & (n_words > 0), _best_fit(_alternatives(references), rules))
+    fitted = counted.withColumn("own_counts", _common_word_counts(F.col("reference"), rules)).withColumn("fit", fit)
+    kept = ~base_failed & F.coalesce(F.col("fit.strain") <= 1, F.lit(True))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdict = (base_failed.alias("base_failed"), "fit.char_distance", "fit.word_distance", kept.alias("kept"))
+    judged = with_fields(fitted.select("document", F.struct(*counts, *verdict).alias("added")), F.col("added"))
+    added = judged.schema["added"].dataType.names
     carried = (F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added)
     return judged.select(*carried, *added)
 
@@ -105,12 +107,12 @@ def language_references(
     # Counting stops at the last word that is needed, which is far cheaper than splitting the text.
     long_enough = texts.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{max(rules.min_words, 1)}}}"))
 
-    classes = with_fields(long_enough, F.struct(_char_shares(F.col("text")).alias("shares")))
     # In thousandths, a share has few distinct values, which keeps an exact median's state small.
-    medians = (F.median(F.round(F.col("shares")[place] * 1000)) for place in range(_CLASS_COUNT))
-    characters = classes.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
+    medians = F.array(*(F.median(F.rint(F.col("char_shares")[place] * 1000)) for place in range(_CLASS_COUNT)))
+    by_language = _with_char_shares(long_enough).groupBy("lang")
+    characters = by_language.agg(F.count("*").alias("documents"), medians.alias("medians"))
 
-    common = _common_words(long_enough, rules.common_words).withColumnRenamed("lang", "of_lang")
+    common = _common_words(long_enough, rules).withColumnRenamed("lang", "of_lang")
     reference = F.struct(_normalized(F.col("medians")).alias("char_shares"), "common_words", "word_shares")
     joined = characters.join(common, F.col("lang").eqNullSafe(F.col("of_lang")))
     return materialize(joined.select("lang", "documents", reference.alias("reference")))
@@ -126,87 +128,96 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(_total(F.zip_with(left, right, divergence)), F.lit(0.0)))
 
 
-def _words(text: Column) -> Column:
+def _with_words(texts: DataFrame) -> DataFrame:
+    """Add ``words``, ``n_words`` and ``word_chars``."""
     # Splitting at a single character avoids a regular expression match for every word.
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    cut = texts.withColumn("parts", F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "))
+    worded = cut.selectExpr(
+        "* EXCEPT (parts)", "array_remove(parts, '') AS words", "length(text) - size(parts) + 1L AS word_chars"
+    )
+    return worded.withColumn("n_words", F.size("words").cast("long"))
+
 
+def _with_char_shares(texts: DataFrame) -> DataFrame:
+    """Add ``char_shares``, and as ``rest`` the characters outside the first class, which are few to search."""
+    rest = F.regexp_replace(F.regexp_replace("text", f"[{_LATIN_PROSE}]+", ""), f"[{_PROSE}]+", "")
+    outside = [*(f"[^{members}]+" for members in _OTHER_CLASSES), f"[{''.join(_OTHER_CLASSES)}]+"]
+    counts = [F.length("text") - F.length("rest"), *(F.length(F.regexp_replace("rest", each, "")) for each in outside)]
+    return texts.withColumn("rest", rest).withColumn("char_shares", _normalized(F.array(*counts)))
 
-def _base_counts(text: Column, words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+
+def _with_base_counts(texts: DataFrame) -> DataFrame:
+    """Add ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and the words' ``hashes``."""
+    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"{SYMBOLS}+", "")),
+        "n_symbols": F.length("rest") - F.length(F.regexp_replace("rest", f"{SYMBOLS}+", "")),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-        "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
+        "n_repeat_words": F.when(F.size("suspects") > 0, _repeated_words(F.col("suspects"))).otherwise(0),
     }
-    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
-
-
-def _repeated_words(words: Column) -> Column:
-    """Write each run of three words with its place, and sort that, which makes equal runs neighbours."""
-
-    def entry(place: Column) -> Column:
-        return F.concat_ws(" ", words[place], words[place + 1], words[place + 2], place.cast("string"))
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    return _with_suspects(hashed).withColumns({name: count.cast("long") for name, count in counts.items()})
 
-    def covered(entries: Column) -> Column:
-        def places_of_pair(second: Column) -> Column:
-            return F.array(*(F.substring_index(entries[rank], " ", -1).cast("int") for rank in (second - 1, second)))
 
-        ranks = F.sequence(F.lit(1), F.size(entries) - 1)
-        runs = F.transform(entries, lambda each: F.substring_index(each, " ", 3))
-        repeats = let(runs, lambda run: F.filter(ranks, lambda rank: run[rank] == run[rank - 1]))
-        starts = F.array_distinct(F.flatten(F.transform(repeats, places_of_pair)))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+def _with_suspects(hashed: DataFrame) -> DataFrame:
+    """Add ``suspects``: the places of the runs of three words whose 32-bit hash occurs again in the text.
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), entry)), covered)
+    Each hash is packed with its place into one number. Numbers that can't be null sort far faster than text.
+    """
+    run_hash = "hash ^ (hashes[place + 1] << 16) ^ (hashes[place + 2] << 32)"
+    firsts = "slice(hashes, 1, greatest(size(hashes) - 2, 0))"
+    packed = f"transform({firsts}, (hash, place) -> (coalesce({run_hash}, 0) >> 32 << 32) | place)"
+    shares_hash = "(run >> 32) IN (get(runs, rank - 1) >> 32, get(runs, rank + 1) >> 32)"
+    suspects = f"transform(filter(runs, (run, rank) -> {shares_hash}), run -> INT(run << 32 >> 32))"
+    return hashed.withColumn("runs", F.sort_array(F.expr(packed))).withColumn("suspects", F.expr(suspects))
 
 
-def _char_shares(text: Column) -> Column:
-    """The shares of small letters, white space, the rarer classes and symbols in a text that isn't empty."""
+def _repeated_words(suspects: Column) -> Column:
+    """Write out each suspected run of three words with its place, and sort that, which makes equal runs neighbours."""
 
-    def counts(rest: Column) -> Column:
-        def within(characters: str) -> Column:
-            return F.length(F.regexp_replace(rest, f"[^{characters}]+", ""))
+    def entry(place: Column) -> Column:
+        return F.concat_ws(" ", *(F.col("words")[place + step] for step in range(3)), place.cast("string"))
 
-        def with_spaces(spaces: Column) -> Column:
-            symbols = F.length(F.regexp_replace(rest, rf"[\s\p{{Z}}{''.join(_RARER_CLASSES)}]+", ""))
-            small = F.length(text) - F.length(rest) - spaces
-            return F.array(small, spaces + within(r"\s\p{Z}"), *map(within, _RARER_CLASSES), symbols)
+    def covered(entries: Column) -> Column:
+        def is_repeated(each: Column, rank: Column) -> Column:
+            before, after = (F.substring_index(F.get(entries, rank + step), " ", 3) for step in (-1, 1))
+            return F.substring_index(each, " ", 3).isin(before, after)
 
-        return let(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))), with_spaces)
+        starts = F.transform(F.filter(entries, is_repeated), lambda each: F.substring_index(each, " ", -1).cast("int"))
+        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
-    # Without small letters and spaces, little is left for the other patterns to search.
-    return _normalized(let(F.regexp_replace(text, f"[ {_SMALL_LETTERS}]+", ""), counts))
+    return let(F.sort_array(F.transform(suspects, entry)), covered)
 
 
-def _word_shares(words: Column, common: Column) -> Column:
-    """The shares of the common words, followed by that of all other words."""
-    total = F.size(words)
-    shares = F.transform(common, lambda word: (total - F.size(F.array_remove(words, word))) / total)
-    return _with_remainder(shares)
+def _common_word_counts(reference: Column, rules: QualityRules) -> Column:
+    """How often the text has each of a reference's common words. Outside a lambda, this runs as generated code."""
+    common = reference["common_words"]
+    others = (F.array_remove("hashes", F.xxhash64(F.get(common, rank))) for rank in range(rules.common_words))
+    return F.slice(F.array(*(F.col("n_words") - F.size(each) for each in others)), 1, F.size(common))
 
 
-def _common_words(texts: DataFrame, wanted: int) -> DataFrame:
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's ``common_words`` and their ``word_shares``, from one pass that counts words and their users."""
-    worded = with_fields(texts, F.struct(_words(F.col("text")).alias("words")))
-    # Each document lists all its words, and then its distinct ones.
-    listed = worded.select(
-        "lang", F.size("words").alias("n_words"), F.concat("words", F.array_distinct("words")).alias("listed")
-    ).selectExpr("lang", "n_words", "posexplode_outer(listed) AS (place, word)")
+    short = F.filter("words", lambda word: F.length(word) <= rules.common_word_length)
+    # Each document lists all its short words, and then the distinct ones.
+    listed = _with_words(texts).select("lang", "n_words", short.alias("short")).selectExpr(
+        "lang", "n_words", "size(short) AS n_short", "concat(short, array_distinct(short)) AS listed"
+    )
     counts = materialize(
-        listed.groupBy("lang", "word").agg(
-            F.expr("count_if(place < n_words) AS occurrences"), F.expr("count_if(place >= n_words) AS users")
+        listed.selectExpr("* EXCEPT (listed)", "posexplode_outer(listed) AS (place, word)")
+        .groupBy("lang", "word")
+        .agg(
+            F.expr("count_if(place < n_short) AS occurrences"),
+            F.expr("count_if(place >= n_short) AS users"),
+            F.expr("sum(IF(place > 0, 0, n_words)) AS total"),
         )
     )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("users"), F.desc("occurrences"), "word"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= wanted)
-    totals = counts.groupBy("lang").agg(F.sum("occurrences").alias("total"))
-    gathered = top.unionByName(totals, allowMissingColumns=True).groupBy("lang").agg(
+    top = counts.where("users > 0").drop("total").withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
+    gathered = top.unionByName(counts.select("lang", "total"), allowMissingColumns=True).groupBy("lang").agg(
         F.expr("sort_array(collect_list(struct(rank, word, occurrences)) FILTER (WHERE rank IS NOT NULL)) AS top"),
-        F.max("total").alias("total"),
+        F.sum("total").alias("n_words"),
     )
-    shares = _with_remainder(F.transform("top.occurrences", lambda occurrences: occurrences / F.col("total")))
+    shares = _word_shares(F.col("top.occurrences"))
     return gathered.select("lang", F.col("top.word").alias("common_words"), shares.alias("word_shares"))
 
 
@@ -218,28 +229,29 @@ def _alternatives(references: DataFrame) -> Column:
     return F.from_json(F.lit(as_json), ArrayType(references.schema["reference"].dataType))
 
 
-def _best_fit(text: Column, words: Column, references: Column, rules: QualityRules) -> Column:
-    """Try references until one fits. ``strain`` is the larger of the two distances as a multiple of its limit."""
+def _best_fit(alternatives: Column, rules: QualityRules) -> Column:
+    """Try the document's own reference, and then the others until one fits.
+
+    The result's ``strain`` is the larger of the two distances as a multiple of its limit.
+    """
 
     def strained(distances: Column) -> Column:
         of_chars, of_words = distances[0], distances[1]
-        char_limit = _widened(rules.max_char_distance, _CLASS_COUNT, F.size(words))
-        word_limit = _widened(rules.max_word_distance, rules.common_words + 1, F.size(words))
+        char_limit = _widened(rules.max_char_distance, _CLASS_COUNT, F.col("n_words"))
+        word_limit = _widened(rules.max_word_distance, rules.common_words + 1, F.col("n_words"))
         strain = F.greatest(of_chars / char_limit, of_words / word_limit)
         return F.struct(strain.alias("strain"), of_chars.alias("char_distance"), of_words.alias("word_distance"))
 
-    def search(char_shares: Column) -> Column:
-        def better(best: Column, reference: Column) -> Column:
-            distances = F.array(
-                jensen_shannon_distance(char_shares, reference["char_shares"]),
-                jensen_shannon_distance(_word_shares(words, reference["common_words"]), reference["word_shares"]),
-            )
-            return F.when(best["strain"] <= 1, best).otherwise(F.least(best, let(distances, strained)))
+    def fit(reference: Column, word_counts: Column) -> Column:
+        of_chars = jensen_shannon_distance(F.col("char_shares"), reference["char_shares"])
+        of_words = jensen_shannon_distance(_word_shares(word_counts), reference["word_shares"])
+        return let(F.array(of_chars, of_words), strained)
 
-        none = F.lit(None).cast("STRUCT<strain: DOUBLE, char_distance: DOUBLE, word_distance: DOUBLE>")
-        return F.aggregate(references, none, better)
+    def better(best: Column, other: Column) -> Column:
+        return F.when(best["strain"] <= 1, best).otherwise(F.least(best, fit(other, _common_word_counts(other, rules))))
 
-    return let(_char_shares(text), search)
+    own = F.when(F.isnotnull("reference"), fit(F.col("reference"), F.col("own_counts")))
+    return F.aggregate(alternatives, own, better)
 
 
 def _widened(limit: float, bins: int, draws: Column) -> Column:
@@ -252,8 +264,12 @@ def _total(values: Column) -> Column:
 
 
 def _normalized(counts: Column) -> Column:
-    return let(counts, lambda each: F.transform(each, lambda count: count / F.greatest(_total(each), F.lit(1.0))))
+    def divided(each: Column) -> Column:
+        return let(F.greatest(_total(each), F.lit(1.0)), lambda total: F.transform(each, lambda count: count / total))
+
+    return let(counts, divided)
 
 
-def _with_remainder(shares: Column) -> Column:
-    return let(shares, lambda each: F.array_append(each, F.greatest(1 - _total(each), F.lit(0.0))))
+def _word_shares(counts: Column) -> Column:
+    """The shares of the common words among ``n_words``, followed by that of all other words."""
+    return let(counts, lambda each: _normalized(F.concat(each, F.array(F.col("n_words") - _total(each)))))
