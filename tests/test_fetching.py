@@ -143,3 +143,12 @@ def test_a_replay_counts_attempts_and_is_the_same_after_a_stop(spark, warehouse,
     expected = [(position, *entry) for position, entry in enumerate([*entries, (6, 0, "pending", None)], 1)]
     assert_rows(fetch.replay_service_load(spark, data_dir, warehouse), expected)
     assert values_of(warehouse.read(load.OBJECTS).select("title")) == ["Cup", "Cup"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_sample_too_large_for_one_task_has_the_same_rows(spark, odd_data, monkeypatch):
+    in_one_task = load.sample_object_ids(spark, odd_data, 70)
+    monkeypatch.setattr(load, "ENTRIES_PER_TASK", 10)
+    in_many = load.sample_object_ids(spark, odd_data, 70)
+    assert in_many.dtypes == in_one_task.dtypes
+    assert_rows(in_many, in_one_task.collect())

@@ -16,7 +16,10 @@ _DOUBLE_BITS = 53
 
 
 def first_rows(df: DataFrame, order_by: Sequence[Column | str], count: int, number_as: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1. Every task keeps only its best, so nothing is fully sorted."""
+    """The first ``count`` rows, numbered from 1. Every task keeps only its best, so nothing is fully sorted.
+
+    They meet in one task, so for very many of them use `vitrine.operators.slices.numbered`.
+    """
     first = df.orderBy(*order_by).limit(count)
     return first.select(F.row_number().over(Window.orderBy(*order_by)).alias(number_as), "*")
 

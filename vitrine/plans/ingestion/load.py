@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.joins import lookup_join
+from vitrine.operators.slices import numbered
 from vitrine.operators.union import union_labelled
 from vitrine.operators.values import first_rows
 from vitrine.sources.responses import department_rows, latest_bodies, object_rows
@@ -16,6 +17,9 @@ DEPARTMENTS = "departments"
 
 TRIAL_SIZE = 5000
 
+# A larger sample than this is numbered in many tasks.
+ENTRIES_PER_TASK = 100_000
+
 
 def full_refresh_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, sample_size: int | None = None
@@ -53,7 +57,12 @@ def sample_object_ids(spark: SparkSession, data_dir: str, size: int = TRIAL_SIZE
 
 def first_listed(listing: DataFrame, size: int | None) -> DataFrame:
     """The first ``size`` entries of a listing, numbered in ``sample_no``; the listing itself if size is None."""
-    return listing if size is None else first_rows(listing, ["list_position"], size, "sample_no")
+    if size is None:
+        return listing
+    if size <= ENTRIES_PER_TASK:
+        return first_rows(listing, ["list_position"], size, "sample_no")
+    in_order = numbered(listing, ["list_position"], "sample_no").where(f"sample_no <= {size}")
+    return in_order.selectExpr("INT(sample_no) AS sample_no", "* EXCEPT (sample_no)")
 
 
 def listed_objects(listing: DataFrame, bodies: DataFrame) -> DataFrame:
