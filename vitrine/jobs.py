@@ -6,7 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -29,5 +29,5 @@ def all_jobs() -> dict[str, Job]:
 
 def result_sql(job: Job) -> str | None:
     """The DuckDB query, kept beside a job's code, that states its result. None if the result is open."""
-    statement = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text("utf-8") if statement.is_file() else None
