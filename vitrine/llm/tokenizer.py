@@ -21,13 +21,11 @@ from vitrine.llm.batches import cut_bytes, offsets_of, text_bytes
 
 MEMO_BYTES = 64 * 1024**2
 
-_FRAGMENTS_PER_CALL = 256
+# Every kind of place at which texts are cut, and words of every kind, to try whether a tokenizer is affected by that.
+_TRIAL_TEXT = 'It\'s one, TWO! So... x.y,z a#b$c%d&e*f+g-h/i"j 1.5 été.\nNext\n\n  (camelCase)k(.\n a\u00a0  b \n'
 
-# No fragment contains this, because texts are cut at its space.
-_SEPARATOR = "\x00a b\x01"
-
-# Every kind of place at which texts are cut, to try whether a tokenizer is affected by that.
-_TRIAL_TEXT = "It's one, two; three: go! Why? So... x.y,z 1.5 é.\nNext\n\n  (end).\n a\u00a0  b \n"
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x530
 
 
 class Tokenizer:
@@ -44,7 +42,10 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if there is one, and the offsets of the texts in them."""
-        encoded = _by_fragment(texts, self._id_memo) if self._allows_cuts else self._encode_whole(texts.to_pylist())
+        if self._allows_cuts:
+            encoded = _by_fragment(texts, self._id_memo)
+        else:
+            encoded = _lists(self._encode, texts.to_pylist(), pa.uint32())
         ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         if end_id is None:
             return ids, offsets
@@ -54,7 +55,7 @@ class Tokenizer:
         """The strings of each text that the model encodes one by one. An empty string stands for a special token."""
         if self._allows_cuts:
             return _by_fragment(texts, self._pre_token_memo)
-        return self._pre_tokenize(texts.to_pylist())
+        return _lists(self._pre_tokenize, texts.to_pylist(), pa.string())
 
     def count_pieces(self, pre_tokens: pa.Array) -> list[int]:
         """The number of tokens that each of the `pre_tokens` becomes."""
@@ -77,54 +78,66 @@ class Tokenizer:
     def _library(self) -> tokenizers.Tokenizer:
         return self._load()
 
-    @cached_property
-    def _separating(self) -> tokenizers.Tokenizer:
-        library = self._load()
-        library.add_special_tokens([_SEPARATOR])
-        return library
-
     @cached_property
     def _id_memo(self) -> _Memo:
         return _Memo(self._encode_fragments)
 
     @cached_property
     def _pre_token_memo(self) -> _Memo:
-        return _Memo(self._pre_tokenize)
+        return _Memo(self._pre_tokenize_fragments)
 
     @cached_property
     def _allows_cuts(self) -> bool:
         trials = [_TRIAL_TEXT, *("a{0}, b  {0}  c".format(token["content"]) for token in self._added)]
-        return _by_fragment(pa.array(trials), self._id_memo).equals(self._encode_whole(trials))
+        return _by_fragment(pa.array(trials), self._id_memo).to_pylist() == list(map(self._encode, trials))
+
+    @cached_property
+    def _added_token(self) -> re.Pattern[str]:
+        longest_first = sorted((token["content"] for token in self._added), key=len, reverse=True)
+        return re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+
+    @cached_property
+    def _plain_pre_token(self) -> Callable[[str], str | None]:
+        """A shortcut to the single pre-token of a fragment that is just a word, which saves most of the library's time.
+
+        The library is asked once how it spells each letter, and a word is plain if none of its letters splits it.
+        """
 
-    def _encode_whole(self, texts: list[str]) -> pa.LargeListArray:
-        encoded = (self._library.encode(text, add_special_tokens=False) for text in texts)
-        return pa.array([np.array(each.ids, np.uint32) for each in encoded], pa.large_list(pa.uint32()))
+        def spelt(text: str) -> str:
+            return "".join(self._pre_tokenize(text))
+
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        plain = [x for x in letters if self._pre_tokenize(f"a{x}{x}a") == [spelt("a") + 2 * spelt(x) + spelt("a")]]
+        spellings = str.maketrans({" ": spelt(" a").removesuffix(spelt("a")), **{x: spelt(x) for x in plain}})
+        is_plain = re.compile(f" ?[{''.join(plain)}]+" if plain else "(?!)").fullmatch
+        return lambda fragment: fragment.translate(spellings) if is_plain(fragment) else None
 
     def _encode_fragments(self, fragments: list[str]) -> pa.LargeListArray:
-        """Encode many fragments per call, with a token of our own between them, since calls are costly."""
-        parts = [np.empty(0, np.uint32)]
-        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            joined = _SEPARATOR.join([*fragments[start : start + _FRAGMENTS_PER_CALL], ""])
-            parts.append(np.array(self._separating.encode(joined, add_special_tokens=False).ids, np.uint32))
-        ids = np.concatenate(parts)
-        ends = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
-        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-
-    def _pre_tokenize(self, texts: list[str]) -> pa.LargeListArray:
-        normalizer, pre_tokenizer = self._library.normalizer, self._library.pre_tokenizer
-        longest_first = sorted((token["content"] for token in self._added), key=len, reverse=True)
-        special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        plain, tokenize = self._plain_pre_token, self._library.model.tokenize
+
+        def encode(fragment: str) -> list[int]:
+            return [token.id for token in tokenize(word)] if (word := plain(fragment)) else self._encode(fragment)
+
+        return _lists(encode, fragments, pa.uint32())
 
-        def pre_tokens(text: str) -> list[str]:
-            stretches = special.split(text)
-            found = [""] * (len(stretches) - 1)
-            for stretch in filter(None, stretches):
-                normal = normalizer.normalize_str(stretch) if normalizer else stretch
-                parts = pre_tokenizer.pre_tokenize_str(normal) if pre_tokenizer else [(normal, None)]
-                found += [part for part, _ in parts if part]
-            return found
+    def _pre_tokenize_fragments(self, fragments: list[str]) -> pa.LargeListArray:
+        def pre_tokenize(fragment: str) -> list[str]:
+            return [word] if (word := self._plain_pre_token(fragment)) else self._pre_tokenize(fragment)
 
-        return pa.array(map(pre_tokens, texts), pa.large_list(pa.string()), size=len(texts))
+        return _lists(pre_tokenize, fragments, pa.string())
+
+    def _encode(self, text: str) -> list[int]:
+        return self._library.encode(text, add_special_tokens=False).ids
+
+    def _pre_tokenize(self, text: str) -> list[str]:
+        normalizer, pre_tokenizer = self._library.normalizer, self._library.pre_tokenizer
+        stretches = self._added_token.split(text)
+        found = [""] * (len(stretches) - 1)
+        for stretch in filter(None, stretches):
+            normal = normalizer.normalize_str(stretch) if normalizer else stretch
+            parts = pre_tokenizer.pre_tokenize_str(normal) if pre_tokenizer else [(normal, None)]
+            found += [part for part, _ in parts if part]
+        return found
 
 
 def ids_as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -154,6 +167,14 @@ class _Memo:
         return self._lists.take(places)
 
 
+def _lists(function: Callable[[str], list], texts: list[str], item_type: pa.DataType) -> pa.LargeListArray:
+    lengths, items = [], []
+    for text in texts:
+        items += (listed := function(text))
+        lengths.append(len(listed))
+    return pa.LargeListArray.from_arrays(offsets_of(np.array(lengths)), pa.array(items, item_type))
+
+
 def _by_fragment(texts: pa.Array, memo: _Memo) -> pa.LargeListArray:
     """For each text, the lists of its fragments one after another."""
     data, offsets = text_bytes(texts)
@@ -167,7 +188,7 @@ def _by_fragment(texts: pa.Array, memo: _Memo) -> pa.LargeListArray:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces and line feeds that begin white space, and the full stops and commas that follow a-z."""
+    """Mark the spaces and line feeds that begin white space, and the commonest punctuation after A-Z or a-z."""
     before, here = data[:-1], data[1:]
     # White space beyond ASCII is either two bytes that start with C2, or three that start with E1 to E3.
     after_wide_space = np.zeros(len(before), bool)
@@ -175,5 +196,6 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     after_wide_space[2:] |= (data[:-3] >= 0xE1) & (data[:-3] <= 0xE3)
     is_cut = np.zeros(len(data), bool)
     is_cut[1:] = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" ")) & ~after_wide_space
-    is_cut[1:] |= ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    is_punctuation, lower_before = (here >= ord("!")) & (here <= ord("/")) & (here != ord("'")), before | 0x20
+    is_cut[1:] |= is_punctuation & (lower_before >= ord("a")) & (lower_before <= ord("z"))
     return is_cut
