@@ -157,7 +157,7 @@ def parse_suites(toml_text: str, read: TableReader) -> dict[str, list[Check]]:
     return suites
 
 
-def run_suites(spark: SparkSession, suites: Mapping[str, Sequence[Check]], read: TableReader) -> DataFrame:
+def run_suites(suites: Mapping[str, Sequence[Check]], read: TableReader) -> DataFrame:
     """The verdicts for several tables, each with its ``table_name``. A check that can't be run is "invalid"."""
     verdicts = []
     for table, checks in suites.items():
@@ -167,7 +167,7 @@ def run_suites(spark: SparkSession, suites: Mapping[str, Sequence[Check]], read:
             log.warning("The checks of %s are invalid: %s", table, fault)
             judged = [(check.name, None, "invalid") for check in checks]
         verdicts += [(table, *verdict) for verdict in judged]
-    return literal_rows(spark, verdicts, f"table_name STRING, {VERDICT_COLUMNS}")
+    return literal_rows(SparkSession.active(), verdicts, f"table_name STRING, {VERDICT_COLUMNS}")
 
 
 def _as_check(name: str, arguments: dict[str, Any], read: TableReader) -> Check:
