@@ -66,7 +66,7 @@ def assess_quality(
     * ``n_dup_lines``: lines with a word that equal an earlier line
     * ``n_repeat_words``: words in a run of three that occurs more than once
     * ``base_failed``: there are too few words, or too many of them are repeated
-    * ``char_distance``, ``word_distance``: from the first reference that fits, else from the nearest
+    * ``char_distance``, ``word_distance``: from the first reference that fits, else from the first one tried
     * ``kept``: the document passes the base rules and fits a reference
 
     ``references`` come from `language_references`, by default of ``docs``. Where the base rules fail or there is no
@@ -84,9 +84,9 @@ def assess_quality(
 
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    fit = F.when(~base_failed & (n_words > 0), _best_fit(_alternatives(references), rules))
+    fit = F.when(~base_failed & (n_words > 0), _fit(_alternatives(references), rules))
     fitted = counted.withColumn("own_counts", _common_word_counts(F.col("reference"), rules)).withColumn("fit", fit)
-    kept = ~base_failed & F.coalesce(F.col("fit.strain") <= 1, F.lit(True))
+    kept = ~base_failed & F.coalesce("fit.fits", F.lit(True))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdict = (base_failed.alias("base_failed"), "fit.char_distance", "fit.word_distance", kept.alias("kept"))
     judged = with_fields(fitted.select("document", F.struct(*counts, *verdict).alias("added")), F.col("added"))
@@ -152,23 +152,25 @@ def _with_base_counts(texts: DataFrame) -> DataFrame:
     counts = {
         "n_symbols": F.length("rest") - F.length(F.regexp_replace("rest", f"{SYMBOLS}+", "")),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-        "n_repeat_words": F.when(F.size("suspects") > 0, _repeated_words(F.col("suspects"))).otherwise(0),
+        "n_repeat_words": _repeated_words(F.col("suspects")),
     }
     hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     return _with_suspects(hashed).withColumns({name: count.cast("long") for name, count in counts.items()})
 
 
 def _with_suspects(hashed: DataFrame) -> DataFrame:
-    """Add ``suspects``: the places of the runs of three words whose 32-bit hash occurs again in the text.
+    """Add ``suspects``: the places of all runs of three words that occur again in the text, and of a few others.
 
-    Each hash is packed with its place into one number. Numbers that can't be null sort far faster than text.
+    Each run becomes a number with a hash in its upper half and its place in the lower, and equal runs end up next to
+    each other when those are sorted. Numbers that can't be null sort far faster than text.
     """
-    run_hash = "hash ^ (hashes[place + 1] << 16) ^ (hashes[place + 2] << 32)"
+    run_hash = "coalesce(hash ^ (hashes[place + 1] << 16) ^ (hashes[place + 2] << 32), 0)"
     firsts = "slice(hashes, 1, greatest(size(hashes) - 2, 0))"
-    packed = f"transform({firsts}, (hash, place) -> (coalesce({run_hash}, 0) >> 32 << 32) | place)"
-    shares_hash = "(run >> 32) IN (get(runs, rank - 1) >> 32, get(runs, rank + 1) >> 32)"
-    suspects = f"transform(filter(runs, (run, rank) -> {shares_hash}), run -> INT(run << 32 >> 32))"
-    return hashed.withColumn("runs", F.sort_array(F.expr(packed))).withColumn("suspects", F.expr(suspects))
+    runs = f"sort_array(transform({firsts}, (hash, place) -> ({run_hash} & {2**63 - 2**32}) | place))"
+    close = f"filter(sequence(1, size(runs) - 1), rank -> runs[rank] - runs[rank - 1] < {2**31})"
+    pairs = f"flatten(transform({close}, rank -> slice(runs, rank, 2)))"
+    suspects = f"IF(size(runs) > 1, transform(array_distinct({pairs}), run -> INT(run % {2**32})), array())"
+    return hashed.withColumn("runs", F.expr(runs)).withColumn("suspects", F.expr(suspects))
 
 
 def _repeated_words(suspects: Column) -> Column:
@@ -197,10 +199,13 @@ def _common_word_counts(reference: Column, rules: QualityRules) -> Column:
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's ``common_words`` and their ``word_shares``, from one pass that counts words and their users."""
-    short = F.filter("words", lambda word: F.length(word) <= rules.common_word_length)
+    # A longer word matches outside the group, and so gives an empty string.
+    words = F.regexp_extract_all("text", F.lit(rf"(\S{{1,{rules.common_word_length}}}+)(?:\s++|\z)|\S++\s*+"))
     # Each document lists all its short words, and then the distinct ones.
-    listed = _with_words(texts).select("lang", "n_words", short.alias("short")).selectExpr(
-        "lang", "n_words", "size(short) AS n_short", "concat(short, array_distinct(short)) AS listed"
+    listed = (
+        texts.select("lang", words.alias("words"))
+        .selectExpr("lang", "size(words) AS n_words", "array_remove(words, '') AS short")
+        .selectExpr("lang", "n_words", "size(short) AS n_short", "concat(short, array_distinct(short)) AS listed")
     )
     counts = materialize(
         listed.selectExpr("* EXCEPT (listed)", "posexplode_outer(listed) AS (place, word)")
@@ -229,29 +234,34 @@ def _alternatives(references: DataFrame) -> Column:
     return F.from_json(F.lit(as_json), ArrayType(references.schema["reference"].dataType))
 
 
-def _best_fit(alternatives: Column, rules: QualityRules) -> Column:
-    """Try the document's own reference, and then the others until one fits.
+def _fit(alternatives: Column, rules: QualityRules) -> Column:
+    """Whether the document ``fits`` its own reference or else one of the others, and its two distances."""
+    char_limit = _widened(rules.max_char_distance, _CLASS_COUNT, F.col("n_words"))
+    word_limit = _widened(rules.max_word_distance, rules.common_words + 1, F.col("n_words"))
 
-    The result's ``strain`` is the larger of the two distances as a multiple of its limit.
-    """
-
-    def strained(distances: Column) -> Column:
+    def judged(distances: Column) -> Column:
         of_chars, of_words = distances[0], distances[1]
-        char_limit = _widened(rules.max_char_distance, _CLASS_COUNT, F.col("n_words"))
-        word_limit = _widened(rules.max_word_distance, rules.common_words + 1, F.col("n_words"))
-        strain = F.greatest(of_chars / char_limit, of_words / word_limit)
-        return F.struct(strain.alias("strain"), of_chars.alias("char_distance"), of_words.alias("word_distance"))
+        fits = (of_chars <= char_limit) & (of_words <= word_limit)
+        return F.struct(fits.alias("fits"), of_chars.alias("char_distance"), of_words.alias("word_distance"))
+
+    def char_distance(reference: Column) -> Column:
+        return jensen_shannon_distance(F.col("char_shares"), reference["char_shares"])
+
+    def compared(reference: Column, word_counts: Column) -> Column:
+        word_distance = jensen_shannon_distance(_word_shares(word_counts), reference["word_shares"])
+        return let(F.array(char_distance(reference), word_distance), judged)
 
-    def fit(reference: Column, word_counts: Column) -> Column:
-        of_chars = jensen_shannon_distance(F.col("char_shares"), reference["char_shares"])
-        of_words = jensen_shannon_distance(_word_shares(word_counts), reference["word_shares"])
-        return let(F.array(of_chars, of_words), strained)
+    def try_next(so_far: Column, other: Column) -> Column:
+        def if_better(tried: Column) -> Column:
+            return F.when(so_far.isNull() | tried["fits"], tried).otherwise(so_far)
 
-    def better(best: Column, other: Column) -> Column:
-        return F.when(best["strain"] <= 1, best).otherwise(F.least(best, fit(other, _common_word_counts(other, rules))))
+        # Counting words is the costly part, so it is skipped where the characters already rule a reference out.
+        is_promising = so_far.isNull() | (~so_far["fits"] & (char_distance(other) <= char_limit))
+        with_other = compared(other, _common_word_counts(other, rules))
+        return F.when(is_promising, let(with_other, if_better)).otherwise(so_far)
 
-    own = F.when(F.isnotnull("reference"), fit(F.col("reference"), F.col("own_counts")))
-    return F.aggregate(alternatives, own, better)
+    own = F.when(F.isnotnull("reference"), compared(F.col("reference"), F.col("own_counts")))
+    return F.aggregate(alternatives, own, try_next)
 
 
 def _widened(limit: float, bins: int, draws: Column) -> Column:
