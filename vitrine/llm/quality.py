@@ -39,15 +39,16 @@ _LATIN_PROSE = " " + "".join(letter for letter in map(chr, range(256)) if letter
 class QualityRules:
     """What a document must meet.
 
-    The distances are Jensen-Shannon distances, from 0 to 1. A short document differs from its language by chance
-    alone, so both limits widen as documents get shorter, and one under ``min_words`` isn't measured at all.
+    Each histogram has a Jensen-Shannon distance, from 0 to 1, and ``max_distance`` limits the root of the sum of their
+    squares. A short document differs from its language by chance alone, so the limit widens as documents get shorter,
+    and one under ``min_words`` isn't measured at all.
+
     A language's ``common_words`` are its function words, which have at most ``common_word_length`` characters.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.26
+    max_distance: float = 0.26
     common_words: int = 16
     common_word_length: int = 4
 
@@ -236,12 +237,13 @@ def _alternatives(references: DataFrame) -> Column:
 
 def _fit(alternatives: Column, rules: QualityRules) -> Column:
     """Whether the document ``fits`` its own reference or else one of the others, and its two distances."""
-    char_limit = _widened(rules.max_char_distance, _CLASS_COUNT, F.col("n_words"))
-    word_limit = _widened(rules.max_word_distance, rules.common_words + 1, F.col("n_words"))
+    # The squared distance that so many words, drawn from the reference itself, would have on average.
+    by_chance = rules.common_words / (8 * math.log(2)) / F.col("n_words")
+    limit = F.sqrt(rules.max_distance**2 + 2 * by_chance)
 
     def judged(distances: Column) -> Column:
         of_chars, of_words = distances[0], distances[1]
-        fits = (of_chars <= char_limit) & (of_words <= word_limit)
+        fits = F.hypot(of_chars, of_words) <= limit
         return F.struct(fits.alias("fits"), of_chars.alias("char_distance"), of_words.alias("word_distance"))
 
     def char_distance(reference: Column) -> Column:
@@ -256,7 +258,7 @@ def _fit(alternatives: Column, rules: QualityRules) -> Column:
             return F.when(so_far.isNull() | tried["fits"], tried).otherwise(so_far)
 
         # Counting words is the costly part, so it is skipped where the characters already rule a reference out.
-        is_promising = so_far.isNull() | (~so_far["fits"] & (char_distance(other) <= char_limit))
+        is_promising = so_far.isNull() | (~so_far["fits"] & (char_distance(other) <= limit))
         with_other = compared(other, _common_word_counts(other, rules))
         return F.when(is_promising, let(with_other, if_better)).otherwise(so_far)
 
@@ -264,11 +266,6 @@ def _fit(alternatives: Column, rules: QualityRules) -> Column:
     return F.aggregate(alternatives, own, try_next)
 
 
-def _widened(limit: float, bins: int, draws: Column) -> Column:
-    """A limit on the distance, plus twice the divergence that a sample of ``draws`` has by chance on average."""
-    return F.sqrt(limit**2 + 2 * (bins - 1) / (8 * math.log(2)) / draws)
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
