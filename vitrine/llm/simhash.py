@@ -73,15 +73,15 @@ def drop_near_duplicates(
     Null ids come last, and equal ids are ordered by a hash of the text. Of rows equal in both, any one stays.
     """
     doc_id, text = column(id_col), column(text_col)
-    identity = F.struct(F.xxhash64(doc_id, F.isnull(doc_id)).alias("of_id"), F.xxhash64(text).alias("of_text"))
-    member = F.struct(F.isnull(doc_id).alias("lacks_id"), doc_id.alias("id"), identity.alias("identity"))
+    hashes = F.xxhash64(doc_id, F.isnull(doc_id)).alias("id_hash"), F.xxhash64(text).alias("text_hash")
+    member = F.struct(F.isnull(doc_id).alias("lacks_id"), doc_id.alias("id"), *hashes)
     named = docs.select(member.alias("member"), text.alias("text"))
     members = materialize(with_fingerprints(named, shingle_words).drop("text"))
-    staying = _group_leaders(members, max_distance).where("first = leader").select("leader.identity")
+    staying = _group_leaders(members, max_distance).where("first = leader").select("leader.id_hash", "leader.text_hash")
     # Repeated rows are reduced in each task before the shuffle, which the join then uses too.
-    turn = F.row_number().over(Window.partitionBy("identity").orderBy("identity.of_text"))
-    rows = docs.select(F.struct("*").alias("document"), identity.alias("identity"))
-    return rows.withColumn("turn", turn).where("turn = 1").join(staying, "identity").select("document.*")
+    turn = F.row_number().over(Window.partitionBy(staying.columns).orderBy("id_hash"))
+    rows = docs.select(F.struct("*").alias("document"), *hashes).withColumn("turn", turn).where("turn = 1")
+    return rows.join(staying, staying.columns).select("document.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
