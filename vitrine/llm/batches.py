@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 import vitrine
 from vitrine.llm.frames import text_of, with_fields
 
-SLICE_BYTES = 8 * 1024**2
+SLICE_BYTES = 3 * 1024**2
 
 Shared = TypeVar("Shared")
 
@@ -72,6 +72,7 @@ def describe_texts(
     @F.arrow_udf(layout.spark)
     def described(texts: pa.Array) -> pa.Array:
         parts = [layout.batch(*describe(texts[part])) for part in text_slices(texts, slice_bytes)]
+        _release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     return with_fields(docs, described(text_of(text_col)))
@@ -86,7 +87,10 @@ def text_slices(texts: pa.Array, slice_bytes: int | None = None) -> Iterator[sli
 
 def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut into the `text_slices` of their ``text`` column."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            yield batch[part]
+            _release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,3 +128,8 @@ def enumerate_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def runs_longer_than(lengths: np.ndarray) -> np.ndarray:
     """How many of the runs are longer than 0, 1, 2 and so on, while any is."""
     return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+
+
+def _release_memory() -> None:
+    """Arrow would keep what it has freed, and a worker outlives its task, so that would count against the executor."""
+    pa.default_memory_pool().release_unused()

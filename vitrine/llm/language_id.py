@@ -21,7 +21,7 @@ UNDETERMINED = "und"
 _MEAN_RUN_WORDS = 16
 
 # A task holds several numbers per word and language, so it takes less text at once the more languages there are.
-_SLICE_BYTES_TIMES_LANGUAGES = 24 * 1024**2
+_SLICE_BYTES_TIMES_LANGUAGES = 12 * 1024**2
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ import tokenizers
 
 from vitrine.llm.batches import cut_bytes, offsets_of, text_bytes
 
-MEMO_BYTES = 64 * 1024**2
+MEMO_BYTES = 40 * 1024**2
 
 # Every kind of place at which texts are cut, and words of every kind, to try whether a tokenizer is affected by that.
 _TRIAL_TEXT = 'It\'s one, TWO! So... x.y,z a#b$c%d&e*f+g-h/i"j 1.5 été.\nNext\n\n  (camelCase)k(.\n a\u00a0  b \n'
