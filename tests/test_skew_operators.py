@@ -44,9 +44,21 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert_rows(joins.lookup_join(rows, lookup, "k", how), rows.join(lookup, "k", how).collect())
 
 
-def test_hot_text_keys_still_match_the_numbers_they_spell(spark):
-    rows = spark.range(0, 80, numPartitions=8).selectExpr("IF(id < 0, NULL, '01') AS k")
-    assert joins.lookup_join(rows, spark.range(3).toDF("k"), "k", "inner").count() == 80
+@pytest.mark.parametrize(
+    ("hot_text", "rare_text", "lookup_key"),
+    [
+        ("01", "1", "id"),
+        ("1", "+1", "INT(id)"),
+        ("-0.0", "0", "DOUBLE(id)"),
+        ("1.0", "1e0", "CAST(id AS DECIMAL(5, 2))"),
+        ("1970-1-2", "1970-01-02", "date_from_unix_date(id)"),
+    ],
+)
+def test_hot_text_keys_are_spread_and_match_the_values_they_spell(spark, hot_text, rare_text, lookup_key):
+    rows = spark.range(0, 8000, numPartitions=8).selectExpr(f"IF(id = 7999, '{rare_text}', '{hot_text}') AS k")
+    joined = joins.lookup_join(rows, spark.range(3).selectExpr(f"{lookup_key} AS k"), "k", "inner")
+    assert joined.count() == 8000
+    assert largest_task_share(joined) <= 0.5
 
 
 @pytest.mark.parametrize("key", ["7L", "BIGINT(NULL)"])

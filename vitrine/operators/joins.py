@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from vitrine.functions.expressions import quote_name, require_choice
 from vitrine.session import shuffle_partitions
@@ -24,7 +25,10 @@ def lookup_join(
     keys that are hot in a sample of ``rows``, or of ``sample_from`` if that is cheaper to read.
     Spark's own skew handling passes over joins whose lookup side is an aggregation, which most lookups are.
     """
-    hot = [] if _fits_broadcast(lookup) else hot_keys(rows if sample_from is None else sample_from, key)
+    if _fits_broadcast(lookup):
+        return salted_join(rows, lookup, key, [], how)
+    sampled = rows if sample_from is None else sample_from
+    hot = hot_keys(sampled.select(F.col(key).try_cast(_compared_as(rows, lookup, key)).alias(key)), key)
     return salted_join(rows, lookup, key, hot, how)
 
 
@@ -34,13 +38,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int]
     ``hot`` comes from `hot_keys` or `heaviest_keys`. A key missing from it costs time, never rows.
     """
     require_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
-    key_type, lookup_key_type = (side.select(key).dtypes[0][1] for side in (rows, lookup))
-    # Many texts equal one number or date, as "1" and "01" do, so its lookup row can't tell whether it is hot.
-    if not hot or (key_type == "string" and lookup_key_type != "string"):
+    if not hot:
         return rows.join(lookup, key, how)
     salts = shuffle_partitions(rows.sparkSession)
-    # A hash depends on the type, so the lookup's keys are hashed as those of the rows are.
-    is_hot = _fingerprint(F.col(key).try_cast(key_type)).isin(list(hot))
+    is_hot = _fingerprint(F.col(key).try_cast(_compared_as(rows, lookup, key))).isin(list(hot))
     # The input partition is a salt that also separates exact copies, and that a retried task reproduces.
     spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
@@ -75,6 +76,19 @@ def heaviest_keys(counts: DataFrame, key: str, count: str) -> list[int]:
     return [fingerprint for (fingerprint,) in heavy.select(_fingerprint(F.col(key))).collect()]
 
 
+def _compared_as(rows: DataFrame, lookup: DataFrame, key: str) -> str:
+    """A type in which the keys that the join finds equal have equal hashes.
+
+    That is the rows' own, unless it is text: many texts equal one number or date, as "1" and "01" do.
+    """
+    of_rows, of_lookup = (side.select(key).schema[0].dataType for side in (rows, lookup))
+    if not isinstance(of_rows, StringType):
+        return of_rows.simpleString()
+    if isinstance(of_lookup, NumericType):
+        return "bigint" if isinstance(of_lookup, IntegralType) else "double"
+    return of_lookup.simpleString()
+
+
 def _fingerprint(key: Column) -> Column:
     return F.xxhash64(key)
 
