@@ -91,7 +91,7 @@ def logged(*bodies):
 def test_keys_are_matched_in_any_letter_case(spark, tmp_path):
     bodies = [
         '{"objectId":1,"Title":"A","galleryNumber":"7"}',
-        '{"objectID":2,"title":"old","TITLE":"say \\"B\\"","gallerynumber":["x"],"Tags":[{"Title":1.5}],"new":0}',
+        '{"objectID":2,"Title":"old","TITLE":"say \\"B\\"","gallerynumber":["x"],"Tags":[{"Title":1.5}],"new":0}',
         '{"OBJECTID":3.0,"TITLE":"old","title":null,"isHighLight":true,"tags":"[1]"}',
     ]
     listing = [{"list_position": number, "object_id": number} for number in range(3)]
@@ -100,6 +100,13 @@ def test_keys_are_matched_in_any_letter_case(spark, tmp_path):
     assert_rows(objects.select("objectid", "title", "gallerynumber", "ishighlight", "tags"), expected)
 
 
+def test_the_usual_spelling_of_a_key_counts_in_either_order(spark, tmp_path):
+    responses = logged('{"title":"usual","TITLE":"other"}', '{"TITLE":"other","title":"usual"}')
+    listing = [{"list_position": number, "object_id": number} for number in range(2)]
+    objects = ingest_objects(spark, write_tables(tmp_path, object_responses=responses, object_listing=listing))
+    assert_rows(objects.select("title"), [("usual",), ("usual",)])
+
+
 def test_an_element_reads_the_same_whatever_stands_beside_it(spark, tmp_path):
     person = '{"constituentID":7.0,"name":"x"}'
     lists = [f"[{person}]", f"[{person}, 5]", json.dumps([person])]
