@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,10 @@ def base_rows(rows, trains):
         yield doc_id, not trains(doc_id), len(own), sum(token in counts for token in own), total, score
 
 
-def test_likelihoods_and_expected_counts_sum_over_all_segmentations():
-    occurrences = {"ababab": 3, "a": 1, "thebaba": 2, "éca😀": 1}
+@pytest.mark.parametrize("stretch_bytes", [2, 3, 64])
+def test_likelihoods_and_expected_counts_sum_over_all_segmentations(monkeypatch, stretch_bytes):
+    monkeypatch.setattr("vitrine.llm.lattice.STRETCH_BYTES", stretch_bytes)
+    occurrences = {"ababab": 3, "a": 1, "thebaba": 2, "éca😀": 1, "abaxabbacabéab": 5}
     lattice = Lattice(pa.array(list(occurrences)), PieceTrie(MODEL.pieces), MODEL.log_probs)
     likelihoods, uses = [], Counter()
     for word, times in occurrences.items():
@@ -58,8 +61,20 @@ def test_likelihoods_and_expected_counts_sum_over_all_segmentations():
 
 
 def test_a_very_long_word_does_not_underflow():
-    expected = LOG_PROBS[b" "] + 5000 * LOG_PROBS[b"x"] + MODEL.end_log_prob
-    assert model_score(MODEL, "x" * 5000) == pytest.approx(expected / math.log(10))
+    expected = LOG_PROBS[b" "] + 1_000_000 * LOG_PROBS[b"x"] + MODEL.end_log_prob
+    assert model_score(MODEL, "x" * 1_000_000) == pytest.approx(expected / math.log(10))
+
+
+def test_cutting_long_words_into_stretches_changes_no_result(monkeypatch):
+    model = PieceModel.from_sentencepiece(queries.tokenizer_path(queries.PIECE_VOCABULARY))
+    draw, alphabets = Random(3), ["etaoinshr", "ab12+/", "-", "美術館の絵", "ноте"]
+    words = pa.array(["".join(draw.choices(each, k=length)) for each in alphabets for length in (1, 62, 63, 900)])
+    trie, occurrences = PieceTrie(model.pieces), np.arange(len(words))
+    cut = Lattice(words, trie, model.log_probs)
+    monkeypatch.setattr("vitrine.llm.lattice.STRETCH_BYTES", 10_000)
+    whole = Lattice(words, trie, model.log_probs)
+    assert np.allclose(cut.log_likelihoods(), whole.log_likelihoods(), rtol=1e-12)
+    assert np.allclose(cut.expected_counts(occurrences), whole.expected_counts(occurrences))
 
 
 @pytest.mark.usefixtures("as_if_large")

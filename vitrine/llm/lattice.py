@@ -13,6 +13,9 @@ from vitrine.llm.batches import runs_longer_than, text_bytes
 # This byte never occurs in UTF-8. It stands before each word, where no piece can cross it.
 WORD_BARRIER = b"\xff"
 
+# A longer word, such as a paragraph in a script without spaces, is solved in stretches of about this many bytes.
+STRETCH_BYTES = 64
+
 
 class PieceTrie:
     """Finds the pieces of a vocabulary in bytes. The root is node 0, and edge ``n`` leads to node ``n + 1``."""
@@ -41,32 +44,40 @@ class PieceTrie:
 class Lattice:
     """All segmentations of some words, each with a leading space, weighted by the pieces' natural log-probabilities.
 
-    The vocabulary must have a piece for every single byte. One step of a recursion covers the same byte of all words.
+    The vocabulary must have a piece for every single byte. Every segmentation passes a place that no piece spans, so a
+    long word is cut into stretches at such places, and its probability is exactly the product of theirs. One step of
+    a recursion covers the same byte of all stretches.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie, log_probs: np.ndarray) -> None:
         data, offsets = text_bytes(pc.binary_join_element_wise(WORD_BARRIER, words.cast(pa.binary()), b" "))
-        sizes = np.diff(offsets)
-        self._barriers = offsets[:-1][np.argsort(-sizes, kind="stable")]
-        self._last_bytes = offsets[1:] - 1
+        pieces = trie.pieces_ending(data)
+        cuts = _cuts(pieces != trie.no_piece, offsets)
+        # Like a word, a stretch begins with a barrier, at which no piece ends.
+        self._pieces = np.insert(pieces, cuts, trie.no_piece, axis=-1)
+        starts = np.sort(np.concatenate([offsets, cuts]))
+        barriers = starts + np.searchsorted(cuts, starts)
+        sizes = np.diff(barriers)
+        self._owners = np.searchsorted(offsets, starts[:-1], "right") - 1
+        self._barriers = barriers[:-1][np.argsort(-sizes, kind="stable")]
+        self._last_bytes = barriers[1:] - 1
         self._active = runs_longer_than(sizes)
-        self._pieces = trie.pieces_ending(data)
         self._log_probs = np.append(log_probs, -np.inf)
 
-        # The log-probability of a word's bytes up to each place, summed over their segmentations.
-        self._forward = np.zeros(len(data))
+        # The log-probability of a stretch's bytes up to each place, summed over their segmentations.
+        self._forward = np.zeros(barriers[-1])
         for ends, _, _, paths in self._steps(range(1, len(self._active))):
             best = paths.max(axis=0)
             self._forward[ends] = best + np.log(np.exp(paths - best).sum(axis=0))
 
     def log_likelihoods(self) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over all its segmentations."""
-        return self._forward[self._last_bytes]
+        return np.bincount(self._owners, self._forward[self._last_bytes])
 
     def expected_counts(self, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if the words occur so often."""
         counts, passing = np.zeros(len(self._log_probs)), np.zeros(len(self._forward))
-        passing[self._last_bytes] = occurrences
+        passing[self._last_bytes] = occurrences[self._owners]
         for ends, before, pieces, paths in self._steps(range(len(self._active) - 1, 0, -1)):
             flows = passing[ends] * np.exp(paths - self._forward[ends])
             passing[before] += flows
@@ -74,9 +85,20 @@ class Lattice:
         return counts[:-1]
 
     def _steps(self, places: range) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each place in the words: its bytes, and by length of a last piece the byte before, piece and weight."""
+        """For each place in a stretch: its bytes, and by length of a last piece the byte before, piece and weight."""
         lengths = np.arange(1, len(self._pieces) + 1)[:, None]
         for place in places:
             ends = self._barriers[: self._active[place]] + place
             before, pieces = ends - lengths[:place], self._pieces[:place].take(ends, axis=1).astype(np.intp)
             yield ends, before, pieces, self._forward[before] + self._log_probs[pieces]
+
+
+def _cuts(has_piece: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """In every `STRETCH_BYTES` of a word but the first, the first byte that no piece joins to the one before it."""
+    is_free = np.ones(offsets[-1], bool)
+    for back in range(len(has_piece) - 1):
+        is_free[: len(is_free) - back] &= ~has_piece[back + 1 :, back:].any(axis=0)
+    free = np.flatnonzero(is_free)
+    word_starts = np.repeat(offsets[:-1], np.diff(offsets))[free]
+    due = free - (free - word_starts) % STRETCH_BYTES
+    return free[(due > word_starts) & (np.diff(due, prepend=-1) > 0)]
