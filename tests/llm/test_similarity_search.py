@@ -70,6 +70,14 @@ def test_a_hot_vector_and_unequal_lengths_are_searched_in_blocks(spark, monkeypa
     assert [row.vec_id for row in sorted(found) if row.query_id == 6] == [0, 3, 9, 12, 15]
 
 
+def test_copies_are_reduced_before_the_shuffle_and_every_one_gets_its_neighbours(spark, written_plans):
+    vectors = {vec_id: [2.0, 1.0] if vec_id % 3 else [1.0, 2.0] for vec_id in range(900)}
+    rows = table(spark, COLUMNS, vectors.items())
+    found = nearest_neighbours(rows, rows, k=4, recall=1.0, tables=2, probes=2, tuning_queries=20)
+    assert_rows(found, exhaustive(vectors, vectors, 4))
+    assert "row_number(), 5, Partial" in written_plans[0]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_unusable_rows_take_no_part_and_a_small_table_is_returned_whole(spark):
     usable = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [-2.0, 0.5], 4: [0.0, 1e-30], 5: [3.0, 0.0]}

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.batches import Layout, expose_library, offsets_of
@@ -43,7 +43,7 @@ def nearest_neighbours(
     """Return for each query its ``k`` best rows found: ``query_id``, ``rank`` (from 1), the row's id and ``score``.
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id. A row
-    with the query's own id is no candidate. Every row is indexed in ``tables`` tables, and a query visits ``probes``
+    with the query's own id is no candidate. Every vector is indexed in ``tables`` tables, and a query visits ``probes``
     buckets of each. The tables are tuned to reach ``recall`` on at most ``tuning_queries`` queries, whose true
     neighbours are searched among all rows. A query that finds fewer than ``k`` is searched exhaustively too.
 
@@ -86,7 +86,8 @@ class _Search:
     def __init__(self, rows: DataFrame, queries: DataFrame, k: int, id_col: str, vector_col: str) -> None:
         expose_library(rows.sparkSession)
         self.k = k
-        self.rows, self.queries = (materialize(_usable(side, id_col, vector_col)) for side in (rows, queries))
+        self.rows = materialize(_leading_copies(_usable(rows, id_col, vector_col), k))
+        self.queries = materialize(_usable(queries, id_col, vector_col))
         norm = "max(sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)))"
         self.count, longest, largest_norm = self.rows.selectExpr("count(*)", "max(size(vector))", norm).first()
         (longest_query,) = self.queries.selectExpr("max(size(vector))").first()
@@ -137,6 +138,17 @@ def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return named.where(is_usable).groupBy("id").agg(F.max("vector").alias("vector"))
 
 
+def _leading_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Let the ``k + 1`` least ids of each vector stand for all its copies, which changes no result.
+
+    Ties go to the smaller id, so only the first ``k`` copies, and one in place of the query itself, can be among the
+    best. Each task reduces its own copies before the shuffle. Without this, the queries and the rows of a common
+    vector would form a grid that grows with the square of their number.
+    """
+    turn = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    return rows.withColumn("turn", turn).where(F.col("turn") <= k + 1).drop("turn")
+
+
 def _as_rows(found: DataFrame, id_col: str) -> DataFrame:
     listed = found.select(F.col("id").alias("query_id"), F.posexplode("nearest"))
     ranked = listed.selectExpr("query_id", "pos + 1 AS rank", "col.id", "0 - col.loss AS score")
@@ -202,14 +214,12 @@ def _shortlist(
     """Sorted, distinct pairs of a query's and a row's number, among which are each query's best ``k``."""
     row_ids, query_ids = rows["id"].to_numpy(), queries["id"].to_numpy()
     margins = _ROUNDING_MARGIN * np.linalg.norm(asked, axis=1) * np.linalg.norm(points, axis=1).max()
-    _, kinds = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_inverse=True)
     # What a candidate must score, as far as the buckets seen so far tell.
     floors = np.full(len(queries), np.finfo(float).min)
     listed = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     members_of, visitors_of = _by_bucket(rows), _by_bucket(queries)
     for bucket in members_of.keys() & visitors_of.keys():
-        # Of equal vectors, only the first k and one in place of the query itself can be among the best.
-        members = members_of[bucket][_turns(kinds[members_of[bucket]]) <= k]
+        members = members_of[bucket]
         steps = len(visitors_of[bucket]) * len(members) // _SCORES_PER_STEP + 1
         for visitors in np.array_split(visitors_of[bucket], steps):
             scores = asked[visitors] @ points[members].T
