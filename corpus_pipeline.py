@@ -3,10 +3,15 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
 the columns they were given, whatever those are called. Every stage turns an empty table into an empty table, and
 works on whole texts of any length.
+
+    spark-submit corpus_pipeline.py --data-dir data --warehouse store
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from vitrine.llm.mixing import mix_sources
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.quality import assess_quality
 from vitrine.llm.simhash import drop_near_duplicates
-from vitrine.session import materialize
+from vitrine.session import build_session
+from vitrine.sources.warehouse import Warehouse
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -78,14 +84,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's ``documents``, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Apply the stages to a data folder's ``documents``, storing each result as a Parquet table named for its stage.
+
+    A stage whose table is already in the ``warehouse`` isn't run again, so a run that stopped carries on there, and
+    other documents need another warehouse. By default that is a new one in the shared folder.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = warehouse.read(name) if warehouse.exists(name) else warehouse.replace(name, stage(spark, docs, sf_dir))
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print each stage's number of rows and folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--warehouse", required=True, help="where the stages are stored; name it again to resume")
+    options = parser.parse_args(arguments)
+    warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse)
+    run(warehouse.spark, options.data_dir, warehouse)
+    for name, _ in STAGES:
+        print(name, warehouse.read(name).count(), warehouse.location(name), sep="\t")
+
+
 def _enclosed(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's ``inputs``, and the whole row as ``original``, where nothing that the operator adds can clash."""
     return docs.select(*inputs, F.struct("*").alias("original"))
+
+
+if __name__ == "__main__":
+    main()
