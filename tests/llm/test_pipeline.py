@@ -74,6 +74,28 @@ def test_without_labels_every_text_with_a_letter_stays(spark):
     assert_rows(corpus_pipeline.keep_identified_languages(spark, docs, "").select("doc_id"), [(1,)])
 
 
+def test_a_stopped_run_carries_on_at_the_stage_that_failed(spark, tiny_data, tmp_path, monkeypatch, capsys):
+    started, conditions = [], iter(["raise_error('stopped') IS NULL", "doc_id = 7"])
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id IN (7, 8)")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        return docs.where(next(conditions))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = ["--data-dir", tiny_data, "--warehouse", str(tmp_path)]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert started == ["first", "second", "second"]
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in printed] == [["first", "2"], ["second", "1"]]
+    assert_rows(spark.read.parquet(printed[-1][2]).select("doc_id"), [(7,)])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, no_docs, tmp_path):
     no_docs.write.parquet(table_path(str(tmp_path), "documents"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
