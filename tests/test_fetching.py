@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import http.client
 import io
+import re
 import urllib.error
 import urllib.response
 from collections import Counter
@@ -12,7 +13,15 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, stopped_before_commit, table, values_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    stopped_before_commit,
+    table,
+    values_of,
+    write_tables,
+)
 from vitrine.jobs import result_sql
 from vitrine.plans.ingestion import fetch, load
 from vitrine.sources.service import LiveService, RecordedService, http_get
@@ -145,6 +154,34 @@ def test_a_replay_counts_attempts_and_is_the_same_after_a_stop(spark, warehouse,
     assert values_of(warehouse.read(load.OBJECTS).select("title")) == ["Cup", "Cup"]
 
 
+@pytest.mark.usefixtures("full_plans", "as_if_large")
+def test_a_replay_reads_each_body_once_per_step_and_parses_it_once(spark, odd_data, warehouse, written_plans):
+    entries = fetch.replay_service_load(spark, odd_data, warehouse)
+    plans = [*written_plans, plan_of(entries)]
+    scans = re.findall("FileScan .*", "".join(plans))
+    # Bodies are read from the log, from the prepared requests and from the stored outcomes.
+    assert sum(bool(re.search("ReadSchema.*object_id:.*body:", scan)) for scan in scans) == 3
+    assert sum(fetch.OUTCOMES in scan for scan in scans) == 2
+    assert sum("from_json(StructField(objectID," in plan for plan in plans) == 1
+    assert "Exchange" not in plan_of(entries)
+    assert_matches_sql(entries, odd_data, result_sql(fetch.replay_service_load))
+    assert warehouse.read(load.OBJECTS).dtypes == read_table(spark, odd_data, "raw_objects").dtypes
+
+
+def test_only_the_current_outcome_of_an_id_counts_after_several_runs(spark, warehouse):
+    listing = table(spark, "object_id BIGINT", [(1,), (1,), (2,), (3,), (4,), (5,)])
+    runs = [
+        {1: (503, ""), 2: (503, ""), 3: (503, ""), 4: (200, None)},
+        {1: (200, "{}"), 2: (404, "gone"), 3: (429, "later"), 4: (200, "{}")},
+    ]
+    for answers in runs:
+        service = service_with({f"objects/{number}": answer for number, answer in answers.items()})
+        outcomes = fetch.fetch_missing(listing, service, warehouse, retry_busy=True)
+    failures = [(2, "failed", 404, 1), (3, "pending", 429, 1), (4, "invalid", 200, 1), (5, "pending", None, 1)]
+    assert_rows(warehouse.read(fetch.FAILURES), failures)
+    assert_rows(outcomes, [(1, "fetched", 200, 1, "{}"), *((*failure, None) for failure in failures)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_sample_too_large_for_one_task_has_the_same_rows(spark, odd_data, monkeypatch):
     in_one_task = load.sample_object_ids(spark, odd_data, 70)

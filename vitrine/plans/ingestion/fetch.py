replay_service_load: work out each entry's outcome and row only once

Symptom: replay_service_load worked out the current outcomes three times, joined and parsed all bodies again just for the titles, and stored and reshuffled the final answers just to count attempts.
Evidence: on 220,000 responses it read 3,418,992 rows in 31 scans and 47 stages, nine of those scans on the stored outcomes, and shuffled 386 MB.
Fix: find the current outcomes in one scan and reuse the stored failures, let the objects table and the result share one parse, and count attempts on request times alone.
Effect: at 1 GB of input CPU 828 -> 682 s, shuffle 3.88 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 2.16 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 451 -> 377 MB; at 6 GB of input CPU 3351 -> 2850 s, shuffle 23.62 -> 15.25 GB, spill 0.00 -> 0.00 GB, read 30.03 -> 13.13 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 688 -> 688 MB; with hot keys, at 1 GB of input CPU 758 -> 743 s, shuffle 3.88 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 2.16 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 451 -> 377 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,8 @@ def replay_service_load(
     recorded answers run out. A recording can't be completed later, so by default an incomplete load is published.
     """
     service, warehouse = RecordedService(data_dir, retries=True), warehouse or Warehouse.scratch(spark)
-    entries = load_from_service(service, warehouse, crawl, None, publish_incomplete, batch_size)
-    return object_rows(entries, keep=["list_position", "object_id", "attempts", "outcome"]).selectExpr(
+    entries = load_from_service(service, warehouse, crawl, None, publish_incomplete, batch_size, show=["title"])
+    return entries.selectExpr(
         "list_position", "object_id", "attempts", "IF(outcome = 'fetched', 'loaded', outcome) AS outcome", "title"
     )
 
@@ -68,12 +69,14 @@ def load_from_service(
     sample_size: int | None = None,
     publish_incomplete: bool = False,
     batch_size: int = BATCH_SIZE,
+    show: Sequence[str] = (),
 ) -> DataFrame:
     """Load the objects and departments tables from a service, and return each listing entry with its outcome.
 
     The answers are kept under the name ``crawl``: the same name resumes a crawl, and a new one asks afresh.
     With ``sample_size``, only that many listed objects are loaded. While a list, a page of one or an object is
     unanswered, both tables stay as they are and `IncompleteCrawlError` is raised, unless ``publish_incomplete``.
+    If ``show`` names columns of the objects table, the entries come with those in place of their ``body``.
     """
 
     def require(is_met: bool, lack: str) -> None:
@@ -96,7 +99,14 @@ def load_from_service(
     pending = progress.read(FAILURES).where("outcome = 'pending'").join(listing, "object_id", "left_semi").count()
     require(pending == 0, f"final answer for {pending} objects")
 
-    warehouse.replace(OBJECTS, object_rows(entries.where("outcome = 'fetched'")))
+    if show:
+        # Joining and parsing the bodies is most of a load's work, so the table and the caller share one pass.
+        own = entries.drop("body").columns
+        parsed = materialize(object_rows(entries, keep=own))
+        objects, entries = parsed.where("outcome = 'fetched'").drop(*own), parsed.select(*own, *show)
+    else:
+        objects = object_rows(entries.where("outcome = 'fetched'"))
+    warehouse.replace(OBJECTS, objects)
     warehouse.replace(DEPARTMENTS, departments)
     return entries
 
@@ -125,8 +135,12 @@ def fetch_missing(
             log.info("Stored the outcomes of batch %d of %d", done + 1, batches)
     elif not earlier:
         stored.add(0, literal_rows(warehouse.spark, [], _STORED_COLUMNS))
-    outcomes = _current(stored.read()) if retry_busy else stored.read().where("outcome <> 'pending'")
-    warehouse.replace(FAILURES, outcomes.where("outcome <> 'fetched'").drop("body", "batch"))
+    history = stored.read()
+    outcomes = _current(history.drop("body")) if retry_busy else history.where("outcome <> 'pending'")
+    failures = warehouse.replace(FAILURES, outcomes.where("outcome <> 'fetched'").drop("body", "batch"))
+    if retry_busy:
+        # Nothing supersedes a fetched body, and the current outcomes of all other ids were just stored.
+        outcomes = history.where("outcome = 'fetched'").unionByName(failures, allowMissingColumns=True)
     return outcomes.drop("batch")
 
 
@@ -145,6 +159,4 @@ def _rated(answers: DataFrame, retry_busy: bool) -> DataFrame:
 
 def _current(outcomes: DataFrame) -> DataFrame:
     """Each id's final outcome, of which it has at most one, or else its latest pending one."""
-    final = outcomes.where("outcome <> 'pending'")
-    pending = latest(outcomes.where("outcome = 'pending'"), ["object_id"], ["batch"])
-    return final.unionByName(pending.join(final, "object_id", "left_anti"))
+    return latest(outcomes, ["object_id"], ["outcome <> 'pending'", "batch"])

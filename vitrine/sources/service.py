@@ -147,11 +147,15 @@ class RecordedService:
         final = earliest(log.where(~passed_over), ["object_id"], REQUEST_ORDER)
         waits = ids.withColumn("waits", F.lit(0))
         if self.retries:
-            final = materialize(final)
-            ends = final.select("object_id", F.struct(*REQUEST_ORDER).alias("final"))
-            busy = lookup_join(log.where(passed_over).select("object_id", *REQUEST_ORDER), ends, "object_id")
+            # Waits are counted on the times alone, so the bodies are read once and stay in place for the last join.
+            times = ["object_id", *REQUEST_ORDER]
+            final_times = earliest(log.where(~passed_over).select(times), ["object_id"], REQUEST_ORDER)
+            ends = final_times.select("object_id", F.struct(*REQUEST_ORDER).alias("final"))
+            busy = lookup_join(materialize(log.where(passed_over).select(times)), ends, "object_id")
             before_final = busy.where(F.isnull("final") | (F.struct(*REQUEST_ORDER) < F.col("final")))
-            waits = ids.join(before_final.groupBy("object_id").agg(F.expr("count(*) AS waits")), "object_id", "left")
+            # The counts are stored first, or the tasks that sort the bodies would have to work them out as well.
+            counts = materialize(before_final.groupBy("object_id").agg(F.expr("count(*) AS waits")))
+            waits = ids.join(counts, "object_id", "left")
         # Bodies are many times larger than their files suggest, so Spark must not choose to broadcast them.
         return waits.join(final.hint("merge"), "object_id", "left")
 
